@@ -381,3 +381,184 @@ def market_types(f: DataFrame, spend: float = 60, rate: float = 0.5) -> DataFram
     return geo.withColumn(
         "market_type", market_type(F.col("avg_spend"), F.col("discount_rate"), spend, rate)
     ).orderBy(F.desc_nulls_last("avg_spend"), "location")
+
+
+# ---------------------------------------------------------------- reference SQL
+# Each constant is a DuckDB statement over the feature CTE ``f`` (see
+# ``loyalist.plans.features.CUSTOMER_FEATURES_CTES``).
+
+def _m(x: str, d: int = 2) -> str:
+    from loyalist.plans.sql_text import mean_rounded
+
+    return mean_rounded(x, d)
+
+
+def _p(num: str, den: str, d: int = 1) -> str:
+    from loyalist.plans.sql_text import pct_rounded
+
+    return pct_rounded(num, den, d)
+
+
+def _ratio(num: str, den: str, d: int) -> str:
+    from loyalist.plans.sql_text import round_ratio
+
+    return round_ratio(num, den, d)
+
+
+def _sum(x: str, d: int = 2) -> str:
+    from loyalist.plans.sql_text import sum_rounded
+
+    return sum_rounded(x, d)
+
+
+def _scaled(x: str) -> str:
+    from loyalist.plans.sql_text import scaled_sum
+
+    return scaled_sum(x)
+
+
+DIMENSION_COUNTS_SQL = """
+SELECT count(*) AS total_customers, count(DISTINCT segment) AS segments,
+       count(DISTINCT ltv_tier) AS value_tiers, count(DISTINCT behavior_profile) AS behavior_profiles
+FROM f"""
+
+LOYALTY_BY_SEGMENT_SQL = f"""
+SELECT segment, count(*) AS customers, {_m('purchase_amount')} AS avg_spend,
+  {_m('previous_purchases')} AS avg_prev_purchases, {_m('ltv_score')} AS avg_ltv,
+  {_m('commitment_score')} AS avg_commitment, {_m('discount_flag')} AS discount_dependency,
+  {_m('review_rating')} AS avg_rating
+FROM f GROUP BY segment"""
+
+LOYALTY_BY_PROFILE_SQL = f"""
+SELECT behavior_profile, count(*) AS customers, {_m('previous_purchases')} AS avg_prev_purchases,
+  {_m('ltv_score')} AS avg_ltv, {_m('discount_flag')} AS discount_dependency
+FROM f GROUP BY behavior_profile"""
+
+VALUE_DRIVERS_BY_TIER_SQL = f"""
+SELECT ltv_tier, count(*) AS customers, {_m('previous_purchases')} AS avg_prev_purchases,
+  {_m('freq_score')} AS avg_frequency, {_m('purchase_amount')} AS avg_spend,
+  {_m('commitment_score')} AS avg_commitment, {_m('review_rating')} AS avg_rating,
+  {_m('subscription_flag')} AS subscription_rate
+FROM f GROUP BY ltv_tier"""
+
+VALUE_DRIVERS_BY_SEGMENT_SQL = f"""
+SELECT segment, {_m('ltv_score')} AS avg_ltv, {_m('previous_purchases')} AS avg_prev_purchases,
+  {_m('freq_score')} AS avg_frequency, {_m('purchase_amount')} AS avg_spend
+FROM f GROUP BY segment"""
+
+GEO_OPPORTUNITY_SQL = f"""
+SELECT location AS state, count(*) AS total_customers, {_m('purchase_amount')} AS avg_spend,
+  {_m('discount_flag')} AS promo_rate, {_m('ltv_score')} AS avg_ltv, {_m('review_rating')} AS avg_rating,
+  {_ratio(f"{_scaled('purchase_amount')} * (count(discount_flag) - sum(discount_flag))",
+          "count(purchase_amount) * count(discount_flag) * 10000000000", 2)} AS organic_opportunity_score
+FROM f GROUP BY location"""
+
+TERRITORY_FLAGS_SQL = f"""
+WITH geo AS (
+  SELECT location, count(*) AS customer_count, {_m('purchase_amount')} AS avg_spend,
+    {_m('discount_flag')} AS promo_rate, {_m('ltv_score')} AS avg_ltv
+  FROM f GROUP BY location),
+bench AS (SELECT avg(customer_count) AS c, avg(avg_spend) AS s, avg(promo_rate) AS r FROM geo)
+SELECT location, customer_count, avg_spend, promo_rate, avg_ltv,
+  CASE WHEN avg_spend > s AND promo_rate < r AND customer_count < c THEN 'UNDERLEVERED — High Potential'
+       WHEN avg_spend > s AND promo_rate < r THEN 'Strong Organic Market'
+       WHEN promo_rate > r + 10 THEN 'Discount-Driven — Risky'
+       ELSE 'Baseline' END AS territory_flag
+FROM geo CROSS JOIN bench"""
+
+PROMO_BY_SEGMENT_SQL = f"""
+SELECT segment, count(*) AS customers, {_m('discount_flag')} AS promo_dependency,
+  {_m('purchase_amount')} AS avg_spend, {_m('previous_purchases')} AS avg_previous_purchases,
+  {_m('ltv_score')} AS avg_ltv
+FROM f GROUP BY segment"""
+
+PROMO_BY_CATEGORY_SQL = f"""
+SELECT category, count(*) AS customers, {_m('discount_flag')} AS promo_dependency,
+  {_m('previous_purchases')} AS avg_previous_purchases, {_m('ltv_score')} AS avg_ltv
+FROM f GROUP BY category"""
+
+REVENUE_AT_RISK_SQL = f"""
+SELECT ltv_tier, count(*) AS total_customers,
+  count(*) FILTER (WHERE discount_flag = 1) AS promo_dependent_count,
+  {_sum('CASE WHEN discount_flag = 1 THEN purchase_amount END')} AS revenue_at_risk_usd,
+  {_sum('purchase_amount')} AS total_segment_revenue,
+  {_ratio(f"100 * {_scaled('CASE WHEN discount_flag = 1 THEN purchase_amount END')}",
+          _scaled('purchase_amount'), 1)} AS promo_revenue_pct
+FROM f GROUP BY ltv_tier"""
+
+PROMO_BY_SEASON_SQL = f"""
+SELECT season, count(*) AS total_orders, CAST(sum(discount_flag) AS BIGINT) AS promo_orders,
+  {_p('sum(discount_flag)', 'count(discount_flag)')} AS promo_rate_pct,
+  {_m('purchase_amount')} AS avg_spend,
+  {_m('CASE WHEN discount_flag = 0 THEN purchase_amount END')} AS avg_spend_no_promo,
+  {_m('CASE WHEN discount_flag = 1 THEN purchase_amount END')} AS avg_spend_with_promo
+FROM f GROUP BY season"""
+
+IDEAL_CUSTOMER_SQL = f"""
+SELECT 'IDEAL CUSTOMER PROFILE' AS segment_label, {_m('age', 1)} AS avg_age,
+  {_p("count(*) FILTER (WHERE gender = 'Male')", 'count(*)')} AS male_pct,
+  {_p("count(*) FILTER (WHERE gender = 'Female')", 'count(*)')} AS female_pct,
+  {_m('purchase_amount')} AS avg_spend, {_m('previous_purchases', 1)} AS avg_prev_purchases,
+  {_m('review_rating')} AS avg_rating, {_m('freq_score', 1)} AS avg_annual_freq,
+  {_m('ltv_score', 4)} AS avg_value_score,
+  (SELECT payment_method FROM f WHERE ltv_tier = 'High' AND is_loyal_behavioral = 1 AND payment_method IS NOT NULL
+   GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1) AS top_payment_method,
+  (SELECT season FROM f WHERE ltv_tier = 'High' AND is_loyal_behavioral = 1 AND season IS NOT NULL
+   GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1) AS top_season,
+  (SELECT category FROM f WHERE ltv_tier = 'High' AND is_loyal_behavioral = 1 AND category IS NOT NULL
+   GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1) AS top_category,
+  (SELECT purchase_frequency FROM f WHERE ltv_tier = 'High' AND is_loyal_behavioral = 1
+   AND purchase_frequency IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1) AS top_frequency
+FROM f WHERE ltv_tier = 'High' AND is_loyal_behavioral = 1"""
+
+IDEAL_CUSTOMER_LOCATIONS_SQL = f"""
+SELECT location, count(*) AS premium_loyal_count, {_m('purchase_amount')} AS avg_spend,
+  {_m('review_rating')} AS avg_rating
+FROM f WHERE ltv_tier = 'High' AND is_loyal_behavioral = 1 GROUP BY location"""
+
+REVENUE_BY_TIER_SQL = f"""
+WITH t AS (
+  SELECT ltv_tier, count(*) AS customers, {_scaled('purchase_amount')} AS rev,
+    {_sum('purchase_amount')} AS total_revenue, {_m('purchase_amount')} AS avg_revenue_per_customer,
+    CAST(sum(is_loyal_behavioral) AS BIGINT) AS loyal_customers,
+    CAST(sum(discount_flag) AS BIGINT) AS promo_customers
+  FROM f GROUP BY ltv_tier)
+SELECT ltv_tier, customers, total_revenue,
+  {_ratio('100 * rev', '(SELECT sum(rev) FROM t)', 1)} AS revenue_share_pct,
+  avg_revenue_per_customer, loyal_customers, promo_customers
+FROM t"""
+
+CATEGORY_ENTRY_RETENTION_SQL = f"""
+SELECT category, {_m('previous_purchases')} AS avg_prev_purchases, count(*) AS total,
+  count(*) FILTER (WHERE previous_purchases <= 10) AS low_history_customers,
+  count(*) FILTER (WHERE previous_purchases >= 35) AS high_history_customers,
+  {_p('count(*) FILTER (WHERE previous_purchases <= 10)', 'count(*)')} AS entry_customer_pct,
+  {_p('count(*) FILTER (WHERE previous_purchases >= 35)', 'count(*)')} AS retention_customer_pct
+FROM f GROUP BY category"""
+
+TIER_COMPARISON_SQL = f"""
+SELECT ltv_tier, count(*) AS customers, {_m('purchase_amount')} AS avg_spend,
+  {_m('previous_purchases')} AS avg_prev_purchases, {_m('ltv_score')} AS avg_ltv,
+  {_m('commitment_score')} AS avg_commitment, {_m('review_rating')} AS avg_rating
+FROM f GROUP BY ltv_tier"""
+
+REPEAT_PURCHASE_PROFILES_SQL = f"""
+SELECT behavior_profile, count(*) AS customers, {_m('previous_purchases')} AS avg_prev_purchases,
+  {_m('purchase_amount')} AS avg_spend, {_m('commitment_score')} AS avg_commitment
+FROM f GROUP BY behavior_profile"""
+
+CATEGORY_SEASON_RETENTION_SQL = f"""
+SELECT category, season, count(*) AS customers, {_m('previous_purchases')} AS avg_prev_purchases,
+  {_m('ltv_score')} AS avg_ltv, {_m('commitment_score')} AS avg_commitment
+FROM f GROUP BY category, season"""
+
+MARKET_TYPES_SQL = f"""
+WITH geo AS (
+  SELECT location, count(*) AS customers, {_m('purchase_amount')} AS avg_spend,
+    {_m('discount_flag')} AS discount_rate
+  FROM f GROUP BY location)
+SELECT *, CASE WHEN avg_spend >= 60 AND discount_rate < 0.5 THEN 'Organic Demand'
+               WHEN avg_spend >= 60 AND discount_rate >= 0.5 THEN 'Discount Driven Volume'
+               WHEN avg_spend < 60 AND discount_rate < 0.5 THEN 'Low Spend Organic'
+               ELSE 'Low Spend Promo Driven' END AS market_type
+FROM geo"""

@@ -79,5 +79,12 @@ def in_list(values: list[str]) -> str:
 
 
 def with_ctes(ctes: str, query: str) -> str:
-    """Prefix a query with a chain of common table expressions."""
+    """Prefix a query with a chain of common table expressions.
+
+    A query that opens with its own ``WITH`` has its expressions appended to
+    the chain.
+    """
+    body = query.lstrip()
+    if body[:4].upper() == "WITH":
+        return f"WITH {ctes},\n{body[4:]}"
     return f"WITH {ctes}\n{query}"
