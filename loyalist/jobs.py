@@ -13,7 +13,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from loyalist import schema as S
+from loyalist.plans import dashboard as d
 from loyalist.plans import features as feat
+from loyalist.plans import notebook_reports as r
 from loyalist.plans import sql_reports as q
 from loyalist.plans.pipeline import features, feature_tables, snapshot
 
@@ -91,3 +93,41 @@ tier_comparison = on_features(q.tier_comparison)
 repeat_purchase_profiles = on_features(q.repeat_purchase_profiles)
 category_season_retention = on_features(q.category_season_retention)
 market_types = on_features(q.market_types)
+
+# ---------------------------------------------------------------- exploratory analyses
+
+rating_bands = on_features(r.rating_bands)
+promo_by_subscription = on_features(r.promo_by_subscription)
+frequency_distribution = on_features(r.frequency_distribution)
+high_frequency_share = on_features(r.high_frequency_share)
+history_by_promo = on_features(r.history_by_promo)
+category_profile = on_features(r.category_profile)
+subscription_value = on_features(r.subscription_value)
+geo_profile = on_features(r.geo_profile)
+geo_spend_extremes = on_features(r.geo_spend_extremes)
+geo_organic = on_features(r.geo_organic)
+age_band_profile = on_features(r.age_band_profile)
+history_spend_grid = on_features(r.history_spend_grid)
+satisfaction_summary = on_features(r.satisfaction_summary)
+dissatisfaction_matrix = on_features(r.dissatisfaction_matrix)
+behavior_profile_summary = on_features(r.behavior_profile_summary)
+shipping_distribution = on_features(r.shipping_distribution)
+urgency_by_tier = on_features(r.urgency_by_tier)
+loyalty_comparison = on_features(r.loyalty_comparison)
+segment_profile = on_features(r.segment_profile)
+segment_category_mix = on_features(r.segment_category_mix)
+segment_revenue = on_features(r.segment_revenue)
+commitment_ltv_grid = on_features(r.commitment_ltv_grid)
+promo_by_tenure = on_features(r.promo_by_tenure)
+promo_diagnostic = on_features(r.promo_diagnostic)
+geo_quadrants = on_features(r.geo_quadrants)
+geo_priority_markets = on_features(r.geo_priority_markets)
+feature_summary = on_features(r.feature_summary)
+
+# ---------------------------------------------------------------- dashboard datasets
+
+dashboard_kpis = on_features(d.dashboard_kpis)
+customer_distribution = on_features(d.customer_distribution)
+promo_vs_loyalty = on_features(d.promo_vs_loyalty)
+geo_opportunity_panel = on_features(d.geo_opportunity_panel)
+category_funnel = on_features(d.category_funnel)

@@ -12,6 +12,20 @@ from __future__ import annotations
 _SCALE = "10000000000"  # 10^10: input values are held with ten decimals.
 
 
+def rounded_units(num: str, den: str, digits: int, mode: str = "half_up") -> str:
+    """``num / den`` rounded to ``digits`` decimals, as an integer count of 10^-digits."""
+    p = 10**digits
+    n = f"(CAST({num} AS HUGEINT) * {p})"
+    d = f"CAST({den} AS HUGEINT)"
+    if mode == "half_up":
+        q = f"((2 * abs({n}) + {d}) // (2 * {d}))"
+    else:
+        q0 = f"(abs({n}) // {d})"
+        r = f"(abs({n}) - {q0} * {d})"
+        q = f"({q0} + CASE WHEN 2 * {r} > {d} OR (2 * {r} = {d} AND {q0} % 2 = 1) THEN 1 ELSE 0 END)"
+    return f"(CASE WHEN {d} = 0 THEN NULL ELSE sign({n}) * {q} END)"
+
+
 def round_ratio(num: str, den: str, digits: int, mode: str = "half_up") -> str:
     """Round the rational ``num / den`` of two integer expressions (den >= 0)."""
     p = 10**digits
