@@ -401,3 +401,36 @@ f AS (
 
 # The feature pipeline over ``shopper_rows`` as a chain of DuckDB CTEs ending in ``f``.
 CUSTOMER_FEATURES_CTES = _feature_ctes()
+
+
+def _feature_view_statements() -> dict[str, str]:
+    seg = S.SEGMENT_LABELS
+    views = {
+        "frequency_age_features": ["freq_score", "age_band"],
+        "ltv_scores": ["prev_norm", "spend_norm", "rating_norm", "freq_norm", "ltv_score", "ltv_tier"],
+        "satisfaction_labels": ["satisfaction_flag", "satisfaction_label"],
+        "behavior_profiles": ["behavior_profile", "urgency_score", "commitment_score"],
+        "loyalty_flags": ["is_loyal_behavioral", "is_loyal_commercial"],
+        "loyalty_segments": ["segment"],
+        "tenure_quartiles": ["tenure_quartile"],
+    }
+    out = {name: f"SELECT customer_id, {', '.join(cols)} FROM f" for name, cols in views.items()}
+    out["build_customer_features"] = "SELECT * FROM f"
+    out["clean_snapshot"] = (
+        f"SELECT {', '.join(S.SNAPSHOT_COLUMNS)}, discount_flag, promo_flag, subscription_flag FROM f"
+    )
+    out["current_snapshot"] = "SELECT * FROM snapshot"
+    out["ltv_segments"] = f"""
+WITH q AS (SELECT quantile_cont(ltv_score, [0.5, 0.75]) AS q FROM f)
+SELECT customer_id,
+  CASE WHEN ltv_score >= q[2] AND promo_flag = 0 THEN '{seg[0]}'
+       WHEN ltv_score >= q[2] AND promo_flag = 1 THEN '{seg[1]}'
+       WHEN ltv_score >= q[1] AND ltv_score < q[2] AND promo_flag = 0 THEN '{seg[2]}'
+       WHEN ltv_score >= q[1] AND ltv_score < q[2] AND promo_flag = 1 THEN '{seg[3]}'
+       ELSE '{seg[4]}' END AS segment
+FROM f CROSS JOIN q"""
+    return out
+
+
+# Reference statements for the feature columns, over the CTE ``f`` (and ``snapshot``).
+FEATURE_VIEWS_SQL = _feature_view_statements()
