@@ -15,9 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from loyalist import schema as S
 from loyalist.plans import dashboard as d
 from loyalist.plans import features as feat
+from loyalist.operators import profile as prof
 from loyalist.plans import notebook_reports as r
+from loyalist.plans import quality
 from loyalist.plans import sql_reports as q
 from loyalist.plans.pipeline import features, feature_tables, snapshot
+from loyalist.sources.tables import read_table
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -131,3 +134,55 @@ customer_distribution = on_features(d.customer_distribution)
 promo_vs_loyalty = on_features(d.promo_vs_loyalty)
 geo_opportunity_panel = on_features(d.geo_opportunity_panel)
 category_funnel = on_features(d.category_funnel)
+
+# ---------------------------------------------------------------- profiling and data quality
+
+
+def table_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, columns and missing cells of the current snapshot."""
+    return prof.table_overview(snapshot(spark, data_dir))
+
+
+def column_roles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table's columns with type and numeric/categorical role."""
+    return prof.column_roles(features(spark, data_dir))
+
+
+numeric_summary = on_features(prof.numeric_summary)
+value_counts = on_features(prof.value_counts)
+
+
+def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing values per column before and after feature building."""
+    return prof.null_counts(snapshot(spark, data_dir), features(spark, data_dir))
+
+
+def duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loaded snapshot rows that repeat an earlier row exactly."""
+    return prof.duplicate_rows(read_table(spark, data_dir, "shopper_rows"))
+
+
+def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated customer identifiers in the loaded snapshot."""
+    return prof.duplicate_keys(read_table(spark, data_dir, "shopper_rows"))
+
+
+def distinct_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct cleaned labels of every label column but location."""
+    f = features(spark, data_dir)
+    return prof.distinct_labels(f, quality.label_columns_after_cleaning(f))
+
+
+promo_discount_crosstab = on_features(quality.promo_discount_crosstab)
+loyalty_crosstab = on_features(quality.loyalty_crosstab)
+
+
+def validate_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current customers breaking a stated domain, quarantined with their reasons.
+
+    Writes the quarantine and the passing customers as two tables and returns
+    the quarantine.
+    """
+    cleaned = clean_snapshot(spark, data_dir)
+    tables = quality.write_validation(spark, cleaned)
+    return spark.read.parquet(tables.quarantine_path)
