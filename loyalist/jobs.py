@@ -19,6 +19,7 @@ from loyalist.operators import profile as prof
 from loyalist.plans import notebook_reports as r
 from loyalist.plans import quality
 from loyalist.plans import sql_reports as q
+from loyalist.plans import statistics as st
 from loyalist.plans.pipeline import features, feature_tables, snapshot
 from loyalist.sources.tables import read_table
 
@@ -186,3 +187,23 @@ def validate_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned = clean_snapshot(spark, data_dir)
     tables = quality.write_validation(spark, cleaned)
     return spark.read.parquet(tables.quarantine_path)
+
+# ---------------------------------------------------------------- statistics
+
+value_quantiles = on_features(st.value_quantiles)
+approx_value_quantiles = on_features(st.approx_value_quantiles)
+spend_distribution_shape = on_features(st.spend_distribution_shape)
+
+
+def value_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Equal-width histograms behind the distribution charts."""
+    return st.value_histograms(features(spark, data_dir), snapshot(spark, data_dir))
+
+
+kde_density = on_features(st.kde_density)
+box_stats = on_features(st.box_stats)
+history_violin_by_promo = on_features(st.history_violin_by_promo)
+promo_spend_ttest = on_features(st.promo_spend_ttest)
+core_correlations = on_features(st.core_correlations)
+feature_correlations = on_features(st.feature_correlations)
+history_ecdf = on_features(st.history_ecdf)
