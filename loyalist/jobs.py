@@ -20,7 +20,9 @@ from loyalist.plans import notebook_reports as r
 from loyalist.plans import quality
 from loyalist.plans import sql_reports as q
 from loyalist.plans import statistics as st
-from loyalist.plans.pipeline import features, feature_tables, snapshot
+from loyalist.plans import snapshot as snap
+from loyalist.plans.pipeline import feature_tables, features, refreshed_tables, snapshot
+from loyalist.sources import snapshot_files
 from loyalist.sources.tables import read_table
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -207,3 +209,31 @@ promo_spend_ttest = on_features(st.promo_spend_ttest)
 core_correlations = on_features(st.core_correlations)
 feature_correlations = on_features(st.feature_correlations)
 history_ecdf = on_features(st.history_ecdf)
+
+# ---------------------------------------------------------------- delivered files
+
+
+def ingest_snapshot_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed rows of the delivered CSV files; rejected lines go to a quarantine table.
+
+    Writes the typed snapshot and the quarantine and returns the typed rows.
+    """
+    tables = snapshot_files.write_ingest(spark, read_table(spark, data_dir, "snapshot_lines"))
+    return spark.read.parquet(tables.snapshot_path)
+
+# ---------------------------------------------------------------- change feed
+
+
+def refresh_snapshot_from_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The snapshot after merging the change feed: deletes applied, latest change winning."""
+    return snap.live_rows(spark.read.parquet(refreshed_tables(spark, data_dir).state_path))
+
+
+def refresh_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table rebuilt and refitted over the refreshed snapshot."""
+    return spark.read.parquet(refreshed_tables(spark, data_dir).features_path)
+
+
+def change_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivery batch: changes, repeats, late changes and deletes."""
+    return snap.change_feed_audit(read_table(spark, data_dir, "shopper_changes"))

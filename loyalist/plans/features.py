@@ -287,7 +287,13 @@ def ltv_segments(f: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- reference SQL
 
-def _feature_ctes() -> str:
+def feature_ctes(snapshot_cte: str | None = None) -> str:
+    """The feature pipeline as DuckDB CTEs ending in ``f``.
+
+    ``snapshot_cte`` replaces the default definition of ``snapshot`` (the
+    latest delivery per customer of ``shopper_rows``) with other CTEs that end
+    in a ``snapshot`` of the same columns.
+    """
     from loyalist.plans.sql_text import case_map, standardized
 
     attrs = ", ".join(S.ATTRIBUTES)
@@ -315,13 +321,14 @@ def _feature_ctes() -> str:
             f"ELSE 1.0::DOUBLE / (CAST(hi_{tag} AS DOUBLE) - CAST(lo_{tag} AS DOUBLE)) END AS s_{tag}"
         )
     seg = S.SEGMENT_LABELS
-    return f"""
+    default_snapshot = """
 snapshot AS (
   SELECT * EXCLUDE (_rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY customer_id
       ORDER BY loaded_at DESC, source_file DESC) AS _rn
     FROM shopper_rows) WHERE _rn = 1
-),
+)"""
+    return f"""{snapshot_cte or default_snapshot},
 base AS (
   SELECT * REPLACE (CASE WHEN isnan(review_rating) THEN NULL ELSE review_rating END AS review_rating)
   FROM (SELECT customer_id, {attrs} FROM snapshot)
@@ -400,7 +407,7 @@ f AS (
 
 
 # The feature pipeline over ``shopper_rows`` as a chain of DuckDB CTEs ending in ``f``.
-CUSTOMER_FEATURES_CTES = _feature_ctes()
+CUSTOMER_FEATURES_CTES = feature_ctes()
 
 
 def _feature_view_statements() -> dict[str, str]:

@@ -17,7 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from loyalist import schema as S
 from loyalist.plans.features import build_features, clean_snapshot
 from loyalist.plans.snapshot import current_snapshot
-from loyalist.sources.tables import publish, read_table, table_path, workspace, write_version
+from loyalist.sources.tables import (
+    new_version,
+    publish,
+    read_table,
+    table_path,
+    workspace,
+    write_version,
+)
 
 FEATURE_VIEW = "customer_features"
 SNAPSHOT_VIEW = "current_snapshot"
@@ -75,3 +82,42 @@ def features(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written current snapshot for a data folder."""
     return spark.read.parquet(feature_tables(spark, data_dir).snapshot_path)
+
+
+# ---------------------------------------------------------------- change feed
+
+
+@dataclass(frozen=True)
+class RefreshedTables:
+    """The maintained snapshot state and the feature tables refitted over it."""
+
+    state_path: str
+    features_path: str
+    export_path: str
+
+
+_REFRESHED: dict[tuple[str, str], RefreshedTables] = {}
+
+
+def run_refresh_job(spark: SparkSession, snapshot_df: DataFrame, changes: DataFrame, base: str) -> RefreshedTables:
+    """Merge the change feed into the snapshot state, then rebuild the feature table."""
+    from loyalist.plans.snapshot import change_events, live_rows, merge_into_state, snapshot_events
+    from loyalist.sources.versioned import VersionedTable
+
+    state = VersionedTable(spark, new_version(base, "snapshot_state"))
+    merge_into_state(spark, state, snapshot_events(snapshot_df), 0)
+    state_path = merge_into_state(spark, state, change_events(changes), 1)
+    live = live_rows(spark.read.parquet(state_path))
+    features_path, export_path = write_feature_tables(spark, live, base)
+    return RefreshedTables(state_path, features_path, export_path)
+
+
+def refreshed_tables(spark: SparkSession, data_dir: str) -> RefreshedTables:
+    """The refreshed snapshot and features for a data folder, built once per application."""
+    key = (spark.sparkContext.applicationId, table_path(data_dir, "shopper_changes"))
+    if key not in _REFRESHED:
+        _REFRESHED[key] = run_refresh_job(
+            spark, snapshot(spark, data_dir), read_table(spark, data_dir, "shopper_changes"),
+            workspace(spark),
+        )
+    return _REFRESHED[key]

@@ -137,3 +137,80 @@ def change_feed_audit(changes: DataFrame) -> DataFrame:
         F.coalesce("late", F.lit(0)).cast("bigint").alias("late"),
         F.coalesce("deletes", F.lit(0)).cast("bigint").alias("deletes"),
     )
+
+
+# ---------------------------------------------------------------- maintained snapshot
+
+
+def merge_into_state(spark, table, events: DataFrame, sequence: int) -> str:
+    """Merge events into the newest complete state version and write the next one.
+
+    The state keeps one winning event per customer, deletes included, so a
+    late change older than a delete cannot bring the customer back.  Merging
+    the same events twice gives the same state.
+    """
+    current = table.read()
+    merged = events if current is None else current.unionByName(events)
+    return table.write(latest_events(merged), sequence)
+
+
+def _statements() -> dict[str, str]:
+    attrs = ", ".join(ATTRIBUTES)
+    events = f"""
+events AS (
+  SELECT customer_id, loaded_at AS event_time, 0 AS is_change, 0 AS is_delete, loaded_at AS delivered_at, {attrs}
+  FROM current_rows
+  UNION ALL
+  SELECT DISTINCT customer_id, changed_at, 1, CASE WHEN change_type = 'delete' THEN 1 ELSE 0 END, delivered_at, {attrs}
+  FROM shopper_changes),
+winners AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY customer_id
+      ORDER BY event_time DESC, is_change DESC, is_delete DESC, delivered_at DESC) AS _rn FROM events)
+  WHERE _rn = 1),
+refreshed AS (SELECT customer_id, {attrs}, event_time AS updated_at FROM winners WHERE is_delete = 0)"""
+    content = "customer_id, change_type, changed_at, delivered_at, " + attrs
+    audit = f"""
+WITH copies AS (
+  SELECT {content}, batch_id, count(*) AS copies FROM shopper_changes GROUP BY ALL),
+ranked AS (
+  SELECT *, batch_id = min(batch_id) OVER (PARTITION BY {content}) AS is_first FROM copies),
+newest AS (SELECT customer_id, batch_id, max(changed_at) AS m FROM shopper_changes GROUP BY ALL),
+prior AS (
+  SELECT customer_id, batch_id,
+         max(m) OVER (PARTITION BY customer_id ORDER BY batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS p
+  FROM newest)
+SELECT batch_id, CAST(sum(copies) AS BIGINT) AS changes,
+  CAST(sum(CASE WHEN is_first THEN copies - 1 ELSE copies END) AS BIGINT) AS repeats,
+  CAST(count(*) FILTER (WHERE is_first AND changed_at < p) AS BIGINT) AS late,
+  CAST(count(*) FILTER (WHERE is_first AND change_type = 'delete') AS BIGINT) AS deletes
+FROM ranked LEFT JOIN prior USING (customer_id, batch_id)
+GROUP BY batch_id"""
+    return {
+        "events": events,
+        "refresh_snapshot_from_changes": "SELECT * FROM refreshed",
+        "change_feed_audit": audit,
+    }
+
+
+def _complete_statements() -> dict[str, str]:
+    from loyalist.plans.features import feature_ctes
+    from loyalist.plans.sql_text import with_ctes
+
+    sql = _statements()
+    current = """
+current_rows AS (
+  SELECT * EXCLUDE (_rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY customer_id
+      ORDER BY loaded_at DESC, source_file DESC) AS _rn
+    FROM shopper_rows) WHERE _rn = 1)"""
+    chain = f"{current},{sql['events']}"
+    refreshed_snapshot = f"{chain},\nsnapshot AS (SELECT customer_id, {', '.join(ATTRIBUTES)} FROM refreshed)"
+    return {
+        "refresh_snapshot_from_changes": with_ctes(chain, sql["refresh_snapshot_from_changes"]),
+        "refresh_customer_features": with_ctes(feature_ctes(refreshed_snapshot), "SELECT * FROM f"),
+        "change_feed_audit": sql["change_feed_audit"],
+    }
+
+
+# Complete DuckDB statements over the delivered tables (no further CTEs needed).
+SNAPSHOT_SQL = _complete_statements()
