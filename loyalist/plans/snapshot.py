@@ -206,6 +206,7 @@ current_rows AS (
     chain = f"{current},{sql['events']}"
     refreshed_snapshot = f"{chain},\nsnapshot AS (SELECT customer_id, {', '.join(ATTRIBUTES)} FROM refreshed)"
     return {
+        "_refreshed_feature_ctes": feature_ctes(refreshed_snapshot),
         "refresh_snapshot_from_changes": with_ctes(chain, sql["refresh_snapshot_from_changes"]),
         "refresh_customer_features": with_ctes(feature_ctes(refreshed_snapshot), "SELECT * FROM f"),
         "change_feed_audit": sql["change_feed_audit"],
@@ -213,4 +214,7 @@ current_rows AS (
 
 
 # Complete DuckDB statements over the delivered tables (no further CTEs needed).
-SNAPSHOT_SQL = _complete_statements()
+_COMPLETE = _complete_statements()
+# The feature pipeline over the refreshed snapshot, as DuckDB CTEs ending in ``f``.
+REFRESHED_FEATURE_CTES = _COMPLETE.pop("_refreshed_feature_ctes")
+SNAPSHOT_SQL = _COMPLETE

@@ -58,3 +58,49 @@ class VersionedTable:
         path = f"{self.path}/v{sequence:012d}-{uuid.uuid4().hex[:12]}"
         df.write.mode("errorifexists").parquet(path)
         return path
+
+
+class EpochTable:
+    """An append-only table written one micro-batch (epoch) at a time.
+
+    Each write of an epoch goes to a fresh attempt directory under
+    ``epoch=<n>``; a replayed epoch writes another complete attempt with the
+    same rows.  Readers take exactly one complete attempt per epoch, so a
+    replay neither loses nor repeats rows, and nothing is ever deleted.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def write(self, df: DataFrame, epoch: int) -> str:
+        path = f"{self.path}/epoch={epoch:012d}/attempt-{uuid.uuid4().hex[:12]}"
+        df.write.mode("errorifexists").parquet(path)
+        return path
+
+    def attempts(self) -> list[str]:
+        """One complete attempt per written epoch, in epoch order."""
+        jvm = self.spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(self.path)
+        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(root):
+            return []
+        chosen = []
+        for epoch in sorted(s.getPath().getName() for s in fs.listStatus(root) if s.isDirectory()):
+            if not epoch.startswith("epoch="):
+                continue
+            done = sorted(
+                s.getPath().getName()
+                for s in fs.listStatus(jvm.org.apache.hadoop.fs.Path(f"{self.path}/{epoch}"))
+                if s.isDirectory()
+                and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{self.path}/{epoch}/{s.getPath().getName()}/_SUCCESS"))
+            )
+            if done:
+                chosen.append(f"{self.path}/{epoch}/{done[0]}")
+        return chosen
+
+    def read(self, schema) -> DataFrame:
+        paths = self.attempts()
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
