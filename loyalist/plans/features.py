@@ -287,6 +287,14 @@ def ltv_segments(f: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- reference SQL
 
+# Order of deliveries of one customer, latest first: loaded_at, then source_file,
+# then the remaining values (null lowest, NaN highest), as the Spark job breaks ties.
+SNAPSHOT_TIE_ORDER = ", ".join(
+    ["loaded_at DESC", "source_file DESC"]
+    + [f"{c} DESC NULLS LAST" for c in [*S.ATTRIBUTES, "remarks"]]
+)
+
+
 def feature_ctes(snapshot_cte: str | None = None) -> str:
     """The feature pipeline as DuckDB CTEs ending in ``f``.
 
@@ -321,11 +329,11 @@ def feature_ctes(snapshot_cte: str | None = None) -> str:
             f"ELSE 1.0::DOUBLE / (CAST(hi_{tag} AS DOUBLE) - CAST(lo_{tag} AS DOUBLE)) END AS s_{tag}"
         )
     seg = S.SEGMENT_LABELS
-    default_snapshot = """
+    default_snapshot = f"""
 snapshot AS (
   SELECT * EXCLUDE (_rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY customer_id
-      ORDER BY loaded_at DESC, source_file DESC) AS _rn
+      ORDER BY {SNAPSHOT_TIE_ORDER}) AS _rn
     FROM shopper_rows) WHERE _rn = 1
 )"""
     return f"""{snapshot_cte or default_snapshot},

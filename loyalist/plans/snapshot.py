@@ -156,6 +156,7 @@ def merge_into_state(spark, table, events: DataFrame, sequence: int) -> str:
 
 def _statements() -> dict[str, str]:
     attrs = ", ".join(ATTRIBUTES)
+    attr_order = ", ".join(f"{c} DESC NULLS LAST" for c in ATTRIBUTES)
     events = f"""
 events AS (
   SELECT customer_id, loaded_at AS event_time, 0 AS is_change, 0 AS is_delete, loaded_at AS delivered_at, {attrs}
@@ -165,7 +166,8 @@ events AS (
   FROM shopper_changes),
 winners AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY customer_id
-      ORDER BY event_time DESC, is_change DESC, is_delete DESC, delivered_at DESC) AS _rn FROM events)
+      ORDER BY event_time DESC, is_change DESC, is_delete DESC, delivered_at DESC, {attr_order}) AS _rn
+    FROM events)
   WHERE _rn = 1),
 refreshed AS (SELECT customer_id, {attrs}, event_time AS updated_at FROM winners WHERE is_delete = 0)"""
     content = "customer_id, change_type, changed_at, delivered_at, " + attrs
@@ -197,11 +199,13 @@ def _complete_statements() -> dict[str, str]:
     from loyalist.plans.sql_text import with_ctes
 
     sql = _statements()
-    current = """
+    from loyalist.plans.features import SNAPSHOT_TIE_ORDER
+
+    current = f"""
 current_rows AS (
   SELECT * EXCLUDE (_rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY customer_id
-      ORDER BY loaded_at DESC, source_file DESC) AS _rn
+      ORDER BY {SNAPSHOT_TIE_ORDER}) AS _rn
     FROM shopper_rows) WHERE _rn = 1)"""
     chain = f"{current},{sql['events']}"
     refreshed_snapshot = f"{chain},\nsnapshot AS (SELECT customer_id, {', '.join(ATTRIBUTES)} FROM refreshed)"
