@@ -19,6 +19,7 @@ from loyalist.operators.transforms import unpivot_fixed
 SQRT_2PI = math.sqrt(2.0 * math.pi)
 
 
+
 def quantiles(df: DataFrame, cols: list[str], probs: list[float], approx_accuracy: int | None = None) -> DataFrame:
     """``(column_name, p, value)``: interpolated quantiles of each column's non-null values.
 
@@ -231,27 +232,79 @@ def pooled_ttest(df: DataFrame, value: str, group: str) -> DataFrame:
 
 
 def correlation_pairs(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Pearson r for every pair (later column, earlier column), pairwise complete, one pass.
-
-    ``r = sxy / sqrt(sxx * syy)`` over rows where both are non-null; null when
-    fewer than two such rows or either side is constant.
+    """Pearson r for every pair (later column, earlier column), pairwise complete.
+
+    Two passes over ``df``: the column means, then per task the centred
+    pairwise sums over rows where both columns are present (counts, sums,
+    sums of squares and cross products, and exact minima and maxima), computed
+    as small matrices with NumPy.  Spark merges the task matrices by a
+    ``groupBy`` on the matrix cell, so the data never leaves its task and the
+    merged state is ``len(cols)^2`` cells.  ``r`` is null when fewer than two
+    rows hold both values or either column is constant over them.
     """
-    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[:i]]
-    aggs = []
-    for k, (a, b) in enumerate(pairs):
-        y, x = F.col(a).cast("double"), F.col(b).cast("double")
-        aggs += [
-            F.regr_sxy(y, x).alias(f"sxy{k}"),
-            F.regr_sxx(y, x).alias(f"sxx{k}"),
-            F.regr_syy(y, x).alias(f"syy{k}"),
-        ]
-    row = df.agg(*aggs)
-    entries = []
-    for k, (a, b) in enumerate(pairs):
-        den = F.sqrt(F.col(f"sxx{k}") * F.col(f"syy{k}"))
-        r = F.when(den > 0, F.col(f"sxy{k}") / den)
-        entries.append({"col_a": a, "col_b": b, "r": r})
-    return row.select(unpivot_fixed(entries))
+    k = len(cols)
+    x = df.select(*[F.col(c).cast("double").alias(f"c{i}") for i, c in enumerate(cols)])
+    means_row = x.agg(*[F.avg(f"c{i}").alias(f"m{i}") for i in range(k)]).first()
+    means = [means_row[f"m{i}"] if means_row[f"m{i}"] is not None else 0.0 for i in range(k)]
+    stat_names = ["n", "sa", "saa", "sab", "mina", "maxa"]
+
+    def partial(batches):
+        import numpy as np
+        import pandas as pd
+
+        acc = None
+        for pdf in batches:
+            v = pdf.to_numpy(dtype="float64", na_value=np.nan)
+            present = ~np.isnan(v)
+            d = np.where(present, v - np.asarray(means), 0.0)
+            m = present.astype("float64")
+            n = m.T @ m                        # n[a, b]: rows with both a and b
+            sa = d.T @ m                       # sum of d_a over rows where b present
+            saa = (d * d).T @ m
+            sab = d.T @ d
+            mina = np.full((k, k), np.inf)
+            maxa = np.full((k, k), -np.inf)
+            for b in range(k):
+                both = present & present[:, [b]]
+                if both.any():
+                    mina[:, b] = np.where(both, v, np.inf).min(axis=0)
+                    maxa[:, b] = np.where(both, v, -np.inf).max(axis=0)
+            part = [n, sa, saa, sab, mina, maxa]
+            if acc is None:
+                acc = part
+            else:
+                acc = [acc[0] + n, acc[1] + sa, acc[2] + saa, acc[3] + sab,
+                       np.minimum(acc[4], mina), np.maximum(acc[5], maxa)]
+        if acc is None:
+            return
+        a_idx, b_idx = np.meshgrid(np.arange(k), np.arange(k), indexing="ij")
+        out = {"a": a_idx.ravel(), "b": b_idx.ravel()}
+        for name, mat in zip(stat_names, acc):
+            out[name] = mat.ravel()
+        yield pd.DataFrame(out)
+
+    schema = "a int, b int, " + ", ".join(f"{s} double" for s in stat_names)
+    cells = x.mapInPandas(partial, schema).groupBy("a", "b").agg(
+        F.sum("n").alias("n"), F.sum("sa").alias("sa"), F.sum("saa").alias("saa"),
+        F.sum("sab").alias("sab"), F.min("mina").alias("mina"), F.max("maxa").alias("maxa"),
+    )
+    ab = cells.alias("ab")
+    ba = cells.alias("ba")
+    pairs = ab.join(ba, (F.col("ab.a") == F.col("ba.b")) & (F.col("ab.b") == F.col("ba.a"))).where(
+        F.col("ab.a") > F.col("ab.b")
+    )
+    n = F.col("ab.n")
+    sxy = F.col("ab.sab") - F.col("ab.sa") * F.col("ba.sa") / n
+    sxx = F.col("ab.saa") - F.col("ab.sa") * F.col("ab.sa") / n
+    syy = F.col("ba.saa") - F.col("ba.sa") * F.col("ba.sa") / n
+    varies = (F.col("ab.mina") < F.col("ab.maxa")) & (F.col("ba.mina") < F.col("ba.maxa"))
+    r = F.when((n >= 2) & varies, sxy / F.sqrt(sxx * syy))
+    names = F.array(*[F.lit(c) for c in cols])
+    return pairs.select(
+        F.element_at(names, F.col("ab.a") + 1).alias("col_a"),
+        F.element_at(names, F.col("ab.b") + 1).alias("col_b"),
+        r.alias("r"),
+    )
 
 
 def ecdf(df: DataFrame, col: str) -> DataFrame:

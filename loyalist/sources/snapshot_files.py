@@ -85,7 +85,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     joined = data.join(headers, "file_name", "left")
     well_formed = F.col("_text").rlike(RECORD_PATTERN)
     fields = F.when(well_formed, split_record(F.col("_text")))
-    joined = joined.withColumn("_fields", fields)
+    # The split is produced by a generator so that later filters on the parsed
+    # values are not rewritten into repeated splits of the same line.
+    joined = joined.select(
+        "file_name", "line_no", "line", "_header",
+        F.inline(F.array(F.struct(well_formed.alias("_ok"), fields.alias("_fields")))),
+    )
 
     def value(col: str) -> Column:
         pos = F.coalesce(F.array_position(F.col("_header"), F.lit(col)), F.lit(0))
@@ -94,7 +99,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     raw_values = {c: value(c) for c in [*S.SNAPSHOT_COLUMNS, "store_note", "channel"]}
     typed = joined.select(
-        "file_name", "line_no", "line", "_header", "_fields", well_formed.alias("_ok"),
+        "file_name", "line_no", "line", "_header", "_fields", "_ok",
         *[v.alias(f"_raw_{c}") for c, v in raw_values.items()],
     )
     checks = []
