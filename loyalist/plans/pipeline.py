@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from loyalist import schema as S
@@ -44,8 +45,13 @@ def write_feature_tables(spark: SparkSession, snapshot: DataFrame, base: str) ->
 
     Returns the committed feature and export paths.
     """
-    features = build_features(clean_snapshot(snapshot))
+    # The cleaned rows feed both fits and the final write; keeping them spares
+    # two recomputations of the imputation join.  Lost blocks are recomputed
+    # from the written snapshot.
+    cleaned = clean_snapshot(snapshot).persist(StorageLevel.MEMORY_AND_DISK)
+    features = build_features(cleaned)
     features_path = write_version(features, base, "customer_features")
+    cleaned.unpersist()
     exported = spark.read.parquet(features_path).drop(*S.EXPORT_EXCLUDED)
     export_path = write_version(exported, base, "customer_features_export", "csv", header="true")
     publish(spark, features_path, FEATURE_VIEW).drop(*S.EXPORT_EXCLUDED).createOrReplaceTempView(
