@@ -237,3 +237,8 @@ def refresh_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def change_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivery batch: changes, repeats, late changes and deletes."""
     return snap.change_feed_audit(read_table(spark, data_dir, "shopper_changes"))
+
+
+def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How customers move between segments once the change feed is applied."""
+    return r.segment_migration(features(spark, data_dir), refresh_customer_features(spark, data_dir))
