@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -98,9 +99,16 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         return F.when(v != "", v)
 
     raw_values = {c: value(c) for c in [*S.SNAPSHOT_COLUMNS, "store_note", "channel"]}
+    # Bound values also come out of a generator, so the checks below read
+    # plain columns instead of re-extracting every field for every check.
     typed = joined.select(
-        "file_name", "line_no", "line", "_header", "_fields", "_ok",
-        *[v.alias(f"_raw_{c}") for c, v in raw_values.items()],
+        "file_name", "line_no", "line",
+        F.inline(F.array(F.struct(
+            F.col("_ok").alias("_ok"),
+            (F.col("_header").isNull()).alias("_no_header"),
+            (F.size("_fields") != F.size("_header")).alias("_bad_count"),
+            *[v.alias(f"_raw_{c}") for c, v in raw_values.items()],
+        ))),
     )
     checks = []
     for c in INTEGER_COLUMNS:
@@ -111,9 +119,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         raw = F.col(f"_raw_{c}")
         allowed_nan = (F.lit(c == "review_rating") & (raw == "NaN"))
         checks.append((c, raw.isNotNull() & ~allowed_nan & ~raw.rlike(DECIMAL_PATTERN)))
-    reason = F.when(F.col("_header").isNull(), F.lit("missing header")).when(
+    reason = F.when(F.col("_no_header"), F.lit("missing header")).when(
         ~F.col("_ok"), F.lit("malformed quoting")
-    ).when(F.size("_fields") != F.size("_header"), F.lit("field count"))
+    ).when(F.col("_bad_count"), F.lit("field count"))
     for c, bad in checks:
         reason = reason.when(bad, F.lit(f"bad number: {c}"))
     out_values = {}
@@ -154,9 +162,11 @@ class IngestTables:
 def write_ingest(spark: SparkSession, lines: DataFrame, base: str | None = None) -> IngestTables:
     """Write the typed snapshot and the quarantine of rejected lines as two tables."""
     base = base or workspace(spark)
-    parsed = parse_lines(lines)
+    # Both tables come from one parse of the lines; lost blocks are re-parsed.
+    parsed = parse_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     typed = write_version(accepted_rows(parsed), base, "ingested_snapshot")
     quarantine = write_version(rejected_lines(parsed), base, "ingest_quarantine")
+    parsed.unpersist()
     return IngestTables(typed, quarantine)
 
 
