@@ -21,7 +21,13 @@ from loyalist.plans import quality
 from loyalist.plans import sql_reports as q
 from loyalist.plans import statistics as st
 from loyalist.plans import snapshot as snap
-from loyalist.plans.pipeline import feature_tables, features, refreshed_tables, snapshot
+from loyalist.plans.pipeline import (
+    feature_tables,
+    features,
+    refreshed_features,
+    refreshed_state,
+    snapshot,
+)
 from loyalist.sources import snapshot_files
 from loyalist.sources.tables import read_table
 
@@ -226,12 +232,12 @@ def ingest_snapshot_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_snapshot_from_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshot after merging the change feed: deletes applied, latest change winning."""
-    return snap.live_rows(spark.read.parquet(refreshed_tables(spark, data_dir).state_path))
+    return snap.live_rows(spark.read.parquet(refreshed_state(spark, data_dir)))
 
 
 def refresh_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table rebuilt and refitted over the refreshed snapshot."""
-    return spark.read.parquet(refreshed_tables(spark, data_dir).features_path)
+    return spark.read.parquet(refreshed_features(spark, data_dir).features_path)
 
 
 def change_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:

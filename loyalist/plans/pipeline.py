@@ -93,37 +93,43 @@ def snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- change feed
 
 
-@dataclass(frozen=True)
-class RefreshedTables:
-    """The maintained snapshot state and the feature tables refitted over it."""
-
-    state_path: str
-    features_path: str
-    export_path: str
-
+_STATES: dict[tuple[str, str], str] = {}
+_REFRESHED: dict[tuple[str, str], FeatureTables] = {}
 
-_REFRESHED: dict[tuple[str, str], RefreshedTables] = {}
 
+def run_refresh_job(spark: SparkSession, snapshot_df: DataFrame, changes: DataFrame, base: str) -> str:
+    """Merge the change feed into the snapshot as one new state version; returns its path.
 
-def run_refresh_job(spark: SparkSession, snapshot_df: DataFrame, changes: DataFrame, base: str) -> RefreshedTables:
-    """Merge the change feed into the snapshot state, then rebuild the feature table."""
-    from loyalist.plans.snapshot import change_events, live_rows, merge_into_state, snapshot_events
+    The state holds one winning event per customer (deletes included) and is
+    written in a single aggregation over snapshot and change events.
+    """
+    from loyalist.plans.snapshot import change_events, merge_into_state, snapshot_events
     from loyalist.sources.versioned import VersionedTable
 
     state = VersionedTable(spark, new_version(base, "snapshot_state"))
-    merge_into_state(spark, state, snapshot_events(snapshot_df), 0)
-    state_path = merge_into_state(spark, state, change_events(changes), 1)
-    live = live_rows(spark.read.parquet(state_path))
-    features_path, export_path = write_feature_tables(spark, live, base)
-    return RefreshedTables(state_path, features_path, export_path)
+    events = snapshot_events(snapshot_df).unionByName(change_events(changes))
+    return merge_into_state(spark, state, events, 1)
 
 
-def refreshed_tables(spark: SparkSession, data_dir: str) -> RefreshedTables:
-    """The refreshed snapshot and features for a data folder, built once per application."""
+def refreshed_state(spark: SparkSession, data_dir: str) -> str:
+    """Path of the merged snapshot state for a data folder, built once per application."""
     key = (spark.sparkContext.applicationId, table_path(data_dir, "shopper_changes"))
-    if key not in _REFRESHED:
-        _REFRESHED[key] = run_refresh_job(
+    if key not in _STATES:
+        _STATES[key] = run_refresh_job(
             spark, snapshot(spark, data_dir), read_table(spark, data_dir, "shopper_changes"),
             workspace(spark),
         )
+    return _STATES[key]
+
+
+def refreshed_features(spark: SparkSession, data_dir: str) -> FeatureTables:
+    """Feature tables refitted over the refreshed snapshot, built once per application."""
+    from loyalist.plans.snapshot import live_rows
+
+    key = (spark.sparkContext.applicationId, table_path(data_dir, "shopper_changes"))
+    if key not in _REFRESHED:
+        state_path = refreshed_state(spark, data_dir)
+        live = live_rows(spark.read.parquet(state_path))
+        features_path, export_path = write_feature_tables(spark, live, workspace(spark))
+        _REFRESHED[key] = FeatureTables(state_path, features_path, export_path)
     return _REFRESHED[key]
