@@ -81,10 +81,24 @@ def bin_index(x: Column, lo: float, width: float, bins: int) -> Column:
     return idx
 
 
-def histogram(df: DataFrame, col: str, bins: int, series: str | None = None) -> DataFrame:
-    """``(series, bin, lower, upper, customers, density)`` with empty bins included."""
+def column_ranges(df: DataFrame, cols: list[str]) -> dict[str, dict]:
+    """Minimum, maximum and non-null count of several columns in one aggregation."""
+    row = df.agg(*[
+        agg for i, c in enumerate(cols)
+        for agg in (F.min(F.col(c).cast("double")).alias(f"lo{i}"),
+                    F.max(F.col(c).cast("double")).alias(f"hi{i}"),
+                    F.count(c).alias(f"n{i}"))
+    ]).first()
+    return {c: {"lo": row[f"lo{i}"], "hi": row[f"hi{i}"], "n": row[f"n{i}"]} for i, c in enumerate(cols)}
+
+
+def histogram(df: DataFrame, col: str, bins: int, series: str | None = None, rng: dict | None = None) -> DataFrame:
+    """``(series, bin, lower, upper, customers, density)`` with empty bins included.
+
+    ``rng`` passes a range already computed by :func:`column_ranges`.
+    """
     x = F.col(col).cast("double")
-    stats = df.agg(F.min(x).alias("lo"), F.max(x).alias("hi"), F.count(x).alias("n")).first()
+    stats = rng or column_ranges(df, [col])[col]
     name = series or col
     schema = "series string, bin int, lower double, upper double, customers bigint, density double"
     if stats["n"] == 0:

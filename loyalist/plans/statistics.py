@@ -45,8 +45,9 @@ def spend_distribution_shape(f: DataFrame) -> DataFrame:
 def value_histograms(f: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Equal-width histograms of the raw and imputed rating, spend, history, value and commitment."""
     raw = snapshot.select(nan_to_null("review_rating").alias("review_rating"))
+    ranges = stats.column_ranges(f, list(HISTOGRAM_BINS))
     parts = [stats.histogram(raw, "review_rating", RAW_RATING_BINS, "review_rating_raw")]
-    parts += [stats.histogram(f, c, k) for c, k in HISTOGRAM_BINS.items()]
+    parts += [stats.histogram(f, c, k, rng=ranges[c]) for c, k in HISTOGRAM_BINS.items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
