@@ -20,12 +20,19 @@ SQRT_2PI = math.sqrt(2.0 * math.pi)
 
 
 
-def quantiles(df: DataFrame, cols: list[str], probs: list[float], approx_accuracy: int | None = None) -> DataFrame:
-    """``(column_name, p, value)``: interpolated quantiles of each column's non-null values.
+def quantiles(
+    df: DataFrame,
+    cols: list[str],
+    probs: list[float],
+    approx_accuracy: int | None = None,
+    by: list[str] | None = None,
+) -> DataFrame:
+    """``(*by, column_name, p, value)``: interpolated quantiles of each column's non-null values.
 
     With ``approx_accuracy`` the quantiles come from ``percentile_approx``,
     whose rank error is at most ``n / approx_accuracy`` and whose memory does
-    not grow with the number of distinct values.
+    not grow with the number of distinct values.  ``by`` computes them per group
+    in the same single aggregation.
     """
     aggs = []
     for i, c in enumerate(cols):
@@ -38,7 +45,9 @@ def quantiles(df: DataFrame, cols: list[str], probs: list[float], approx_accurac
         {"column_name": c, "p": F.lit(float(p)), "value": F.col(f"q{i}")[j]}
         for i, c in enumerate(cols) for j, p in enumerate(probs)
     ])
-    return df.agg(*aggs).select(rows)
+    keys = by or []
+    grouped = df.groupBy(*keys).agg(*aggs) if keys else df.agg(*aggs)
+    return grouped.select(*keys, rows)
 
 
 def distribution_shape(df: DataFrame, col: str) -> DataFrame:

@@ -55,3 +55,8 @@ def rank_top(df: DataFrame, order: list[Column], k: int, rank_col: str = "rank")
     """The first ``k`` rows by ``order`` with their 1-based rank (a top-k report)."""
     w = Window.orderBy(*order)
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
+
+
+def preview(df: DataFrame, n: int = 5, key: str = "customer_id") -> DataFrame:
+    """The first ``n`` rows in key order (file order is not stable across runs)."""
+    return df.orderBy(key).limit(n)

@@ -69,3 +69,14 @@ def test_constant_column_correlation_is_null(spark):
     df = spark.createDataFrame([(1.0, 1), (2.0, 1), (3.0, 1)], "a double, b int")
     row = stats.correlation_pairs(df, ["a", "b"]).first()
     assert row["r"] is None
+
+
+def test_grouped_quantiles_and_preview(spark):
+    from loyalist.operators.transforms import preview
+
+    # made-up values in two groups
+    df = spark.createDataFrame([("a", 1.0), ("a", 2.0), ("a", 3.0), ("b", 10.0), ("b", 20.0)], "g string, v double")
+    out = {(r["g"], r["p"]): r["value"] for r in stats.quantiles(df, ["v"], [0.5], by=["g"]).collect()}
+    assert out == {("a", 0.5): 2.0, ("b", 0.5): 15.0}
+    ids = spark.createDataFrame([(i,) for i in [5, 3, 9, 1, 7, 2]], "customer_id long")
+    assert [r[0] for r in preview(ids, 3).collect()] == [1, 2, 3]
