@@ -80,6 +80,10 @@ class EpochTable:
 
     def attempts(self) -> list[str]:
         """One complete attempt per written epoch, in epoch order."""
+        return [path for _, path in self.epochs()]
+
+    def epochs(self) -> list[tuple[int, str]]:
+        """``(epoch, path)`` of one complete attempt per written epoch, in epoch order."""
         jvm = self.spark.sparkContext._jvm
         root = jvm.org.apache.hadoop.fs.Path(self.path)
         fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
@@ -96,7 +100,7 @@ class EpochTable:
                 and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{self.path}/{epoch}/{s.getPath().getName()}/_SUCCESS"))
             )
             if done:
-                chosen.append(f"{self.path}/{epoch}/{done[0]}")
+                chosen.append((int(epoch.split("=")[1]), f"{self.path}/{epoch}/{done[0]}"))
         return chosen
 
     def read(self, schema) -> DataFrame:

@@ -1,13 +1,18 @@
 """Continuous maintenance of the customer snapshot from the change feed.
 
 The feed is read with Spark's file source, one or more delivery batches per
-micro-batch.  Each micro-batch is merged into the snapshot state (one winning
-event per customer, deletes kept as tombstones) and written as the next
-complete state version.  Because the merge keeps the greatest event per
-customer, late deliveries never overwrite newer changes, repeated deliveries
-change nothing, and a micro-batch replayed after a restart leaves the state
-as it was.  Optionally each new state also refits the features and publishes
-the dashboard headline figures.
+micro-batch.  Each micro-batch is reduced to one winning event per customer
+and written as a delta (work in proportion to the batch); every
+``compact_every`` micro-batches the deltas are merged into the next complete
+state version (one winning event per customer, deletes kept as tombstones).
+With the default of 1 the state is merged on every micro-batch.  Readers
+merge the newest state with any deltas written after it.
+
+Because the merge keeps the greatest event per customer, late deliveries
+never overwrite newer changes, repeated deliveries change nothing, and a
+micro-batch replayed after a restart writes the same delta again and leaves
+the state as it was.  Optionally each micro-batch also refits the features
+and publishes the dashboard headline figures.
 """
 
 from __future__ import annotations
@@ -19,8 +24,14 @@ from pyspark.sql.streaming import StreamingQuery
 from loyalist import schema as S
 from loyalist.plans.dashboard import dashboard_kpis
 from loyalist.plans.features import build_features, clean_snapshot
-from loyalist.plans.snapshot import change_events, live_rows, merge_into_state, snapshot_events
-from loyalist.sources.versioned import VersionedTable
+from loyalist.plans.snapshot import (
+    change_events,
+    latest_events,
+    live_rows,
+    merge_into_state,
+    snapshot_events,
+)
+from loyalist.sources.versioned import EpochTable, VersionedTable
 
 CHANGE_SCHEMA = T.StructType(
     [
@@ -42,9 +53,29 @@ def kpi_table(spark: SparkSession, table_dir: str) -> VersionedTable:
     return VersionedTable(spark, f"{table_dir}/dashboard_kpis")
 
 
+def delta_table(spark: SparkSession, table_dir: str) -> EpochTable:
+    return EpochTable(spark, f"{table_dir}/snapshot_deltas")
+
+
+def current_state(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Winning event per customer: the newest state version merged with later deltas."""
+    state = state_table(spark, table_dir)
+    covered = state.current_sequence()
+    base = state.read()
+    pending = [path for epoch, path in delta_table(spark, table_dir).epochs() if epoch + 1 > covered]
+    if not pending:
+        return base
+    return latest_events(base.unionByName(spark.read.parquet(*pending)))
+
+
+def _compact(spark: SparkSession, table_dir: str, epoch: int) -> None:
+    """Merge every delta up to ``epoch`` into a new complete state version."""
+    state_table(spark, table_dir).write(current_state(spark, table_dir), epoch + 1)
+
+
 def current_snapshot_rows(spark: SparkSession, table_dir: str) -> DataFrame:
     """The maintained snapshot: live customers with their latest values and ``updated_at``."""
-    return live_rows(state_table(spark, table_dir).read())
+    return live_rows(current_state(spark, table_dir))
 
 
 def published_kpis(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -60,19 +91,23 @@ def start(
     files_per_batch: int = 1,
     publish_kpis: bool = False,
     available_now: bool = True,
+    compact_every: int = 1,
 ) -> StreamingQuery:
     """Start the change-feed stream over a snapshot; the first run seeds the state from it."""
     state = state_table(spark, table_dir)
+    deltas = delta_table(spark, table_dir)
     kpis = kpi_table(spark, table_dir)
     if state.current() is None:
         merge_into_state(spark, state, snapshot_events(snapshot), 0)
         if publish_kpis:
-            _publish(spark, state, kpis, 0)
+            _publish(spark, table_dir, kpis, 0)
 
     def apply_batch(batch: DataFrame, epoch: int) -> None:
-        merge_into_state(spark, state, change_events(batch), epoch + 1)
+        deltas.write(latest_events(change_events(batch)), epoch)
+        if (epoch + 1) % compact_every == 0:
+            _compact(spark, table_dir, epoch)
         if publish_kpis:
-            _publish(spark, state, kpis, epoch + 1)
+            _publish(spark, table_dir, kpis, epoch + 1)
 
     stream = (
         spark.readStream.schema(CHANGE_SCHEMA)
@@ -84,8 +119,8 @@ def start(
     return writer.start()
 
 
-def _publish(spark: SparkSession, state: VersionedTable, kpis: VersionedTable, sequence: int) -> None:
+def _publish(spark: SparkSession, table_dir: str, kpis: VersionedTable, sequence: int) -> None:
     """Refit the features over the current state and publish the headline figures."""
-    live = live_rows(spark.read.parquet(state.current()))
+    live = live_rows(current_state(spark, table_dir))
     figures = dashboard_kpis(build_features(clean_snapshot(live)))
     kpis.write(figures, sequence)
