@@ -125,8 +125,8 @@ TIER_DISPLAY_ORDER = ["High", "Normal", "Low", "Risk"]
 # Tenure quartiles by ascending purchase history.
 TENURE_LABELS = ["Q1 (Newest)", "Q2", "Q3", "Q4 (Oldest)"]
 
-# Behaviour profiles keyed by (subscription_flag, promo_flag); the last label's
-# spelling is part of the data contract.
+# Behaviour profiles keyed by (subscription_flag, promo_flag); the last label is
+# spelled exactly as downstream dashboards and reports expect it.
 PROFILE_LABELS = {
     (1, 0): "Loyal Subscribers",
     (1, 1): "Discount Subscriber",
