@@ -248,3 +248,8 @@ def change_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How customers move between segments once the change feed is applied."""
     return r.segment_migration(features(spark, data_dir), refresh_customer_features(spark, data_dir))
+
+
+def tier_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How customers move between value tiers once the change feed is applied and features refitted."""
+    return r.tier_migration(features(spark, data_dir), refresh_customer_features(spark, data_dir))

@@ -710,29 +710,39 @@ NOTEBOOK_REPORTS_SQL = _statements()
 
 # ---------------------------------------------------------------- segment movement
 
-def segment_migration(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Customers per (segment before, segment after) between two feature tables.
+def label_migration(before: DataFrame, after: DataFrame, column: str) -> DataFrame:
+    """Customers per (label before, label after) of one column between two feature tables.
 
-    A customer present on one side only has a null segment on the other: new
+    A customer present on one side only has a null label on the other: new
     customers come from null, deleted ones go to null.  One full outer join on
     ``customer_id`` pairs the tables; the counts are a grouped aggregation of
     the joined pairs.
     """
-    b = before.select("customer_id", F.col("segment").alias("segment_before"))
-    a = after.select("customer_id", F.col("segment").alias("segment_after"))
+    b = before.select("customer_id", F.col(column).alias(f"{column}_before"))
+    a = after.select("customer_id", F.col(column).alias(f"{column}_after"))
     pairs = b.join(a, "customer_id", "full_outer")
-    out = pairs.groupBy("segment_before", "segment_after").agg(_n().alias("customers"))
+    out = pairs.groupBy(f"{column}_before", f"{column}_after").agg(_n().alias("customers"))
     return out.withColumn("share_pct", _pct(F.col("customers"), F.sum("customers").over(Window.partitionBy())))
 
 
-def segment_migration_sql(before_ctes: str, after_ctes: str) -> str:
+def segment_migration(before: DataFrame, after: DataFrame) -> DataFrame:
+    """How customers move between marketing segments."""
+    return label_migration(before, after, "segment")
+
+
+def tier_migration(before: DataFrame, after: DataFrame) -> DataFrame:
+    """How customers move between value tiers."""
+    return label_migration(before, after, "ltv_tier")
+
+
+def migration_sql(before_ctes: str, after_ctes: str, column: str) -> str:
     """Reference statement from two feature CTE chains, each ending in ``f``."""
     from loyalist.plans.sql_text import with_ctes
 
-    before = with_ctes(before_ctes, "SELECT customer_id, segment FROM f")
-    after = with_ctes(after_ctes, "SELECT customer_id, segment FROM f")
+    before = with_ctes(before_ctes, f"SELECT customer_id, {column} AS label FROM f")
+    after = with_ctes(after_ctes, f"SELECT customer_id, {column} AS label FROM f")
     return f"""
-SELECT b.segment AS segment_before, a.segment AS segment_after, count(*) AS customers,
+SELECT b.label AS {column}_before, a.label AS {column}_after, count(*) AS customers,
   100.0::DOUBLE * count(*) / sum(count(*)) OVER () AS share_pct
 FROM ({before}) b FULL OUTER JOIN ({after}) a ON b.customer_id = a.customer_id
-GROUP BY b.segment, a.segment"""
+GROUP BY b.label, a.label"""

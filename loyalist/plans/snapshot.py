@@ -196,7 +196,7 @@ GROUP BY batch_id"""
 
 def _complete_statements() -> dict[str, str]:
     from loyalist.plans.features import feature_ctes
-    from loyalist.plans.notebook_reports import segment_migration_sql
+    from loyalist.plans.notebook_reports import migration_sql
     from loyalist.plans.sql_text import with_ctes
 
     sql = _statements()
@@ -215,7 +215,8 @@ current_rows AS (
         "refresh_snapshot_from_changes": with_ctes(chain, sql["refresh_snapshot_from_changes"]),
         "refresh_customer_features": with_ctes(feature_ctes(refreshed_snapshot), "SELECT * FROM f"),
         "change_feed_audit": sql["change_feed_audit"],
-        "segment_migration": segment_migration_sql(feature_ctes(), feature_ctes(refreshed_snapshot)),
+        "segment_migration": migration_sql(feature_ctes(), feature_ctes(refreshed_snapshot), "segment"),
+        "tier_migration": migration_sql(feature_ctes(), feature_ctes(refreshed_snapshot), "ltv_tier"),
     }
 
 
