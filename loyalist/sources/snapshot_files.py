@@ -8,9 +8,11 @@ and ignoring case.  Lines that are empty are skipped; every other line that
 breaks the grammar, has a field count different from its header, or carries
 a numeric field that does not parse is set aside with a reason.
 
-The only shuffle joins each data line to its file's header row; adaptive
-execution broadcasts the header table when it is small and splits a skewed
-file otherwise.
+Each file's header is resolved once into the field position of every output
+column, so a data line costs one record check, one split and a lookup by
+position per column, all in generated code.  The only shuffle joins each data
+line to its file's positions (one small row per file); adaptive execution
+broadcasts that table when it is small and splits a skewed file otherwise.
 """
 
 from __future__ import annotations
@@ -50,16 +52,22 @@ def strip_carriage_return(line: Column) -> Column:
     return F.regexp_replace(line, r"\r$", "")
 
 
+def unquote(field: Column) -> Column:
+    """A field's text: a quoted field loses its quotes and has inner quotes undoubled."""
+    return F.when(
+        field.startswith('"'),
+        F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"')),
+    ).otherwise(field)
+
+
+def raw_fields(line: Column) -> Column:
+    """The fields of a well-formed record as written, quotes still in place."""
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1)
+
+
 def split_record(line: Column) -> Column:
     """The fields of a well-formed record, quotes removed and inner quotes undoubled."""
-    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1)
-    return F.transform(
-        raw,
-        lambda f: F.when(
-            f.startswith('"'),
-            F.replace(F.substring(f, 2, F.length(f) - 2), F.lit('""'), F.lit('"')),
-        ).otherwise(f),
-    )
+    return F.transform(raw_fields(line), unquote)
 
 
 def _header_columns(fields: Column) -> Column:
@@ -73,41 +81,72 @@ def _header_columns(fields: Column) -> Column:
     )
 
 
+VALUE_COLUMNS = [*S.SNAPSHOT_COLUMNS, "store_note", "channel"]
+
+
+def header_positions(lines: DataFrame) -> DataFrame:
+    """Per file: its field count and the 1-based field position of every output column (0 if absent).
+
+    Binding is resolved once per file here, so each data line only picks its
+    fields by position.
+    """
+    names = _header_columns(split_record(strip_carriage_return(F.col("line"))))
+    return lines.where(F.col("line_no") == 1).select(
+        "file_name", names.alias("_names")
+    ).select(
+        "file_name",
+        F.size("_names").alias("_n_header"),
+        *[
+            F.coalesce(F.array_position(F.col("_names"), F.lit(c)), F.lit(0)).cast("int").alias(f"_p_{c}")
+            for c in VALUE_COLUMNS
+        ],
+    )
+
+
+def spread_lines(lines: DataFrame) -> DataFrame:
+    """Spread the lines over at least as many tasks as the session has cores.
+
+    Parsing costs far more per line than reading it, so a delivery read as a
+    few large splits would leave cores idle.  Large inputs already arrive in
+    many splits and are passed through without a shuffle.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() >= cores:
+        return lines
+    return lines.repartition(cores)
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Every non-empty data line with its typed fields and, when rejected, a reason."""
-    clean = lines.select(
+    headers = header_positions(lines)
+    data = lines.select(
         "file_name", "line_no", "line", strip_carriage_return(F.col("line")).alias("_text")
-    )
-    headers = clean.where(F.col("line_no") == 1).select(
-        "file_name",
-        _header_columns(split_record(F.col("_text"))).alias("_header"),
-    )
-    data = clean.where((F.col("line_no") > 1) & (F.col("_text") != ""))
+    ).where((F.col("line_no") > 1) & (F.col("_text") != ""))
     joined = data.join(headers, "file_name", "left")
-    well_formed = F.col("_text").rlike(RECORD_PATTERN)
-    fields = F.when(well_formed, split_record(F.col("_text")))
-    # The split is produced by a generator so that later filters on the parsed
-    # values are not rewritten into repeated splits of the same line.
+    # The split comes out of a generator so that later expressions on the
+    # fields are not rewritten into repeated splits of the same line.
     joined = joined.select(
-        "file_name", "line_no", "line", "_header",
-        F.inline(F.array(F.struct(well_formed.alias("_ok"), fields.alias("_fields")))),
+        "file_name", "line_no", "line", "_n_header", *[f"_p_{c}" for c in VALUE_COLUMNS],
+        F.inline(F.array(F.struct(
+            F.col("_text").rlike(RECORD_PATTERN).alias("_ok"),
+            raw_fields(F.col("_text")).alias("_fields"),
+        ))),
     )
 
     def value(col: str) -> Column:
-        pos = F.coalesce(F.array_position(F.col("_header"), F.lit(col)), F.lit(0))
-        v = F.when(pos > 0, F.try_element_at(F.col("_fields"), pos.cast("int")))
+        pos = F.col(f"_p_{col}")
+        v = unquote(F.when(pos > 0, F.try_element_at(F.col("_fields"), pos)))
         return F.when(v != "", v)
 
-    raw_values = {c: value(c) for c in [*S.SNAPSHOT_COLUMNS, "store_note", "channel"]}
     # Bound values also come out of a generator, so the checks below read
     # plain columns instead of re-extracting every field for every check.
     typed = joined.select(
         "file_name", "line_no", "line",
         F.inline(F.array(F.struct(
             F.col("_ok").alias("_ok"),
-            (F.col("_header").isNull()).alias("_no_header"),
-            (F.size("_fields") != F.size("_header")).alias("_bad_count"),
-            *[v.alias(f"_raw_{c}") for c, v in raw_values.items()],
+            F.col("_n_header").isNull().alias("_no_header"),
+            (F.size("_fields") != F.col("_n_header")).alias("_bad_count"),
+            *[value(c).alias(f"_raw_{c}") for c in VALUE_COLUMNS],
         ))),
     )
     checks = []
@@ -125,7 +164,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     for c, bad in checks:
         reason = reason.when(bad, F.lit(f"bad number: {c}"))
     out_values = {}
-    for c in [*S.SNAPSHOT_COLUMNS, "store_note", "channel"]:
+    for c in VALUE_COLUMNS:
         raw = F.col(f"_raw_{c}")
         if c in INTEGER_COLUMNS:
             out_values[c] = F.expr(f"try_cast(_raw_{c} AS {INTEGER_COLUMNS[c]})")
@@ -163,7 +202,7 @@ def write_ingest(spark: SparkSession, lines: DataFrame, base: str | None = None)
     """Write the typed snapshot and the quarantine of rejected lines as two tables."""
     base = base or workspace(spark)
     # Both tables come from one parse of the lines; lost blocks are re-parsed.
-    parsed = parse_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = parse_lines(spread_lines(lines)).persist(StorageLevel.MEMORY_AND_DISK)
     typed = write_version(accepted_rows(parsed), base, "ingested_snapshot")
     quarantine = write_version(rejected_lines(parsed), base, "ingest_quarantine")
     parsed.unpersist()

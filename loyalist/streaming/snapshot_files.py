@@ -70,7 +70,7 @@ def start(
     tables = file_stream_tables(spark, table_dir)
 
     def ingest_batch(batch: DataFrame, epoch: int) -> None:
-        parsed = parser.parse_lines(batch).persist()
+        parsed = parser.parse_lines(parser.spread_lines(batch)).persist()
         tables.rows.write(parser.accepted_rows(parsed), epoch)
         tables.quarantine.write(parser.rejected_lines(parsed), epoch)
         parsed.unpersist()
