@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from loyalist.operators.transforms import unpivot_fixed
 
 SQRT_2PI = math.sqrt(2.0 * math.pi)
+# Fewest grid points of a density curve evaluated as one separate run.
+MIN_RUN_POINTS = 100
 
 
 
@@ -101,50 +103,80 @@ def column_ranges(df: DataFrame, cols: list[str]) -> dict[str, dict]:
     return {c: {"lo": row[f"lo{i}"], "hi": row[f"hi{i}"], "n": row[f"n{i}"]} for i, c in enumerate(cols)}
 
 
-def histogram(df: DataFrame, col: str, bins: int, series: str | None = None, rng: dict | None = None) -> DataFrame:
-    """``(series, bin, lower, upper, customers, density)`` with empty bins included.
+HISTOGRAM_SCHEMA = "series string, bin int, lower double, upper double, customers bigint, density double"
+
+
+def histograms(df: DataFrame, specs: dict[str, tuple[str, int]], ranges: dict | None = None) -> DataFrame:
+    """``(series, bin, lower, upper, customers, density)`` for several series, empty bins included.
 
-    ``rng`` passes a range already computed by :func:`column_ranges`.
+    ``specs`` maps a series name to ``(column, bins)``.  The ranges take one
+    aggregation (or come from :func:`column_ranges` through ``ranges``, keyed
+    by column); all bin counts then take one more: every row is expanded into
+    its bin of each series and counted by ``(series, bin)``.  A series whose
+    column has no values gives no rows.
     """
-    x = F.col(col).cast("double")
-    stats = rng or column_ranges(df, [col])[col]
-    name = series or col
-    schema = "series string, bin int, lower double, upper double, customers bigint, density double"
-    if stats["n"] == 0:
-        return df.sparkSession.createDataFrame([], schema)
-    lo, _, width = histogram_edges(stats["lo"], stats["hi"], bins)
+    spark = df.sparkSession
+    cols = sorted({c for c, _ in specs.values()})
+    ranges = ranges or column_ranges(df, cols)
+    live = {name: (c, k) for name, (c, k) in specs.items() if ranges[c]["n"] > 0}
+    if not live:
+        return spark.createDataFrame([], HISTOGRAM_SCHEMA)
+    edges = {name: histogram_edges(ranges[c]["lo"], ranges[c]["hi"], k) for name, (c, k) in live.items()}
+    entries = []
+    for name, (c, k) in live.items():
+        x = F.col(c).cast("double")
+        lo, _, width = edges[name]
+        entries.append(F.struct(F.lit(name).alias("series"), F.when(x.isNotNull(), bin_index(x, lo, width, k)).alias("bin")))
     counts = (
-        df.where(x.isNotNull())
-        .select(bin_index(x, lo, width, bins).alias("bin"))
-        .groupBy("bin")
+        df.select(F.inline(F.array(*entries)))
+        .where(F.col("bin").isNotNull())
+        .groupBy("series", "bin")
         .agg(F.count(F.lit(1)).alias("customers"))
     )
-    grid = df.sparkSession.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
-    n = stats["n"]
-    out = F.broadcast(grid).join(counts, "bin", "left")
-    i = F.col("bin").cast("double")
+    grid = None
+    for name, (c, k) in live.items():
+        lo, _, width = edges[name]
+        i = F.col("id").cast("double")
+        part = spark.range(1, k + 1).select(
+            F.lit(name).alias("series"),
+            F.col("id").cast("int").alias("bin"),
+            (F.lit(lo) + (i - 1) * F.lit(width)).alias("lower"),
+            (F.lit(lo) + i * F.lit(width)).alias("upper"),
+            F.lit(float(ranges[c]["n"]) * width).alias("_scale"),
+        )
+        grid = part if grid is None else grid.unionByName(part)
+    out = F.broadcast(grid).join(counts, ["series", "bin"], "left")
+    n = F.coalesce("customers", F.lit(0))
     return out.select(
-        F.lit(name).alias("series"),
-        "bin",
-        (F.lit(lo) + (i - 1) * F.lit(width)).alias("lower"),
-        (F.lit(lo) + i * F.lit(width)).alias("upper"),
-        F.coalesce("customers", F.lit(0)).cast("bigint").alias("customers"),
-        (F.coalesce("customers", F.lit(0)) / F.lit(n * width)).alias("density"),
+        "series", "bin", "lower", "upper",
+        n.cast("bigint").alias("customers"),
+        (n / F.col("_scale")).alias("density"),
     )
 
 
+def histogram(df: DataFrame, col: str, bins: int, series: str | None = None, rng: dict | None = None) -> DataFrame:
+    """One equal-width histogram; ``rng`` passes a range already computed by :func:`column_ranges`."""
+    return histograms(df, {series or col: (col, bins)}, {col: rng} if rng else None)
+
+
 def gaussian_kde(
     df: DataFrame,
     value: str,
     keys: list[str],
     points: int,
     pad: str = "half_range",
+    grid_chunks: int = 16,
 ) -> DataFrame:
     """Gaussian kernel density per group on an evenly spaced grid.
 
     Bandwidth ``h = s * n^(-1/5)`` (Scott).  ``pad='half_range'`` spans
     ``[lo - range/2, hi + range/2]``; ``pad='two_h'`` spans ``[lo - 2h, hi + 2h]``.
     Groups with fewer than two values or zero spread give no rows.
+
+    Each group's grid is cut into up to ``grid_chunks`` runs of at least
+    ``MIN_RUN_POINTS`` consecutive points, spread over separate tasks, so a few
+    large groups do not leave the evaluation to one task; only one row per run
+    is shuffled.
     """
     x = F.col(value).cast("double")
     base = df.where(x.isNotNull()).select(*keys, x.alias("_v"))
@@ -165,9 +197,20 @@ def gaussian_kde(
     else:
         start = F.col("_lo") - 2 * h
         stop = F.col("_hi") + 2 * h
-    grid = groups.select(
+    chunks = max(1, min(grid_chunks, points // MIN_RUN_POINTS))
+    size = -(-points // chunks)
+    runs = groups.select(
         *keys, "_vals", n.alias("_nd"), h.alias("_h"), start.alias("_start"), stop.alias("_stop"),
-        F.explode(F.sequence(F.lit(1), F.lit(points))).alias("point"),
+        F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))).alias("_run"),
+    )
+    if chunks > 1:
+        tasks = df.sparkSession.sparkContext.defaultParallelism
+        runs = runs.repartition(tasks, *keys, "_run")
+    first = F.col("_run") * F.lit(size) + 1
+    last = F.least(first + F.lit(size - 1), F.lit(points))
+    grid = runs.where(first <= F.lit(points)).select(
+        *keys, "_vals", "_nd", "_h", "_start", "_stop",
+        F.explode(F.sequence(first, last)).alias("point"),
     )
     xj = F.col("_start") + (F.col("point") - 1) * (F.col("_stop") - F.col("_start")) / F.lit(points - 1)
     grid = grid.withColumn("x", xj)
@@ -180,35 +223,46 @@ def gaussian_kde(
     return grid.select(*keys, F.col("point").cast("int").alias("point"), "x", density.alias("density"))
 
 
-def box_stats(df: DataFrame, value: str, group: str | None) -> DataFrame:
+def box_stats(df: DataFrame, combinations: list[tuple[str, str | None]]) -> DataFrame:
     """Quartiles, whiskers (furthest values within 1.5 IQR) and outlier count per group.
 
-    Two aggregation passes: quartiles per group, then whiskers and outliers over
-    the rows joined to their (small, one row per group) quartile table.
+    ``combinations`` lists ``(value column, group column or None)``.  Every
+    combination is handled in the same two aggregation passes: each row is
+    expanded into one ``(column, grouping, group value, value)`` entry per
+    combination; pass one takes the quartiles per group, pass two the whiskers
+    and outliers over the entries joined to that small quartile table (one row
+    per group).
     """
-    key = F.col(group).cast("string") if group else F.lit("all")
-    base = df.select(key.alias("group_value"), F.col(value).cast("double").alias("_v")).where(
+    entries = [
+        F.struct(
+            F.lit(value).alias("column_name"),
+            F.lit(group or "all").alias("group_by"),
+            (F.col(group).cast("string") if group else F.lit("all")).alias("group_value"),
+            F.col(value).cast("double").alias("_v"),
+        )
+        for value, group in combinations
+    ]
+    keys = ["column_name", "group_by", "group_value"]
+    base = df.select(F.inline(F.array(*entries))).where(
         F.col("group_value").isNotNull() & F.col("_v").isNotNull()
     )
-    quart = base.groupBy("group_value").agg(
+    quart = base.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"), F.percentile("_v", [0.25, 0.5, 0.75]).alias("_q")
     ).select(
-        "group_value", "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
+        *keys, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
         F.col("_q")[2].alias("q3"),
     )
     iqr = F.col("q3") - F.col("q1")
     low_fence = F.col("q1") - 1.5 * iqr
     high_fence = F.col("q3") + 1.5 * iqr
-    joined = base.join(quart, "group_value")
-    whiskers = joined.groupBy("group_value", "n", "q1", "median", "q3").agg(
+    joined = base.join(quart, keys)
+    whiskers = joined.groupBy(*keys, "n", "q1", "median", "q3").agg(
         F.min(F.when(F.col("_v") >= low_fence, F.col("_v"))).alias("lower_whisker"),
         F.max(F.when(F.col("_v") <= high_fence, F.col("_v"))).alias("upper_whisker"),
         F.count_if((F.col("_v") < low_fence) | (F.col("_v") > high_fence)).alias("outliers"),
     )
     return whiskers.select(
-        F.lit(value).alias("column_name"),
-        F.lit(group or "all").alias("group_by"),
-        "group_value", "n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers",
+        *keys, "n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers",
     )
 
 

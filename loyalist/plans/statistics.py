@@ -45,35 +45,36 @@ def spend_distribution_shape(f: DataFrame) -> DataFrame:
 def value_histograms(f: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Equal-width histograms of the raw and imputed rating, spend, history, value and commitment."""
     raw = snapshot.select(nan_to_null("review_rating").alias("review_rating"))
-    ranges = stats.column_ranges(f, list(HISTOGRAM_BINS))
-    parts = [stats.histogram(raw, "review_rating", RAW_RATING_BINS, "review_rating_raw")]
-    parts += [stats.histogram(f, c, k, rng=ranges[c]) for c, k in HISTOGRAM_BINS.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    raw_part = stats.histograms(raw, {"review_rating_raw": ("review_rating", RAW_RATING_BINS)})
+    feature_part = stats.histograms(f, {c: (c, k) for c, k in HISTOGRAM_BINS.items()})
+    return raw_part.unionByName(feature_part)
+
+
+# Density curves: (series, value column, group column or None).
+KDE_SERIES = [
+    ("purchase_amount", "purchase_amount", None),
+    ("purchase_amount", "purchase_amount", "promo_flag"),
+    ("review_rating", "review_rating", None),
+    ("ltv_score", "ltv_score", None),
+]
 
 
 def kde_density(f: DataFrame, points: int = 1000) -> DataFrame:
-    """Density curves of spend (overall and by promo use), rating and value score."""
-    def series(name: str, value: str, group: str | None) -> DataFrame:
-        keyed = f.select(
+    """Density curves of spend (overall and by promo use), rating and value score.
+
+    All curves come from one expansion of the feature rows into
+    ``(series, group, value)`` entries, so the table is read once per pass.
+    """
+    entries = [
+        F.struct(
             F.lit(name).alias("series"),
             (F.col(group).cast("string") if group else F.lit("all")).alias("group"),
-            F.col(value),
-        ).where(F.col("group").isNotNull())
-        return stats.gaussian_kde(keyed, value, ["series", "group"], points)
-
-    parts = [
-        series("purchase_amount", "purchase_amount", None),
-        series("purchase_amount", "purchase_amount", "promo_flag"),
-        series("review_rating", "review_rating", None),
-        series("ltv_score", "ltv_score", None),
+            F.col(value).cast("double").alias("value"),
+        )
+        for name, value, group in KDE_SERIES
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    keyed = f.select(F.inline(F.array(*entries))).where(F.col("group").isNotNull())
+    return stats.gaussian_kde(keyed, "value", ["series", "group"], points)
 
 
 BOX_COMBINATIONS = [
@@ -87,11 +88,7 @@ BOX_COMBINATIONS = [
 
 
 def box_stats(f: DataFrame) -> DataFrame:
-    parts = [stats.box_stats(f, value, group) for value, group in BOX_COMBINATIONS]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return stats.box_stats(f, BOX_COMBINATIONS)
 
 
 def history_violin_by_promo(f: DataFrame, points: int = 100) -> DataFrame:
