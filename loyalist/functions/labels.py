@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
 # A label split into alternating runs of letters and of other characters.
 _RUNS = r"\p{L}+|\P{L}+"
+# A label of ASCII characters only.
+_ASCII = r"^[\x00-\x7F]*$"
+# In ASCII text, a letter in the wrong case for title case: lower case at the
+# start of a run of letters, or upper case inside one.
+_MISCASED = r"(?:^|[^A-Za-z])[a-z]|[A-Za-z][A-Z]"
 
 
 def _col(c: str | Column) -> Column:
@@ -24,13 +29,17 @@ def title_case(c: str | Column) -> Column:
     """Write every run of letters with an upper-case first letter and the rest lower.
 
     Unlike ``initcap``, a run starts after any non-letter, so ``2-day shipping``
-    becomes ``2-Day Shipping`` and ``o'neil`` becomes ``O'Neil``.
+    becomes ``2-Day Shipping`` and ``o'neil`` becomes ``O'Neil``.  An ASCII
+    label already in that form is returned as it is, in generated code; only
+    the others are split into runs.
     """
-    runs = F.regexp_extract_all(_col(c), F.lit(_RUNS), 0)
+    x = _col(c)
+    runs = F.regexp_extract_all(x, F.lit(_RUNS), 0)
     titled = F.transform(
         runs, lambda r: F.when(r.rlike(r"^\p{L}"), F.initcap(r)).otherwise(r)
     )
-    return F.when(_col(c).isNull(), F.lit(None)).otherwise(F.array_join(titled, ""))
+    already = x.rlike(_ASCII) & ~x.rlike(_MISCASED)
+    return F.when(x.isNull(), F.lit(None)).when(already, x).otherwise(F.array_join(titled, ""))
 
 
 def standardize_label(c: str | Column) -> Column:

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from loyalist.functions.labels import label_position, lookup, standardize_label, yes_no_flag
 
 ALPHABET = "abcXYZ éÉ-'3 \t\n_,.ñÑ"
+# ASCII only, so that labels already in title form take the direct path.
+ASCII_ALPHABET = "abAB -'3\t"
 
 
 @settings(max_examples=10, deadline=None)
@@ -19,10 +21,20 @@ def test_matches_python_title_case(spark, labels):
     assert got == [s.strip().title() for s in labels] + [None]
 
 
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.text(alphabet=ASCII_ALPHABET, max_size=8), min_size=50, max_size=50))
+def test_ascii_labels_match_python_title_case(spark, labels):
+    df = spark.createDataFrame([(s,) for s in labels], "s string")
+    got = [r[0] for r in df.select(standardize_label("s")).collect()]
+    assert got == [s.strip().title() for s in labels]
+
+
 def test_known_cases(spark):
     # made-up labels with stray spaces, case and punctuation
     cases = {"o'neil": "O'Neil", "PayPal": "Paypal", "3rd": "3Rd", "\tmale\n": "Male",
-             "2-day shipping": "2-Day Shipping", "bi-weekly": "Bi-Weekly", " texas": "Texas", "": ""}
+             "2-day shipping": "2-Day Shipping", "bi-weekly": "Bi-Weekly", " texas": "Texas", "": "",
+             "FEMALE": "Female", "Female": "Female", "MacDonald": "Macdonald", "A1b": "A1B",
+             "Zz9Zz": "Zz9Zz", "Ünïcode": "Ünïcode", "éCOLE": "École"}
     df = spark.createDataFrame([(k,) for k in cases], "s string")
     assert {r[0]: r[1] for r in df.select("s", standardize_label("s")).collect()} == cases
 
