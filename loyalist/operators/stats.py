@@ -2,9 +2,9 @@
 
 Densities are evaluated from value counts: the column is first reduced to its
 distinct values with their multiplicities (partial aggregation on every task),
-and each grid point then sums over that reduced array with a JVM-side
-higher-order function.  The work grows with the number of distinct values,
-not with the number of rows, and no pair of input rows is ever formed.
+and each distinct value adds its kernel term to the grid points it reaches.
+The work grows with the number of distinct values, not with the number of
+rows, and no pair of input rows is ever formed.
 """
 
 from __future__ import annotations
@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from loyalist.operators.transforms import unpivot_fixed
 
 SQRT_2PI = math.sqrt(2.0 * math.pi)
-# Fewest grid points of a density curve evaluated as one separate run.
-MIN_RUN_POINTS = 100
+# Distance, in bandwidths, beyond which a Gaussian kernel term is exactly zero in
+# double precision (exp(-z*z/2) underflows to 0 from z of about 38.6).
+KERNEL_REACH = 40.0
 
 
 
@@ -165,7 +166,6 @@ def gaussian_kde(
     keys: list[str],
     points: int,
     pad: str = "half_range",
-    grid_chunks: int = 16,
 ) -> DataFrame:
     """Gaussian kernel density per group on an evenly spaced grid.
 
@@ -173,22 +173,24 @@ def gaussian_kde(
     ``[lo - range/2, hi + range/2]``; ``pad='two_h'`` spans ``[lo - 2h, hi + 2h]``.
     Groups with fewer than two values or zero spread give no rows.
 
-    Each group's grid is cut into up to ``grid_chunks`` runs of at least
-    ``MIN_RUN_POINTS`` consecutive points, spread over separate tasks, so a few
-    large groups do not leave the evaluation to one task; only one row per run
-    is shuffled.
+    The column is reduced to distinct values with their counts; each distinct
+    value then adds its kernel term to the grid points within
+    ``KERNEL_REACH`` bandwidths of it, and the terms are summed per group and
+    point with partial aggregation.  Beyond that reach a term is exactly zero
+    in double precision, so the sums are exact; nothing is collected per
+    group, and a large group is spread over as many tasks as its values.
     """
+    if points < 2:
+        raise ValueError("a density grid needs at least two points")
     x = F.col(value).cast("double")
     base = df.where(x.isNotNull()).select(*keys, x.alias("_v"))
     counts = base.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
-    groups = counts.groupBy(*keys).agg(
-        F.array_sort(F.collect_list(F.struct("_v", "_c"))).alias("_vals"),
-        F.sum("_c").alias("_n"),
+    groups = base.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"),
         F.min("_v").alias("_lo"),
         F.max("_v").alias("_hi"),
-    )
-    stats = base.groupBy(*keys).agg(F.stddev_samp("_v").alias("_s"))
-    groups = groups.join(stats, keys, "inner").where((F.col("_n") >= 2) & (F.col("_s") > 0))
+        F.stddev_samp("_v").alias("_s"),
+    ).where((F.col("_n") >= 2) & (F.col("_s") > 0))
     n = F.col("_n").cast("double")
     h = F.col("_s") * F.pow(n, F.lit(-0.2))
     if pad == "half_range":
@@ -197,30 +199,42 @@ def gaussian_kde(
     else:
         start = F.col("_lo") - 2 * h
         stop = F.col("_hi") + 2 * h
-    chunks = max(1, min(grid_chunks, points // MIN_RUN_POINTS))
-    size = -(-points // chunks)
-    runs = groups.select(
-        *keys, "_vals", n.alias("_nd"), h.alias("_h"), start.alias("_start"), stop.alias("_stop"),
-        F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))).alias("_run"),
+    fitted = groups.select(
+        *keys, n.alias("_nd"), h.alias("_h"), start.alias("_start"), stop.alias("_stop"),
+    )
+
+    def grid_x(point: Column) -> Column:
+        return F.col("_start") + (point - 1) * (F.col("_stop") - F.col("_start")) / F.lit(points - 1)
+
+    step = (F.col("_stop") - F.col("_start")) / F.lit(points - 1)
+    reach = F.lit(KERNEL_REACH) * F.col("_h")
+    first = F.greatest(F.lit(1), (F.ceil((F.col("_v") - reach - F.col("_start")) / step) + 1).cast("int"))
+    last = F.least(F.lit(points), (F.floor((F.col("_v") + reach - F.col("_start")) / step) + 1).cast("int"))
+    # One small row per group: adaptive execution broadcasts it to the value counts.
+    near = counts.join(fitted, keys).select(
+        *keys, "_v", "_c", "_h", "_start", "_stop", first.alias("_first"), last.alias("_last"),
+    ).where(F.col("_first") <= F.col("_last"))
+    # Each distinct value expands into up to ``points`` terms: spread the
+    # values (one row each) evenly over the tasks before expanding them.
+    near = near.repartition(df.sparkSession.sparkContext.defaultParallelism)
+    terms = near.select(
+        *keys, "_v", "_c", "_h", "_start", "_stop",
+        F.explode(F.sequence(F.col("_first"), F.col("_last"))).alias("point"),
     )
-    if chunks > 1:
-        tasks = df.sparkSession.sparkContext.defaultParallelism
-        runs = runs.repartition(tasks, *keys, "_run")
-    first = F.col("_run") * F.lit(size) + 1
-    last = F.least(first + F.lit(size - 1), F.lit(points))
-    grid = runs.where(first <= F.lit(points)).select(
-        *keys, "_vals", "_nd", "_h", "_start", "_stop",
-        F.explode(F.sequence(first, last)).alias("point"),
+    z = (grid_x(F.col("point")) - F.col("_v")) / F.col("_h")
+    sums = terms.groupBy(*keys, "point").agg(
+        F.sum(F.col("_c") * F.exp(-F.pow(z, 2) / 2)).alias("_total")
     )
-    xj = F.col("_start") + (F.col("point") - 1) * (F.col("_stop") - F.col("_start")) / F.lit(points - 1)
-    grid = grid.withColumn("x", xj)
-    total = F.aggregate(
-        "_vals",
-        F.lit(0.0),
-        lambda acc, e: acc + e["_c"] * F.exp(-F.pow((F.col("x") - e["_v"]) / F.col("_h"), 2) / 2),
+    grid = fitted.select(
+        *keys, "_nd", "_h", "_start", "_stop",
+        F.explode(F.sequence(F.lit(1), F.lit(points))).alias("point"),
+    )
+    out = grid.join(sums, [*keys, "point"], "left")
+    density = F.coalesce("_total", F.lit(0.0)) / (F.col("_nd") * F.col("_h") * F.lit(SQRT_2PI))
+    return out.select(
+        *keys, F.col("point").cast("int").alias("point"), grid_x(F.col("point")).alias("x"),
+        density.alias("density"),
     )
-    density = total / (F.col("_nd") * F.col("_h") * F.lit(SQRT_2PI))
-    return grid.select(*keys, F.col("point").cast("int").alias("point"), "x", density.alias("density"))
 
 
 def box_stats(df: DataFrame, combinations: list[tuple[str, str | None]]) -> DataFrame:
