@@ -80,3 +80,37 @@ def test_grouped_quantiles_and_preview(spark):
     assert out == {("a", 0.5): 2.0, ("b", 0.5): 15.0}
     ids = spark.createDataFrame([(i,) for i in [5, 3, 9, 1, 7, 2]], "customer_id long")
     assert [r[0] for r in preview(ids, 3).collect()] == [1, 2, 3]
+
+
+def _brute_force_kde(values, points, pad):
+    import numpy as np
+
+    v = np.asarray(values, dtype="float64")
+    n, s = len(v), v.std(ddof=1)
+    h = s * n ** -0.2
+    lo, hi = v.min(), v.max()
+    start, stop = (lo - (hi - lo) / 2, hi + (hi - lo) / 2) if pad == "half_range" else (lo - 2 * h, hi + 2 * h)
+    x = start + (np.arange(1, points + 1) - 1) * (stop - start) / (points - 1)
+    dens = np.exp(-(((x[:, None] - v[None, :]) / h) ** 2) / 2).sum(axis=1) / (n * h * math.sqrt(2 * math.pi))
+    return x, dens
+
+
+@pytest.mark.parametrize("pad", ["half_range", "two_h"])
+def test_kde_matches_brute_force_when_values_reach_few_grid_points(spark, pad):
+    # made-up values: a tight cluster with repeats and far outliers, so most
+    # values reach only a few dozen of the grid points; plus a constant group
+    # and a single-value group, which give no curve
+    cluster = [i * 0.01 for i in range(3000)] + [5.0] * 500
+    far = [1000.0, 1000.25, -400.0]
+    rows = [("a", v) for v in cluster + far] + [("a", None)]
+    rows += [("b", 7.0)] * 20 + [("c", 3.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    points = 1000
+    got = stats.gaussian_kde(df, "v", ["g"], points, pad=pad).collect()
+    assert {r["g"] for r in got} == {"a"}
+    got = sorted(got, key=lambda r: r["point"])
+    assert [r["point"] for r in got] == list(range(1, points + 1))
+    x, dens = _brute_force_kde(cluster + far, points, pad)
+    for r, xe, de in zip(got, x, dens):
+        assert abs(r["x"] - xe) <= 1e-9 * max(1.0, abs(xe))
+        assert abs(r["density"] - de) <= 1e-9 * max(de, 1e-300) + 1e-300
