@@ -61,3 +61,15 @@ def test_reordered_header_binds_by_name(spark):
     )
     row = sf.ingest_snapshot_files(lines).first()
     assert row["customer_id"] == 77 and row["age"] == 41 and row["previous_purchases"] == 9
+
+
+def test_few_splits_are_spread_over_the_cores(spark):
+    # made-up single-file delivery held in one partition
+    lines = _lines(spark, [
+        f"{i},30,Male,Clothing,20,Ohio,Winter,4,No,Express,Yes,Yes,3,Cash,Weekly," for i in range(40)
+    ]).coalesce(1)
+    spread = sf.spread_lines(lines)
+    assert spread.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert sorted(r["customer_id"] for r in sf.ingest_snapshot_files(spread).collect()) == list(range(40))
+    wide = lines.repartition(spark.sparkContext.defaultParallelism)
+    assert sf.spread_lines(wide) is wide

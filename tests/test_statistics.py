@@ -114,3 +114,20 @@ def test_kde_matches_brute_force_when_values_reach_few_grid_points(spark, pad):
     for r, xe, de in zip(got, x, dens):
         assert abs(r["x"] - xe) <= 1e-9 * max(1.0, abs(xe))
         assert abs(r["density"] - de) <= 1e-9 * max(de, 1e-300) + 1e-300
+
+
+def test_histograms_of_several_series_in_one_pass(spark):
+    # made-up rows: a spread column, a constant column and an all-null column
+    rows = [(float(i), 2.0, None) for i in range(10)] + [(None, 2.0, None)]
+    df = spark.createDataFrame(rows, "a double, c double, z double")
+    got = stats.histograms(df, {"a5": ("a", 5), "c2": ("c", 2), "z3": ("z", 3)}).collect()
+    by = {}
+    for r in got:
+        by.setdefault(r["series"], []).append(r)
+    assert set(by) == {"a5", "c2"}
+    a = sorted(by["a5"], key=lambda r: r["bin"])
+    assert [r["customers"] for r in a] == [2, 2, 2, 2, 2]
+    assert a[0]["lower"] == 0.0 and a[-1]["upper"] == 9.0
+    assert all(abs(r["density"] - 2 / (10 * 1.8)) < 1e-12 for r in a)
+    c = sorted(by["c2"], key=lambda r: r["bin"])
+    assert [(r["lower"], r["upper"], r["customers"]) for r in c] == [(1.5, 2.0, 0), (2.0, 2.5, 11)]
