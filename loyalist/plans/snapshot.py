@@ -1,8 +1,9 @@
 """Snapshot maintenance: current rows per customer, change-feed merge and audit.
 
-All three are keyed by ``customer_id`` and are written as aggregations rather
-than windows: Spark combines rows map-side before the shuffle, so a customer
-that is delivered millions of times still costs one row per task.
+The current row and the merge pick one winning row per ``customer_id`` with
+``row_number() = 1`` over a window ordered on every column.  Spark plans this
+as a group limit applied on each task before the shuffle and again after it,
+so a customer that is delivered millions of times still sends one row per task.
 """
 
 from __future__ import annotations
@@ -15,6 +16,16 @@ from loyalist.schema import ATTRIBUTES
 SNAPSHOT_ORDER_KEYS = ["loaded_at", "source_file"]
 
 
+def latest_per_key(df: DataFrame, key: str, order: list[str]) -> DataFrame:
+    """One row per ``key``: the greatest by ``order``, compared column by column.
+
+    Each column compares null lowest and NaN highest; rows equal in every
+    ordering column are interchangeable.
+    """
+    by = Window.partitionBy(key).orderBy(*[F.col(c).desc_nulls_last() for c in order])
+    return df.withColumn("_rank", F.row_number().over(by)).where(F.col("_rank") == 1).drop("_rank")
+
+
 def current_snapshot(rows: DataFrame) -> DataFrame:
     """One row per customer: the delivery with the greatest ``loaded_at``.
 
@@ -23,16 +34,7 @@ def current_snapshot(rows: DataFrame) -> DataFrame:
     are returned untouched.
     """
     rest = [c for c in rows.columns if c not in ("customer_id", *SNAPSHOT_ORDER_KEYS)]
-    order = [*SNAPSHOT_ORDER_KEYS, *rest]
-    latest = rows.groupBy("customer_id").agg(
-        F.max(F.struct(*[F.col(c) for c in order])).alias("_latest")
-    )
-    return latest.select(
-        *[
-            F.col("customer_id") if c == "customer_id" else F.col(f"_latest.{c}").alias(c)
-            for c in rows.columns
-        ]
-    )
+    return latest_per_key(rows, "customer_id", [*SNAPSHOT_ORDER_KEYS, *rest]).select(*rows.columns)
 
 
 def _event_key(time: str, is_change: int | str, is_delete, delivered: str) -> list:
@@ -78,10 +80,7 @@ def latest_events(events: DataFrame) -> DataFrame:
     same events twice changes nothing.
     """
     key = ["event_time", "is_change", "is_delete", "delivered_at", *ATTRIBUTES]
-    win = events.groupBy("customer_id").agg(
-        F.max(F.struct(*[F.col(c) for c in key])).alias("_win")
-    )
-    return win.select("customer_id", *[F.col(f"_win.{c}").alias(c) for c in key])
+    return latest_per_key(events, "customer_id", key).select("customer_id", *key)
 
 
 def live_rows(state: DataFrame) -> DataFrame:

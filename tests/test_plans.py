@@ -45,12 +45,14 @@ def test_filter_reaches_scan(spark, small_dir):
     assert pushed.startswith("IsNotNull(ltv_tier), IsNotNull(is_loyal_behavioral), EqualTo(ltv_tier,High)")
 
 
-def test_dedup_combines_map_side(spark, small_dir):
+def test_dedup_limits_each_customer_before_the_shuffle(spark, small_dir):
     rows = read_table(spark, small_dir, "shopper_rows")
     plan = _plan(current_snapshot(rows))
-    assert "partial_max" in plan
+    below_shuffle = plan.split("Exchange hashpartitioning(customer_id", 1)[1]
+    assert "WindowGroupLimit" in below_shuffle
+    # the merge over the snapshot reuses its partitioning by customer
     plan = _plan(latest_events(snapshot_events(current_snapshot(rows))))
-    assert plan.count("partial_max") == 2
+    assert plan.count("Exchange hashpartitioning(customer_id") == 1
 
 
 def test_results_do_not_depend_on_partitioning(spark, small_dir):
