@@ -3,10 +3,11 @@
 The feed is read with Spark's file source, one or more delivery batches per
 micro-batch.  Each micro-batch is reduced to one winning event per customer
 and written as a delta (work in proportion to the batch); every
-``compact_every`` micro-batches the deltas are merged into the next complete
-state version (one winning event per customer, deletes kept as tombstones).
-With the default of 1 the state is merged on every micro-batch.  Readers
-merge the newest state with any deltas written after it.
+``compact_every``-th micro-batch is instead merged, with the pending deltas,
+into the next complete state version (one winning event per customer,
+deletes kept as tombstones).  With the default of 1 every micro-batch is
+merged into the state.  Readers merge the newest state with any deltas
+written after it.
 
 Because the merge keeps the greatest event per customer, late deliveries
 never overwrite newer changes, repeated deliveries change nothing, and a
@@ -68,11 +69,6 @@ def current_state(spark: SparkSession, table_dir: str) -> DataFrame:
     return latest_events(base.unionByName(spark.read.parquet(*pending)))
 
 
-def _compact(spark: SparkSession, table_dir: str, epoch: int) -> None:
-    """Merge every delta up to ``epoch`` into a new complete state version."""
-    state_table(spark, table_dir).write(current_state(spark, table_dir), epoch + 1)
-
-
 def current_snapshot_rows(spark: SparkSession, table_dir: str) -> DataFrame:
     """The maintained snapshot: live customers with their latest values and ``updated_at``."""
     return live_rows(current_state(spark, table_dir))
@@ -103,9 +99,13 @@ def start(
             _publish(spark, table_dir, kpis, 0)
 
     def apply_batch(batch: DataFrame, epoch: int) -> None:
-        deltas.write(latest_events(change_events(batch)), epoch)
+        events = change_events(batch)
         if (epoch + 1) % compact_every == 0:
-            _compact(spark, table_dir, epoch)
+            # Merged straight into the next state version, with any pending deltas.
+            merged = latest_events(current_state(spark, table_dir).unionByName(events))
+            state.write(merged, epoch + 1)
+        else:
+            deltas.write(latest_events(events), epoch)
         if publish_kpis:
             _publish(spark, table_dir, kpis, epoch + 1)
 
