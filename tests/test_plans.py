@@ -61,3 +61,12 @@ def test_results_do_not_depend_on_partitioning(spark, small_dir):
     many = sorted(map(tuple, current_snapshot(rows.repartition(13)).collect()), key=lambda r: r[0])
     assert len(one) == len(many)
     assert [r[0] for r in one] == [r[0] for r in many]
+
+
+def test_statistics_read_the_feature_table_once_per_pass(spark, small_dir):
+    # all six box-plot combinations share the quartile pass and the whisker pass
+    assert 1 <= _plan(jobs.box_stats(spark, small_dir)).count("FileScan parquet") <= 2
+    kde = _plan(jobs.kde_density(spark, small_dir))
+    assert 1 <= kde.count("FileScan parquet") <= 3
+    # no group's values are gathered into one row
+    assert "collect_list" not in kde
