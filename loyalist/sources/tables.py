@@ -9,6 +9,8 @@ and a lost executor only re-runs its own tasks.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import time
 import uuid
 
@@ -29,12 +31,15 @@ def workspace(spark: SparkSession) -> str:
     """The shared folder this session writes its tables to.
 
     Taken from the session's checkpoint directory; a cluster names it through
-    ``spark.checkpoint.dir``.
+    ``spark.checkpoint.dir``.  Only a session that runs all in one process on
+    this machine gets a temporary folder of its own where none is named.
     """
     sc = spark.sparkContext
     path = sc.getCheckpointDir()
     if not path:
         conf_dir = spark.conf.get("spark.checkpoint.dir", None)
+        if not conf_dir and re.fullmatch(r"local(\[.*\])?", sc.master):
+            conf_dir = tempfile.mkdtemp(prefix="run-", dir="/tmp")
         if not conf_dir:
             raise RuntimeError(
                 "no shared folder: set spark.checkpoint.dir (or call "
