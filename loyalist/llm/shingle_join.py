@@ -35,6 +35,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loyalist.llm.components import components
+from loyalist.llm.key_filter import KeyFilter
 from loyalist.llm.text_batches import split_words, starts_of, text_slices
 from loyalist.sources.tables import read_table, workspace, write_version
 
@@ -42,7 +43,7 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 SCREEN_PERCENT = 5  # share of a set by which screening lengthens the prefix
 MAX_MATCHES = 6
-VERIFY_COST = 30  # of one pair, in postings read
+VERIFY_COST = 0.1  # of one posting whose pair is verified, against reading it; most pairs that meet are alike
 
 
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
@@ -117,16 +118,20 @@ def _row_key(id_: str, text: str) -> Column:
     return F.unhex(F.md5(parts))
 
 
-def _screened(offers: DataFrame, percent: int) -> DataFrame:
+def _screened(spark: SparkSession, offers: DataFrame, percent: int) -> DataFrame:
     """``(set_key, row_key)`` of one row for each set with enough offered shingles that other sets offer too."""
-    tokens = offers.select("set_key", "row_key", "n", F.xxhash64("set_key").alias("tag"), F.explode("head").alias("token"))
-    shared = tokens.groupBy("token").agg(F.min("tag").alias("low"), F.max("tag").alias("high")).where("low <> high").select("token")
-    found = tokens.select("token", "tag").join(shared, "token").groupBy("tag").agg(F.count("*").alias("found"))
-    # equal sets add up in ``found``, which keeps a few more than needed
-    sets = offers.groupBy("set_key").agg(F.min("row_key").alias("row_key"), F.first("n").alias("n"))
+    base = workspace(spark)
+    keep = lambda df, name: spark.read.parquet(write_version(df, base, name))
+    tagged = offers.withColumn("tag", F.xxhash64("set_key"))
+    shared = keep(tagged.select("tag", F.explode("head").alias("key")).groupBy("key").agg(
+        F.min("tag").alias("low"), F.max("tag").alias("high")).where("low <> high").select("key"), "shared_shingles")
+    held = KeyFilter(spark, shared, shared.count())
+    met = tagged.select("tag", F.explode(held.held_of(F.col("head"))).alias("key")).join(shared, "key")
+    found = met.groupBy("tag").agg(F.count("*").alias("found"))
+    sets = tagged.groupBy("tag", "set_key").agg(F.min("row_key").alias("row_key"), F.first("n").alias("n"), F.count("*").alias("copies"))
     smallest_partner = F.floor((F.col("n") * percent + 99) / 100)
-    return (sets.withColumn("tag", F.xxhash64("set_key")).join(found, "tag")
-            .where(F.col("found") >= _screen_matches(smallest_partner)).select("set_key", "row_key"))
+    return keep(sets.join(found, "tag").where(F.col("found") >= F.col("copies") * _screen_matches(smallest_partner))
+                .select("set_key", "row_key"), "screened_sets")
 
 
 def _ranked(sets: DataFrame, percent: int) -> DataFrame:
@@ -158,7 +163,7 @@ def _postings(ranked: DataFrame) -> DataFrame:
     prefix = ranked.select(
         "set_key", "n", "reach", "matches", F.size("tokens").alias("shared"), F.posexplode(F.expr("slice(tokens, 1, reach + matches)")).alias("at", "token"))
     return prefix.select(
-        "token", "set_key", "n", "matches", (F.col("n") - F.col("shared")).alias("alone"),
+        "token", "set_key", "n", "matches", "shared", (F.col("n") - F.col("shared")).alias("alone"),
         (F.col("shared") - F.col("at")).alias("left"), F.greatest(F.col("at") + 1 - F.col("reach"), F.lit(1)).alias("level"))
 
 
@@ -179,14 +184,16 @@ def similar_links(spark: SparkSession, ranked: DataFrame, percent: int) -> DataF
     near = near.where((F.col("set_key") != F.col("hub_set_key")) & _possible(percent, "n", "hub_n", "left", "hub_left", F.lit(MAX_MATCHES)))
     first = keep(_similar(ranked, near.select(F.col("set_key").alias("a"), F.col("hub_set_key").alias("b")).distinct(), percent), "hub_links")
 
-    roots = components(spark, first)
-    placed = postings.join(roots.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn("root", F.coalesce("root", "set_key"))
-    placed = keep(placed, "postings")
+    # sets that are linked to the same hub are in one component already
+    roots = first.select(F.col("a").alias("set_key"), F.col("b").alias("root")).unionByName(
+        first.select(F.col("b").alias("set_key"), F.col("b").alias("root"))).groupBy("set_key").agg(F.min("root").alias("root"))
+    placed = postings.join(roots, "set_key", "left").withColumn("root", F.coalesce("root", "set_key"))
     other = placed.select("token", *[F.col(c).alias(f"other_{c}") for c in placed.columns if c != "token"])
     matches = F.least("matches", "other_matches")
     pairs = placed.join(other, "token").where(
         (F.col("set_key") < F.col("other_set_key")) & (F.col("root") != F.col("other_root"))
-        & (F.greatest("level", "other_level") <= matches) & _possible(percent, "n", "other_n", "left", "other_left", matches))
+        & (F.greatest("level", "other_level") <= matches)
+        & _possible(percent, "n", "other_n", "shared", "other_shared", F.lit(1)) & _possible(percent, "n", "other_n", "left", "other_left", matches))
     met = pairs.groupBy(F.col("set_key").alias("a"), F.col("other_set_key").alias("b")).agg(
         F.count("*").alias("met"), F.first(matches).alias("asked")).where("met >= asked").select("a", "b")
     return first.unionByName(_similar(ranked, met, percent))
@@ -200,7 +207,10 @@ def near_duplicates(spark: SparkSession, documents: DataFrame, id_: str = "doc_i
     rows = documents.select(F.col(id_).alias("id"), F.col(text).alias("text"), _row_key(id_, text).alias("row_key"))
     offers = keep(rows.select("id", "row_key", offered(F.col("text"), size, percent).alias("o")).select("id", "row_key", "o.*"), "offers")
     filled = offers.where("n > 0")
-    chosen = rows.select("row_key", "text").join(_screened(filled, percent), "row_key").dropDuplicates(["row_key"])
+    screened = _screened(spark, filled, percent)
+    held = KeyFilter(spark, screened.select(F.xxhash64("row_key").alias("key")), screened.count())
+    texts = rows.select("row_key", "text").where(held.may_hold(F.xxhash64("row_key")))
+    chosen = texts.join(screened, "row_key").dropDuplicates(["row_key"])
     sets = keep(chosen.select("set_key", whole_sets(F.col("text"), size).alias("tokens")), "sets").withColumn("n", F.size("tokens").cast("long"))
     ranked = keep(_ranked(sets, percent), "ranked_sets")
     roots = components(spark, similar_links(spark, ranked, percent)).withColumnRenamed("node", "set_key")
