@@ -37,7 +37,7 @@ PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 # looked up by these longer chunks.  U+001C to U+001F count as signs here, not as white space.
 CHUNKS = r"""[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|\s+"""
 VOCABULARY_FILE = "byte_bpe_50k.json"
-CACHED_CHUNKS = 300_000
+CACHED_CHUNKS = 600_000
 GONE = NO_MERGE = -1
 
 
@@ -151,8 +151,10 @@ class BytePairCodec:
 
     def decode_all(self, ids: pa.ListArray) -> pa.Array:
         """Join the vocabulary strings of each row's ids."""
-        strings = self.strings.take(ids.flatten())
-        if strings.null_count:
+        flat = ids.flatten()
+        known = pc.all(pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(self.strings)))).as_py()
+        strings = self.strings.take(flat) if known is not False else None
+        if strings is None or strings.null_count:
             raise ValueError("an id is not in the vocabulary")
         ends = starts_of(pc.binary_length(strings).to_numpy(zero_copy_only=False))
         rows = starts_of(pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False))

@@ -31,6 +31,7 @@ from loyalist.sources.tables import read_table
 
 VOCABULARY = 50_000
 LONGEST_WORD = 24
+SMOOTHING = 100.0  # words that each class of urls is taken to have had before any is counted
 SEED_WORDS = ("adult", "betting", "casino", "escort", "gambling", "malware", "phishing", "pills", "porn", "sex", "spam", "viagra", "xxx")
 
 
@@ -136,8 +137,10 @@ def word_weights(urls: DataFrame, seeds: tuple[str, ...] = SEED_WORDS, limit: in
     n_bad, n_good, words_bad, words_good = (x or 0 for x in totals)
     rows = (marked.select("bad", F.explode("words").alias("word")).groupBy("word")
             .agg(F.sum("bad").alias("bad"), F.count("*").alias("all")).orderBy(F.desc("all"), "word").limit(limit).collect())
-    size = len(rows) + 1
-    odds = lambda bad, good: math.log((bad + 1) / (words_bad + size)) - math.log((good + 1) / (words_good + size))
+    # each class starts from the words' shares among all urls, so a rare word by itself tells nothing against a url
+    start = lambda bad, good: SMOOTHING * (bad + good) / (words_bad + words_good)
+    odds = lambda bad, good: math.log((bad + start(bad, good)) / (words_bad + SMOOTHING)) - math.log(
+        (good + start(bad, good)) / (words_good + SMOOTHING))
     return math.log((n_bad + 1) / (n_good + 1)), {r["word"]: odds(r["bad"], r["all"] - r["bad"]) for r in rows}
 
 
