@@ -39,9 +39,9 @@ def exact_ratio(num: str | Column, den: str | Column, scale: int = 1) -> Column:
 
 
 def exact_quotient(num: Column, den: Column, scale: int = 1) -> Column:
-    """``scale * num / den`` for decimal-valued columns, kept to 14 decimals; null when den is 0."""
-    n = (num.cast("decimal(24,10)") * F.lit(scale).cast("decimal(4,0)")).cast("decimal(28,10)")
-    return F.try_divide(n, den.cast("decimal(24,10)"))
+    """``scale * num / den`` for decimal-valued columns, for totals below 10^18; null when den is 0."""
+    n = (num.cast("decimal(26,8)") * F.lit(scale).cast("decimal(4,0)")).cast("decimal(29,8)")
+    return F.try_divide(n, den.cast("decimal(26,8)"))
 
 
 def round_half_up(c: Column, digits: int) -> Column:
@@ -107,8 +107,9 @@ def check_distinct_edges(edges: list, what: str) -> None:
 
 
 def minmax_scale(c: str | Column, lo, hi) -> Column:
-    """Scale to [0, 1] as ``x * s - lo * s`` with ``s = 1 / (hi - lo)``, or 1 when hi == lo."""
+    """Scale to [0, 1] as ``x * s - lo * s`` with ``s = 1 / (hi - lo)``, or 1 when hi == lo; NaN is missing."""
     if lo is None or hi is None:
         return F.lit(None).cast("double")
     s = 1.0 if hi == lo else 1.0 / (float(hi) - float(lo))
-    return _col(c).cast("double") * F.lit(s) - F.lit(float(lo) * s)
+    value = F.nanvl(_col(c).cast("double"), F.lit(None).cast("double"))
+    return value * F.lit(s) - F.lit(float(lo) * s)

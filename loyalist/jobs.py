@@ -22,6 +22,7 @@ from loyalist.plans import sql_reports as q
 from loyalist.plans import statistics as st
 from loyalist.plans import snapshot as snap
 from loyalist.plans.pipeline import (
+    register_features,
     feature_tables,
     features,
     refreshed_features,
@@ -56,8 +57,8 @@ def _columns(*cols: str) -> Callable[[DataFrame], DataFrame]:
 
 
 def build_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature table: written, exported with a header and registered as a view."""
-    feature_tables(spark, data_dir)
+    """The feature table: written, exported with a header and registered as a view on every call."""
+    register_features(spark, feature_tables(spark, data_dir).features_path)
     return features(spark, data_dir)
 
 
@@ -237,7 +238,9 @@ def refresh_snapshot_from_changes(spark: SparkSession, data_dir: str) -> DataFra
 
 def refresh_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table rebuilt and refitted over the refreshed snapshot."""
-    return spark.read.parquet(refreshed_features(spark, data_dir).features_path)
+    path = refreshed_features(spark, data_dir).features_path
+    register_features(spark, path)
+    return spark.read.parquet(path)
 
 
 def change_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -172,20 +172,17 @@ def distinct_labels(df: DataFrame, cols: list[str]) -> DataFrame:
 def crosstab_margins(df: DataFrame, a: str, b: str, total: str = "Total") -> DataFrame:
     """Zero-filled contingency table of two label columns, with row, column and grand totals.
 
-    The observed labels of ``b`` become the pivot columns (a small distinct
-    set), missing cells are filled with 0, and the margins are a cube over the
-    completed cells.
+    Labels stay values, whatever their text: the pairs are counted, then every
+    label of ``a`` gets a cell for each label of ``b``.  The margins are a cube
+    over the completed cells.
     """
     kept = df.where(F.col(a).isNotNull() & F.col(b).isNotNull()).select(
         F.col(a).cast("string").alias(a), F.col(b).cast("string").alias(b)
     )
-    wide = kept.groupBy(a).pivot(b).count()
-    b_values = [c for c in wide.columns if c != a]
-    wide = wide.fillna(0, subset=b_values)
-    if b_values:
-        cells = wide.unpivot([a], b_values, b, "customers")
-    else:
-        cells = wide.select(a, F.lit(None).cast("string").alias(b), F.lit(0).alias("customers")).limit(0)
+    counted = kept.groupBy(a, b).count().groupBy(a).agg(F.map_from_entries(F.collect_list(F.struct(b, "count"))).alias("_cells"))
+    labels = F.array_distinct(F.flatten(F.collect_list(F.map_keys("_cells")).over(Window.partitionBy())))
+    cells = counted.withColumn("_labels", labels).select(a, "_cells", F.explode("_labels").alias(b)).select(
+        a, b, F.coalesce(F.try_element_at("_cells", F.col(b)), F.lit(0)).alias("customers"))
     cubed = cells.cube(a, b).agg(
         F.sum("customers").alias("customers"), F.grouping(a).alias("_ga"), F.grouping(b).alias("_gb")
     )

@@ -13,7 +13,7 @@ FUNNEL_STAGES = ["entry", "middle", "retained"]
 
 
 def _pct(num, den):
-    return F.lit(100.0) * num / den
+    return F.try_divide(F.lit(100.0) * num, den)
 
 
 def dashboard_kpis(f: DataFrame) -> DataFrame:
@@ -21,7 +21,7 @@ def dashboard_kpis(f: DataFrame) -> DataFrame:
     n = F.count(F.lit(1))
     return f.agg(
         n.alias("total_customers"),
-        F.avg("purchase_amount").alias("avg_spend"),
+        exact_mean("purchase_amount").cast("double").alias("avg_spend"),
         F.count_if(F.col("discount_flag") == 1).alias("_d"),
         F.count_if(F.col("is_loyal_behavioral") == 1).alias("_l"),
         F.count_if(F.col("ltv_tier") == "High").alias("_h"),
@@ -56,7 +56,7 @@ def geo_opportunity_panel(f: DataFrame) -> DataFrame:
     spend = exact_mean("purchase_amount")
     discount = exact_mean("discount_flag")
     organic = F.lit(1).cast("decimal(1,0)") - discount
-    score = spend.cast("decimal(20,15)") * organic.cast("decimal(16,15)")
+    score = spend.cast("decimal(25,12)") * organic.cast("decimal(12,11)")
     geo = f.groupBy("location").agg(
         F.count(F.lit(1)).alias("customers"),
         round_half_up(spend, 2).alias("avg_spend"),

@@ -196,7 +196,8 @@ def fit_values(cleaned: DataFrame) -> ValueFit:
     )
     aggs = []
     for src in SCALED.values():
-        aggs += [F.min(src).alias(f"min_{src}"), F.max(src).alias(f"max_{src}")]
+        known = F.nanvl(F.col(src).cast("double"), F.lit(None).cast("double"))
+        aggs += [F.min(known).alias(f"min_{src}"), F.max(known).alias(f"max_{src}")]
     aggs += [
         F.median("previous_purchases").alias("history_median"),
         F.percentile("previous_purchases", QUARTILES).alias("history_quartiles"),

@@ -29,7 +29,7 @@ def _n() -> Column:
 
 
 def _pct(num: Column, den: Column) -> Column:
-    return F.lit(100.0) * num / den
+    return F.try_divide(F.lit(100.0) * num, den)
 
 
 def _mean_even(c: str | Column, digits: int) -> Column:
@@ -162,7 +162,7 @@ def geo_spend_extremes(f: DataFrame, k: int = 15) -> DataFrame:
     """The ``k`` highest- and ``k`` lowest-spending locations with their rank."""
     geo = geo_profile(f).select("location", "avg_spend", "promo_rate_pct", "customer_count")
     top = rank_top(geo, [F.desc("avg_spend"), F.asc("location")], k).withColumn("side", F.lit("top"))
-    bottom = rank_top(geo, [F.asc("avg_spend"), F.asc("location")], k).withColumn(
+    bottom = rank_top(geo, [F.asc_nulls_last("avg_spend"), F.asc("location")], k).withColumn(
         "side", F.lit("bottom")
     )
     cols = ["side", F.col("rank").cast("int").alias("rank"), "location", "avg_spend",
@@ -714,14 +714,16 @@ def label_migration(before: DataFrame, after: DataFrame, column: str) -> DataFra
     """Customers per (label before, label after) of one column between two feature tables.
 
     A customer present on one side only has a null label on the other: new
-    customers come from null, deleted ones go to null.  One full outer join on
+    customers come from null, deleted ones go to null.  ``in_before`` and
+    ``in_after`` tell them from customers without a label.  One full outer join on
     ``customer_id`` pairs the tables; the counts are a grouped aggregation of
     the joined pairs.
     """
-    b = before.select("customer_id", F.col(column).alias(f"{column}_before"))
-    a = after.select("customer_id", F.col(column).alias(f"{column}_after"))
+    b = before.select("customer_id", F.col(column).alias(f"{column}_before"), F.lit(True).alias("in_before"))
+    a = after.select("customer_id", F.col(column).alias(f"{column}_after"), F.lit(True).alias("in_after"))
     pairs = b.join(a, "customer_id", "full_outer")
-    out = pairs.groupBy(f"{column}_before", f"{column}_after").agg(_n().alias("customers"))
+    sides = [F.coalesce(side, F.lit(False)).alias(side) for side in ("in_before", "in_after")]
+    out = pairs.groupBy(f"{column}_before", f"{column}_after", *sides).agg(_n().alias("customers"))
     return out.withColumn("share_pct", _pct(F.col("customers"), F.sum("customers").over(Window.partitionBy())))
 
 
@@ -742,7 +744,8 @@ def migration_sql(before_ctes: str, after_ctes: str, column: str) -> str:
     before = with_ctes(before_ctes, f"SELECT customer_id, {column} AS label FROM f")
     after = with_ctes(after_ctes, f"SELECT customer_id, {column} AS label FROM f")
     return f"""
-SELECT b.label AS {column}_before, a.label AS {column}_after, count(*) AS customers,
+SELECT b.label AS {column}_before, a.label AS {column}_after,
+  b.customer_id IS NOT NULL AS in_before, a.customer_id IS NOT NULL AS in_after, count(*) AS customers,
   100.0::DOUBLE * count(*) / sum(count(*)) OVER () AS share_pct
 FROM ({before}) b FULL OUTER JOIN ({after}) a ON b.customer_id = a.customer_id
-GROUP BY b.label, a.label"""
+GROUP BY b.label, a.label, b.customer_id IS NOT NULL, a.customer_id IS NOT NULL"""

@@ -54,12 +54,15 @@ def write_feature_tables(spark: SparkSession, snapshot: DataFrame, base: str) ->
     cleaned.unpersist()
     exported = spark.read.parquet(features_path).drop(*S.EXPORT_EXCLUDED)
     export_path = write_version(exported, base, "customer_features_export", "csv", header="true")
-    publish(spark, features_path, FEATURE_VIEW).drop(*S.EXPORT_EXCLUDED).createOrReplaceTempView(
-        FEATURE_VIEW
-    )
+    register_features(spark, features_path)
     return features_path, export_path
 
 
+def register_features(spark: SparkSession, features_path: str) -> None:
+    """Point the view ``customer_features`` at a written feature table, without its working columns."""
+    spark.read.parquet(features_path).drop(*S.EXPORT_EXCLUDED).createOrReplaceTempView(FEATURE_VIEW)
+
+
 def run_feature_job(spark: SparkSession, rows: DataFrame, base: str | None = None) -> FeatureTables:
     """Loaded snapshot rows to the written, exported and registered feature table."""
     base = base or workspace(spark)

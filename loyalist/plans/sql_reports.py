@@ -106,7 +106,7 @@ def geo_opportunity(f: DataFrame) -> DataFrame:
     spend = exact_mean("purchase_amount")
     discount = exact_mean("discount_flag")
     organic = F.lit(1).cast("decimal(1,0)") - discount
-    score = spend.cast("decimal(20,15)") * organic.cast("decimal(16,15)")
+    score = spend.cast("decimal(25,12)") * organic.cast("decimal(12,11)")
     return (
         f.groupBy(F.col("location").alias("state"))
         .agg(
@@ -194,7 +194,7 @@ REVENUE_AT_RISK_ORDER = ["Low", "Mid", "High", "Premium"]
 
 def revenue_at_risk(f: DataFrame) -> DataFrame:
     """Per tier: discounted revenue, all revenue and the discounted share."""
-    discounted = F.when(F.col("discount_flag") == 1, F.col("purchase_amount"))
+    discounted = F.when(F.col("discount_flag") == 1, F.col("purchase_amount")).otherwise(0)
     at_risk = F.sum(discounted.cast("decimal(30,10)"))
     total = F.sum(F.col("purchase_amount").cast("decimal(30,10)"))
     share = exact_quotient(at_risk, total, 100)
@@ -480,9 +480,9 @@ FROM f GROUP BY category"""
 REVENUE_AT_RISK_SQL = f"""
 SELECT ltv_tier, count(*) AS total_customers,
   count(*) FILTER (WHERE discount_flag = 1) AS promo_dependent_count,
-  {_sum('CASE WHEN discount_flag = 1 THEN purchase_amount END')} AS revenue_at_risk_usd,
+  {_sum('CASE WHEN discount_flag = 1 THEN purchase_amount ELSE 0 END')} AS revenue_at_risk_usd,
   {_sum('purchase_amount')} AS total_segment_revenue,
-  {_ratio(f"100 * {_scaled('CASE WHEN discount_flag = 1 THEN purchase_amount END')}",
+  {_ratio(f"100 * {_scaled('CASE WHEN discount_flag = 1 THEN purchase_amount ELSE 0 END')}",
           _scaled('purchase_amount'), 1)} AS promo_revenue_pct
 FROM f GROUP BY ltv_tier"""
 

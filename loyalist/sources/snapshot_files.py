@@ -28,7 +28,7 @@ from loyalist.sources.tables import workspace, write_version
 
 # A well-formed CSV record: quoted fields ("" inside) or unquoted fields without quotes.
 _FIELD = r'"(?:[^"]++|"")*+"|[^,"]*+'
-RECORD_PATTERN = rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*+$"
+RECORD_PATTERN = rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 # One field preceded by its comma; applied to the line with a comma in front.
 FIELD_PATTERN = rf",({_FIELD})"
 
@@ -49,7 +49,7 @@ DECIMAL_COLUMNS = ["purchase_amount", "review_rating"]
 
 
 def strip_carriage_return(line: Column) -> Column:
-    return F.regexp_replace(line, r"\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def unquote(field: Column) -> Column:

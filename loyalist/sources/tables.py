@@ -39,7 +39,7 @@ def workspace(spark: SparkSession) -> str:
     if not path:
         conf_dir = spark.conf.get("spark.checkpoint.dir", None)
         if not conf_dir and re.fullmatch(r"local(\[.*\])?", sc.master):
-            conf_dir = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+            conf_dir = tempfile.mkdtemp(prefix="run-")
         if not conf_dir:
             raise RuntimeError(
                 "no shared folder: set spark.checkpoint.dir (or call "
