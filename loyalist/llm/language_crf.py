@@ -154,7 +154,7 @@ def fit(texts: list[str], labels: list[str], seed: int = 7) -> LanguageCrf | Non
     runs = np.array_split(np.arange(len(index)), max(1, len(index) // 24))
     mixed = np.concatenate([runs[k] for k in rng.permutation(len(runs))])
     mixed = np.resize(mixed, -(-len(mixed) // SEQUENCE) * SEQUENCE).reshape(-1, SEQUENCE)
-    word, label = index[mixed], gold[mixed]
+    word, label = index[mixed.T], gold[mixed.T]  # a row per position: all sequences advance together
 
     grams, starts, whole = word_ngrams(coded.dictionary)
     often = np.bincount(index, minlength=len(whole)) >= LEXICON_COUNT
@@ -165,24 +165,23 @@ def fit(texts: list[str], labels: list[str], seed: int = 7) -> LanguageCrf | Non
     squares = [np.full_like(w, 1e-6) for w in weights]
     truth = np.eye(k)[label]
     pairs = np.zeros((k, k))
-    np.add.at(pairs, (label[:, :-1], label[:, 1:]), 1)
+    np.add.at(pairs, (label[:-1], label[1:]), 1)
     per_word = np.diff(np.append(starts, len(grams)))
     for _ in range(STEPS):
         score = np.stack([np.add.reduceat(c[grams], starts) for c in weights[0].T], 1) + weights[1][row]
         emit = np.exp(score - score.max(1, keepdims=True))[word]
         step = np.exp(weights[2])
         ahead, back = np.empty_like(emit), np.ones_like(emit)
-        ahead[:, 0] = emit[:, 0] / emit[:, 0].sum(1, keepdims=True)
+        ahead[0] = emit[0] / emit[0].sum(1, keepdims=True)
         for t in range(1, SEQUENCE):
-            now = (ahead[:, t - 1] @ step) * emit[:, t]
-            ahead[:, t] = now / now.sum(1, keepdims=True)
+            now = (ahead[t - 1] @ step) * emit[t]
+            ahead[t] = now / now.sum(1, keepdims=True)
         both = np.zeros((k, k))
         for t in range(SEQUENCE - 2, -1, -1):
-            after = emit[:, t + 1] * back[:, t + 1]
-            joint = ahead[:, t, :, None] * step * after[:, None, :]
-            both += (joint / joint.sum((1, 2), keepdims=True)).sum(0)
+            after = emit[t + 1] * back[t + 1]
             now = after @ step.T
-            back[:, t] = now / now.sum(1, keepdims=True)
+            both += step * ((ahead[t] / (ahead[t] * now).sum(1, keepdims=True)).T @ after)
+            back[t] = now / now.sum(1, keepdims=True)
         likely = ahead * back
         wrong = truth - likely / likely.sum(2, keepdims=True)
         by_word = np.stack([np.bincount(word.ravel(), wrong[:, :, c].ravel(), len(whole)) for c in range(k)], 1)
