@@ -5,15 +5,15 @@ micro-batch.  Each micro-batch is reduced to one winning event per customer
 and written as a delta (work in proportion to the batch); every
 ``compact_every``-th micro-batch is instead merged, with the pending deltas,
 into the next complete state version (one winning event per customer,
-deletes kept as tombstones).  With the default of 1 every micro-batch is
-merged into the state.  Readers merge the newest state with any deltas
-written after it.
+deletes kept as tombstones), so the whole state is rewritten only that often.
+Readers merge the newest state with any deltas written after it.
 
 Because the merge keeps the greatest event per customer, late deliveries
 never overwrite newer changes, repeated deliveries change nothing, and a
 micro-batch replayed after a restart writes the same delta again and leaves
 the state as it was.  Optionally each micro-batch also refits the features
-and publishes the dashboard headline figures.
+and publishes the dashboard headline figures; as the fits read every customer
+several times, such a stream merges every micro-batch into the state first.
 """
 
 from __future__ import annotations
@@ -34,6 +34,8 @@ from loyalist.plans.snapshot import (
 )
 from loyalist.sources.versioned import EpochTable, VersionedTable
 
+COMPACT_EVERY = 16
+
 CHANGE_SCHEMA = T.StructType(
     [
         T.StructField("customer_id", T.LongType()),
@@ -87,7 +89,7 @@ def start(
     files_per_batch: int = 1,
     publish_kpis: bool = False,
     available_now: bool = True,
-    compact_every: int = 1,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Start the change-feed stream over a snapshot; the first run seeds the state from it."""
     state = state_table(spark, table_dir)
@@ -100,7 +102,7 @@ def start(
 
     def apply_batch(batch: DataFrame, epoch: int) -> None:
         events = change_events(batch)
-        if (epoch + 1) % compact_every == 0:
+        if publish_kpis or (epoch + 1) % compact_every == 0:
             # Merged straight into the next state version, with any pending deltas.
             merged = latest_events(current_state(spark, table_dir).unionByName(events))
             state.write(merged, epoch + 1)
