@@ -100,18 +100,21 @@ _STATES: dict[tuple[str, str], str] = {}
 _REFRESHED: dict[tuple[str, str], FeatureTables] = {}
 
 
-def run_refresh_job(spark: SparkSession, snapshot_df: DataFrame, changes: DataFrame, base: str) -> str:
-    """Merge the change feed into the snapshot as one new state version; returns its path.
+def run_refresh_job(spark: SparkSession, snapshot_df: DataFrame, changes: DataFrame, state_dir: str) -> str:
+    """Merge the change feed into the state kept in ``state_dir``; returns the new version's path.
 
-    The state holds one winning event per customer (deletes included) and is
-    written in a single aggregation over snapshot and change events.
+    The state holds one winning event per customer, deletes included.  The first
+    run starts it from the snapshot; later runs merge their feed on top of what
+    is stored, and a feed that was merged before changes nothing.
     """
     from loyalist.plans.snapshot import change_events, merge_into_state, snapshot_events
     from loyalist.sources.versioned import VersionedTable
 
-    state = VersionedTable(spark, new_version(base, "snapshot_state"))
-    events = snapshot_events(snapshot_df).unionByName(change_events(changes))
-    return merge_into_state(spark, state, events, 1)
+    state = VersionedTable(spark, state_dir)
+    events, stored = change_events(changes), state.current_sequence()
+    if stored is None:
+        events = snapshot_events(snapshot_df).unionByName(events)
+    return merge_into_state(spark, state, events, (stored or 0) + 1)
 
 
 def refreshed_state(spark: SparkSession, data_dir: str) -> str:
@@ -120,7 +123,7 @@ def refreshed_state(spark: SparkSession, data_dir: str) -> str:
     if key not in _STATES:
         _STATES[key] = run_refresh_job(
             spark, snapshot(spark, data_dir), read_table(spark, data_dir, "shopper_changes"),
-            workspace(spark),
+            new_version(workspace(spark), "snapshot_state"),
         )
     return _STATES[key]
 
