@@ -240,12 +240,11 @@ def gaussian_kde(
 def box_stats(df: DataFrame, combinations: list[tuple[str, str | None]]) -> DataFrame:
     """Quartiles, whiskers (furthest values within 1.5 IQR) and outlier count per group.
 
-    ``combinations`` lists ``(value column, group column or None)``.  Every
-    combination is handled in the same two aggregation passes: each row is
-    expanded into one ``(column, grouping, group value, value)`` entry per
-    combination; pass one takes the quartiles per group, pass two the whiskers
-    and outliers over the entries joined to that small quartile table (one row
-    per group).
+    ``combinations`` lists ``(value column, group column or None)``.  Each row
+    is expanded into one ``(column, grouping, group value, value)`` entry per
+    combination, and equal entries are counted before the shuffle.  Quartiles,
+    whiskers and outliers all come from these counts, so a group costs as much
+    as it has distinct values, however many rows it holds.
     """
     entries = [
         F.struct(
@@ -257,11 +256,11 @@ def box_stats(df: DataFrame, combinations: list[tuple[str, str | None]]) -> Data
         for value, group in combinations
     ]
     keys = ["column_name", "group_by", "group_value"]
-    base = df.select(F.inline(F.array(*entries))).where(
+    counts = df.select(F.inline(F.array(*entries))).where(
         F.col("group_value").isNotNull() & F.col("_v").isNotNull()
-    )
-    quart = base.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"), F.percentile("_v", [0.25, 0.5, 0.75]).alias("_q")
+    ).groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_rows"))
+    quart = counts.groupBy(*keys).agg(
+        F.sum("_rows").alias("n"), F.percentile("_v", [0.25, 0.5, 0.75], F.col("_rows")).alias("_q")
     ).select(
         *keys, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
         F.col("_q")[2].alias("q3"),
@@ -269,11 +268,13 @@ def box_stats(df: DataFrame, combinations: list[tuple[str, str | None]]) -> Data
     iqr = F.col("q3") - F.col("q1")
     low_fence = F.col("q1") - 1.5 * iqr
     high_fence = F.col("q3") + 1.5 * iqr
-    joined = base.join(quart, keys)
+    joined = counts.join(quart, keys)
     whiskers = joined.groupBy(*keys, "n", "q1", "median", "q3").agg(
         F.min(F.when(F.col("_v") >= low_fence, F.col("_v"))).alias("lower_whisker"),
         F.max(F.when(F.col("_v") <= high_fence, F.col("_v"))).alias("upper_whisker"),
-        F.count_if((F.col("_v") < low_fence) | (F.col("_v") > high_fence)).alias("outliers"),
+        F.sum(
+            F.when((F.col("_v") < low_fence) | (F.col("_v") > high_fence), F.col("_rows")).otherwise(0)
+        ).alias("outliers"),
     )
     return whiskers.select(
         *keys, "n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers",
@@ -328,16 +329,16 @@ def correlation_pairs(df: DataFrame, cols: list[str]) -> DataFrame:
     Two passes over ``df``: the column means, then per task the centred
     pairwise sums over rows where both columns are present (counts, sums,
     sums of squares and cross products, and exact minima and maxima), computed
-    as small matrices with NumPy.  Spark merges the task matrices by a
-    ``groupBy`` on the matrix cell, so the data never leaves its task and the
-    merged state is ``len(cols)^2`` cells.  ``r`` is null when fewer than two
+    as small matrices with NumPy.  Each task emits one row per pair with the
+    sums of both columns, and Spark merges these by a ``groupBy`` on the pair,
+    so the data never leaves its task.  ``r`` is null when fewer than two
     rows hold both values or either column is constant over them.
     """
     k = len(cols)
     x = df.select(*[F.col(c).cast("double").alias(f"c{i}") for i, c in enumerate(cols)])
     means_row = x.agg(*[F.avg(f"c{i}").alias(f"m{i}") for i in range(k)]).first()
     means = [means_row[f"m{i}"] if means_row[f"m{i}"] is not None else 0.0 for i in range(k)]
-    stat_names = ["n", "sa", "saa", "sab", "mina", "maxa"]
+    sums, extremes = ["n", "sab", "sa", "sb", "saa", "sbb"], ["mina", "minb", "maxa", "maxb"]
 
     def partial(batches):
         import numpy as np
@@ -368,32 +369,29 @@ def correlation_pairs(df: DataFrame, cols: list[str]) -> DataFrame:
                        np.minimum(acc[4], mina), np.maximum(acc[5], maxa)]
         if acc is None:
             return
-        a_idx, b_idx = np.meshgrid(np.arange(k), np.arange(k), indexing="ij")
-        out = {"a": a_idx.ravel(), "b": b_idx.ravel()}
-        for name, mat in zip(stat_names, acc):
-            out[name] = mat.ravel()
-        yield pd.DataFrame(out)
-
-    schema = "a int, b int, " + ", ".join(f"{s} double" for s in stat_names)
-    cells = x.mapInPandas(partial, schema).groupBy("a", "b").agg(
-        F.sum("n").alias("n"), F.sum("sa").alias("sa"), F.sum("saa").alias("saa"),
-        F.sum("sab").alias("sab"), F.min("mina").alias("mina"), F.max("maxa").alias("maxa"),
-    )
-    ab = cells.alias("ab")
-    ba = cells.alias("ba")
-    pairs = ab.join(ba, (F.col("ab.a") == F.col("ba.b")) & (F.col("ab.b") == F.col("ba.a"))).where(
-        F.col("ab.a") > F.col("ab.b")
+        a, b = np.tril_indices(k, -1)
+        n, sa, saa, sab, mina, maxa = acc
+        yield pd.DataFrame({
+            "a": a, "b": b, "n": n[a, b], "sab": sab[a, b],
+            "sa": sa[a, b], "sb": sa[b, a], "saa": saa[a, b], "sbb": saa[b, a],
+            "mina": mina[a, b], "minb": mina[b, a], "maxa": maxa[a, b], "maxb": maxa[b, a],
+        })
+
+    schema = "a int, b int, " + ", ".join(f"{s} double" for s in sums + extremes)
+    pairs = x.mapInPandas(partial, schema).groupBy("a", "b").agg(
+        *[F.sum(s).alias(s) for s in sums],
+        *[(F.min if s.startswith("min") else F.max)(s).alias(s) for s in extremes],
     )
-    n = F.col("ab.n")
-    sxy = F.col("ab.sab") - F.col("ab.sa") * F.col("ba.sa") / n
-    sxx = F.col("ab.saa") - F.col("ab.sa") * F.col("ab.sa") / n
-    syy = F.col("ba.saa") - F.col("ba.sa") * F.col("ba.sa") / n
-    varies = (F.col("ab.mina") < F.col("ab.maxa")) & (F.col("ba.mina") < F.col("ba.maxa"))
+    n = F.col("n")
+    sxy = F.col("sab") - F.col("sa") * F.col("sb") / n
+    sxx = F.col("saa") - F.col("sa") * F.col("sa") / n
+    syy = F.col("sbb") - F.col("sb") * F.col("sb") / n
+    varies = (F.col("mina") < F.col("maxa")) & (F.col("minb") < F.col("maxb"))
     r = F.when((n >= 2) & varies, sxy / F.sqrt(sxx * syy))
     names = F.array(*[F.lit(c) for c in cols])
     return pairs.select(
-        F.element_at(names, F.col("ab.a") + 1).alias("col_a"),
-        F.element_at(names, F.col("ab.b") + 1).alias("col_b"),
+        F.element_at(names, F.col("a") + 1).alias("col_a"),
+        F.element_at(names, F.col("b") + 1).alias("col_b"),
         r.alias("r"),
     )
 

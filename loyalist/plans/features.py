@@ -50,18 +50,17 @@ def impute_group_median(df: DataFrame, col: str, by: str) -> DataFrame:
     """Fill a missing value with the median of its group's non-null values.
 
     A null group key, or a group with no values, leaves the value missing.
-    The per-group medians form a table with one row per distinct key, which
-    adaptive execution broadcasts when it is small and shuffles otherwise.
+    Only the rows that miss a value are joined to the medians, so a table that
+    is nearly complete is never shuffled by its groups.
     """
     medians = (
         df.where(F.col(by).isNotNull())
         .groupBy(by)
         .agg(F.median(col).alias("_group_median"))
     )
-    joined = df.join(medians, by, "left")
-    return joined.withColumn(col, F.coalesce(F.col(col), F.col("_group_median"))).drop(
-        "_group_median"
-    ).select(*df.columns)
+    fillable = F.col(col).isNull() & F.col(by).isNotNull()
+    filled = df.where(fillable).join(medians, by, "left").withColumn(col, F.col("_group_median"))
+    return df.where(~fillable).unionByName(filled.select(*df.columns))
 
 
 def clean_snapshot(snapshot: DataFrame) -> DataFrame:

@@ -105,34 +105,29 @@ def change_feed_audit(changes: DataFrame) -> DataFrame:
     change for the same customer.
     """
     content = [c for c in changes.columns if c != "batch_id"]
-    copies = changes.groupBy(*content, "batch_id").agg(F.count(F.lit(1)).alias("copies"))
-    first_batch = F.min("batch_id").over(Window.partitionBy(*content))
-    copies = copies.withColumn("is_first", F.col("batch_id") == first_batch)
-
+    # the one shuffle of whole rows; all else moves a few narrow columns
+    firsts = changes.groupBy(*content).agg(F.min("batch_id").alias("batch_id")).select(
+        "customer_id", "batch_id", "changed_at", "change_type"
+    )
     per_batch_newest = changes.groupBy("customer_id", "batch_id").agg(
-        F.max("changed_at").alias("batch_newest")
+        F.max("changed_at").alias("batch_newest"), F.count(F.lit(1)).alias("changes")
     )
     earlier = Window.partitionBy("customer_id").orderBy("batch_id").rowsBetween(
         Window.unboundedPreceding, -1
     )
     prior = per_batch_newest.select(
-        "customer_id", "batch_id", F.max("batch_newest").over(earlier).alias("prior_newest")
+        "customer_id", "batch_id", "changes", F.max("batch_newest").over(earlier).alias("prior_newest")
     )
-    firsts = copies.where("is_first").join(prior, ["customer_id", "batch_id"], "left")
-    first_counts = firsts.groupBy("batch_id").agg(
+    first_counts = firsts.join(prior, ["customer_id", "batch_id"], "left").groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("firsts"),
         F.count_if(F.col("changed_at") < F.col("prior_newest")).alias("late"),
         F.count_if(F.col("change_type") == "delete").alias("deletes"),
     )
-    totals = copies.groupBy("batch_id").agg(
-        F.sum("copies").alias("changes"),
-        F.sum(F.when(F.col("is_first"), F.col("copies") - 1).otherwise(F.col("copies"))).alias(
-            "repeats"
-        ),
-    )
+    totals = prior.groupBy("batch_id").agg(F.sum("changes").alias("changes"))
     return totals.join(first_counts, "batch_id", "left").select(
         F.col("batch_id").cast("bigint"),
         F.col("changes").cast("bigint"),
-        F.col("repeats").cast("bigint"),
+        (F.col("changes") - F.coalesce("firsts", F.lit(0))).cast("bigint").alias("repeats"),
         F.coalesce("late", F.lit(0)).cast("bigint").alias("late"),
         F.coalesce("deletes", F.lit(0)).cast("bigint").alias("deletes"),
     )

@@ -62,3 +62,27 @@ def test_merge_is_idempotent(spark, scratch_dir):
     snap.merge_into_state(spark, table, snap.change_events(changes), 2)
     assert sorted(map(tuple, snap.live_rows(table.read()).collect())) == once
     assert table.current_sequence() == 2
+
+
+def test_second_feed_merges_on_top_of_the_stored_state(spark, scratch_dir):
+    from loyalist.plans.pipeline import run_refresh_job
+
+    t = [dt.datetime(2026, 3, d) for d in range(1, 6)]
+    # made-up feeds: the first changes customer 1 and deletes 2; the second brings 2 back and adds 3
+    first = _changes(spark, [(1, "upsert", t[1], t[1], 0, 41), (2, "delete", t[2], t[2], 0, None)])
+    second = _changes(spark, [(2, "upsert", t[3], t[3], 1, 52), (3, "upsert", t[3], t[3], 1, 63)])
+    base = _changes(spark, [(c, "upsert", t[0], t[0], 0, 10 * c) for c in (1, 2, 4)]).withColumnRenamed("changed_at", "loaded_at")
+
+    def ages_after(changes):
+        path = run_refresh_job(spark, base, changes, f"{scratch_dir}/kept_state")
+        return {r["customer_id"]: r["age"] for r in snap.live_rows(spark.read.parquet(path)).collect()}
+
+    assert ages_after(first) == {1: 41, 4: 40}
+    assert ages_after(first) == {1: 41, 4: 40}
+    assert ages_after(second) == {1: 41, 2: 52, 3: 63, 4: 40}
+
+
+def test_audit_shuffles_whole_rows_once(spark, small_dir):
+    plan = jobs.change_feed_audit(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("Aggregate [" in line and "purchase_amount" in line for line in plan.splitlines()) == 1
+    assert not any("Window" in line and "purchase_amount" in line for line in plan.splitlines())
