@@ -184,9 +184,12 @@ def similar_links(spark: SparkSession, ranked: DataFrame, percent: int) -> DataF
     near = near.where((F.col("set_key") != F.col("hub_set_key")) & _possible(percent, "n", "hub_n", "left", "hub_left", F.lit(MAX_MATCHES)))
     first = keep(_similar(ranked, near.select(F.col("set_key").alias("a"), F.col("hub_set_key").alias("b")).distinct(), percent), "hub_links")
 
-    # sets that are linked to the same hub are in one component already
-    roots = first.select(F.col("a").alias("set_key"), F.col("b").alias("root")).unionByName(
-        first.select(F.col("b").alias("set_key"), F.col("b").alias("root"))).groupBy("set_key").agg(F.min("root").alias("root"))
+    # sets that are linked to the same hub, or to hubs that share a set, are in one component already
+    near_hub = first.select(F.col("a").alias("set_key"), F.col("b").alias("hub")).unionByName(
+        first.select(F.col("b").alias("set_key"), F.col("b").alias("hub"))).distinct()
+    least_hub = near_hub.groupBy("set_key").agg(F.min("hub").alias("root"))
+    hub_roots = near_hub.join(least_hub, "set_key").groupBy("hub").agg(F.min("root").alias("root"))
+    roots = near_hub.join(hub_roots, "hub").groupBy("set_key").agg(F.min("root").alias("root"))
     placed = postings.join(roots, "set_key", "left").withColumn("root", F.coalesce("root", "set_key"))
     other = placed.select("token", *[F.col(c).alias(f"other_{c}") for c in placed.columns if c != "token"])
     matches = F.least("matches", "other_matches")
