@@ -1,12 +1,17 @@
 """Masked pseudo-likelihood of texts under a bidirectional window network.
 
 Every word of a text is predicted from the two words on either side of it; the
-sum of the log probabilities scores the text.  Words outside the vocabulary
-are predicted as one of a few classes by their ending, or as containing signs.
-
-The vocabulary comes from the counts of all words of the corpus.  Every task
-trains the network on its own texts, starting from the same weights; the
-results are averaged in a tree, weighted by the words trained on.
+sum of the log probabilities scores the text.  The network predicts the
+commonest words by themselves, and any other word as one of a few classes by
+its ending, or as containing signs; such a word then has its share of all words
+of its class in the corpus.
+
+All words of the corpus are counted.  The number of those that the network
+predicts by themselves grows as the square root of the number of distinct ones.
+The counts of the others stay in a table that is joined on the word, as they
+grow with the corpus.  Every task trains the network on its own texts, starting
+from the same weights; the results are averaged in a tree, weighted by the
+words trained on.
 
 Defined results: null and blank texts have no words and a likelihood of 0, and
 no mean; over an empty corpus the network keeps its starting weights.
@@ -15,22 +20,23 @@ Repeated rows are scored alike.
 
 from __future__ import annotations
 
+import math
 import pickle
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loyalist.llm.text_batches import split_words, text_slices
-from loyalist.sources.tables import read_table
+from loyalist.llm.text_batches import split_words, starts_of, text_slices
+from loyalist.sources.tables import read_table, workspace, write_version
 
-GROUPS = GROUP_SIZE = 32  # a word is predicted as its group, then as a member of it
+LEAST_GROUPS = 32  # a word is predicted as its group, then as a member of it
 ENDINGS = 63
-COMMON = GROUPS * GROUP_SIZE - ENDINGS - 1
-EDGE = GROUPS * GROUP_SIZE  # stands beyond the ends of a text
+EDGE = -1  # stands beyond the ends of a text
 REACH = 2
 HIDDEN = 24
 TARGET_STEP = 4  # every fourth word is a target in training; all are context
@@ -42,42 +48,66 @@ def plain_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """Words in lower case without closing marks, dictionary encoded, and their number per text."""
     words, counts = split_words(texts)
     coded = words.dictionary_encode()
-    plain = pc.utf8_rtrim(pc.utf8_lower(coded.dictionary), ".,;:!?")
-    return pa.DictionaryArray.from_arrays(coded.indices, plain), counts
+    plain = pc.utf8_rtrim(pc.utf8_lower(coded.dictionary), ".,;:!?").dictionary_encode()
+    return pa.DictionaryArray.from_arrays(plain.indices.take(coded.indices), plain.dictionary), counts
+
 
+def endings(words: pa.Array) -> np.ndarray:
+    """Class of each word by its ending, or the last class if it holds signs."""
+    tails = pc.utf8_slice_codeunits(words, -2).dictionary_encode()
+    classes = np.array([sum(map(ord, tail)) % ENDINGS for tail in tails.dictionary.to_pylist()], np.int32)
+    letters = pc.match_substring_regex(words, r"^\p{L}+$").to_numpy(zero_copy_only=False)
+    return np.where(letters, classes[tails.indices.to_numpy()], np.int32(ENDINGS))
 
-def common_words(texts: DataFrame, limit: int = COMMON) -> list[str]:
-    """The ``limit`` commonest words of a column ``text``, counted over all of it."""
+
+def word_counts(spark: SparkSession, texts: DataFrame) -> DataFrame:
+    """A written table of every word in a column ``text``, with its class and how often it occurs."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch.column(0)):
                 words, _ = plain_words(part)
                 times = np.bincount(words.indices.to_numpy(), minlength=len(words.dictionary))
-                yield pa.RecordBatch.from_arrays([words.dictionary, pa.array(times, pa.int64())], ["word", "times"])
+                columns = [words.dictionary, pa.array(endings(words.dictionary)), pa.array(times, pa.int64())]
+                yield pa.RecordBatch.from_arrays(columns, ["word", "ending", "times"])
+
+    counts = texts.select("text").mapInArrow(count, "word string, ending int, times bigint")
+    total = counts.groupBy("word", "ending").agg(F.sum("times").alias("times"))
+    return spark.read.parquet(write_version(total, workspace(spark), "word_counts"))
+
+
+def group_count(distinct: int) -> int:
+    """Groups of the network for so many distinct words; each has as many members."""
+    return max(LEAST_GROUPS, math.ceil(distinct**0.25))
+
 
-    counts = texts.select("text").mapInArrow(count, "word string, times bigint")
-    rows = counts.groupBy("word").agg(F.sum("times").alias("times")).orderBy(F.desc("times"), "word").limit(limit).collect()
-    return [row["word"] for row in rows]
+def common_words(counts: DataFrame, groups: int) -> DataFrame:
+    """The commonest words, as many as a network of ``groups`` groups predicts by themselves."""
+    return counts.orderBy(F.desc("times"), "word").limit(groups**2 - ENDINGS - 1).select("word")
+
+
+def rare_shares(counts: DataFrame, common: DataFrame) -> DataFrame:
+    """Log of the share that each word outside ``common`` has of its class."""
+    rare = counts.join(F.broadcast(common), "word", "left_anti")
+    classes = rare.groupBy("ending").agg(F.sum("times").alias("total"))
+    return rare.join(F.broadcast(classes), "ending").select("word", F.log(F.col("times") / F.col("total")).alias("share"))
 
 
 class WindowNetwork:
     """One hidden layer over the neighbours of a word, and a two-level softmax over the vocabulary."""
 
-    def __init__(self, vocabulary: list[str], seed: int = 3):
+    def __init__(self, vocabulary: list[str], groups: int = LEAST_GROUPS, seed: int = 3):
         rng = np.random.default_rng(seed)
         self.vocabulary = pa.array(vocabulary, pa.string())
+        self.groups = groups
+        self.common = groups**2 - ENDINGS - 1  # ids from here on are classes
         draw = lambda *shape: rng.normal(0, 0.1, shape).astype(np.float32)
-        self.weights = [draw(2 * REACH, EDGE + 1, HIDDEN), draw(HIDDEN, GROUPS), draw(GROUPS, HIDDEN, GROUP_SIZE)]
+        self.weights = [draw(2 * REACH, groups**2 + 1, HIDDEN), draw(HIDDEN, groups), draw(groups, HIDDEN, groups)]
 
-    def ids(self, words: pa.DictionaryArray) -> np.ndarray:
-        """Vocabulary ids; other words get the class of their ending, or the last one if they hold signs."""
-        known = pc.fill_null(pc.index_in(words.dictionary, self.vocabulary), -1).to_numpy(zero_copy_only=False)
-        tails = pc.utf8_slice_codeunits(words.dictionary, -2).to_pylist()
-        classes = np.array([sum(map(ord, tail)) % ENDINGS for tail in tails], np.int64)
-        letters = pc.match_substring_regex(words.dictionary, r"^\p{L}+$").to_numpy(zero_copy_only=False)
-        ids = np.where(known >= 0, known, COMMON + np.where(letters, classes, ENDINGS))
-        return ids[words.indices.to_numpy()]
+    def ids(self, words: pa.Array) -> np.ndarray:
+        """Vocabulary ids of distinct words; those of other words are their classes'."""
+        known = pc.fill_null(pc.index_in(words, self.vocabulary), -1).to_numpy(zero_copy_only=False)
+        return np.where(known >= 0, known, self.common + endings(words)).astype(np.int64)
 
     @staticmethod
     def windows(ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -93,9 +123,9 @@ class WindowNetwork:
 
     def run(self, ids: np.ndarray, around: np.ndarray, learn: list[np.ndarray] | None = None) -> np.ndarray:
         """Log probability of each word given its neighbours; with ``learn`` (squared slopes), also a training step."""
-        order = np.argsort(ids // GROUP_SIZE, kind="stable")
+        order = np.argsort(ids // self.groups, kind="stable")
         target, near = ids[order], around[:, order]
-        group, member = target // GROUP_SIZE, target % GROUP_SIZE
+        group, member = target // self.groups, target % self.groups
         enter, to_group, to_member = self.weights
         hidden = np.tanh(sum(enter[k][near[k]] for k in range(2 * REACH)))
         every = np.arange(len(target))
@@ -108,13 +138,13 @@ class WindowNetwork:
             return chosen - np.log(total[:, 0]), np.divide(scores, total, out=scores)
 
         log_p, wrong = surprise(hidden @ to_group, group, every)
-        bounds = np.searchsorted(group, np.arange(GROUPS + 1))
+        bounds = np.searchsorted(group, np.arange(self.groups + 1))
         slopes = back = None
         if learn is not None:
             wrong[every, group] -= 1
             slopes = [np.zeros_like(enter), hidden.T @ wrong, np.zeros_like(to_member)]
             back = wrong @ to_group.T
-        for g in range(GROUPS):
+        for g in range(self.groups):
             a, b = bounds[g], bounds[g + 1]
             if b > a:
                 inner, off = surprise(hidden[a:b] @ to_member[g], member[a:b], every[:b - a])
@@ -143,7 +173,7 @@ class WindowNetwork:
         rng = np.random.default_rng(0)
         for part in texts:
             words, counts = plain_words(part)
-            ids = self.ids(words)
+            ids = self.ids(words.dictionary)[words.indices.to_numpy()]
             around = self.windows(ids, counts)
             targets = rng.permutation(np.arange(0, len(ids), TARGET_STEP))
             for start in range(0, len(targets), BATCH):
@@ -152,20 +182,30 @@ class WindowNetwork:
                 seen += len(chosen)
         return seen
 
-    def score(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Summed log probability and number of words of each text."""
+    def score(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array, pa.Array]:
+        """Summed log probability and number of words of each text, with classes for rare words.
+
+        Then the rare words, and for each the places of the texts that hold it,
+        as 4-byte numbers, one for each time.
+        """
         words, counts = plain_words(texts)
-        ids = self.ids(words)
+        known, index = self.ids(words.dictionary), words.indices.to_numpy()
+        ids = known[index]
         around = self.windows(ids, counts)
         step = 1 << 16
         parts = [self.run(ids[k:k + step], around[:, k:k + step]) for k in range(0, len(ids), step)]
         log_p = np.concatenate([*parts, np.zeros(0, np.float32)]).astype(np.float64)
-        return np.bincount(np.repeat(np.arange(len(counts)), counts), log_p, len(counts)), counts
+        text = np.repeat(np.arange(len(counts), dtype=np.int32), counts)
+        rare, at = known >= self.common, np.flatnonzero(ids >= self.common)
+        places = text[at[np.argsort(index[at], kind="stable")]]
+        ends = starts_of(4 * np.bincount(index[at], minlength=len(known))[rare]).astype(np.int32)
+        held = pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(ends), pa.py_buffer(places)])
+        return np.bincount(text, log_p, len(counts)), counts, words.dictionary.filter(pa.array(rare)), held
 
 
-def learn(spark: SparkSession, texts: DataFrame) -> WindowNetwork:
+def learn(spark: SparkSession, texts: DataFrame, common: DataFrame, groups: int) -> WindowNetwork:
     """Train on a column ``text``: one network per task, averaged by the words each has seen."""
-    network = WindowNetwork(common_words(texts))
+    network = WindowNetwork([row["word"] for row in common.collect()], groups)
     start = spark.sparkContext.broadcast(network)
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,23 +227,52 @@ def learn(spark: SparkSession, texts: DataFrame) -> WindowNetwork:
     return network
 
 
-def likelihood(spark: SparkSession, network: WindowNetwork, text: Column) -> Column:
-    """``struct<n_words, log_likelihood>`` of a text column."""
-    shared = spark.sparkContext.broadcast(network)
+def likelihoods(spark: SparkSession, network: WindowNetwork, shares: DataFrame, documents: DataFrame) -> DataFrame:
+    """``doc_id``, ``n_words`` and ``log_likelihood`` of each document.
 
-    @F.arrow_udf("struct<n_words bigint, log_likelihood double>")
-    def scored(texts: pa.Array) -> pa.Array:
-        parts = [shared.value.score(part) for part in text_slices(texts)]
-        totals = np.concatenate([total for total, _ in parts]) if parts else np.zeros(0)
-        counts = np.concatenate([count for _, count in parts]) if parts else np.zeros(0, np.int64)
-        return pa.StructArray.from_arrays([pa.array(counts, pa.int64()), pa.array(totals, pa.float64())], ["n_words", "log_likelihood"])
+    Documents are scored in blocks.  A block sends each of its rare words once to
+    the table of shares, with the places of its documents that hold the word,
+    and adds up what comes back.
+    """
+    shared = spark.sparkContext.broadcast(network)
+    row = f"struct<doc_id: {documents.schema['doc_id'].dataType.simpleString()}, n_words: bigint, log_likelihood: double>"
 
-    return scored.asNondeterministic()(text)
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = TaskContext.get().partitionId() << 32
+        for batch in batches:
+            start = 0
+            for part in text_slices(batch.column("text")):
+                totals, counts, words, places = shared.value.score(part)
+                columns = [batch.column("doc_id").slice(start, len(part)), pa.array(counts, pa.int64()), pa.array(totals, pa.float64())]
+                rows = pa.StructArray.from_arrays(columns, ["doc_id", "n_words", "log_likelihood"])
+                whole = pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows)
+                # no word holds a blank: the documents' own row meets no share, and blocks don't meet in one task
+                for word, held, scored in (([f" {block}"], pa.nulls(1, pa.binary()), whole), (words, places, pa.nulls(len(words), whole.type))):
+                    columns = [pa.array(np.full(len(held), block)), pa.array(word, pa.string()), held, scored]
+                    yield pa.RecordBatch.from_arrays(columns, ["block", "word", "places", "documents"])
+                start += len(part)
+                block += 1
+
+    def add(block: pa.Table) -> pa.Table:
+        own = pc.is_valid(block["documents"])
+        rows = pa.Table.from_struct_array(pc.list_flatten(block["documents"].filter(own)))
+        rare = block.filter(pc.invert(own))
+        places = np.frombuffer(b"".join(rare["places"].to_pylist()), np.int32)
+        shares = np.repeat(rare["share"].to_numpy(), pc.binary_length(rare["places"]).to_numpy() // 4)
+        total = rows["log_likelihood"].to_numpy() + np.bincount(places, shares, len(rows))
+        return rows.set_column(2, "log_likelihood", pa.array(total, pa.float64()))
+
+    blocks = documents.select("doc_id", "text").mapInArrow(score, f"block bigint, word string, places binary, documents array<{row}>")
+    found = blocks.join(shares, "word", "left").select("block", "places", "documents", "share")
+    return found.groupBy("block").applyInArrow(add, row.removeprefix("struct<").removesuffix(">"))
 
 
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pseudo-likelihood of every document under a network trained on all of them."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    network = learn(spark, documents)
-    scored = documents.select("doc_id", likelihood(spark, network, F.col("text")).alias("s")).select("doc_id", "s.*")
+    counts = word_counts(spark, documents)
+    groups = group_count(counts.count())
+    common = common_words(counts, groups)
+    network = learn(spark, documents, common, groups)
+    scored = likelihoods(spark, network, rare_shares(counts, common), documents)
     return scored.withColumn("mean_log_likelihood", F.try_divide("log_likelihood", "n_words"))

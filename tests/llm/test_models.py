@@ -66,6 +66,23 @@ def test_likelihood_prefers_text_in_order(spark):
     assert {r["doc_id"]: r["n_words"] for r in odd}[0] == 0 and len(odd) == len(ODD_TEXTS)
 
 
+def test_likelihood_tells_rare_words_of_one_class_apart(spark):
+    # made-up words: the last two texts differ in one rare word, of the same ending
+    filler = [(k, " ".join(f"w{n}" for n in range(1000))) for k in range(8)]
+    base = folder(spark, documents=[*filler, *((10 + k, "seldombat") for k in range(3)), (20, "oncebat"), (None, "oncebat seldombat")])
+    found = {r["doc_id"]: r for r in pseudo_likelihood.document_likelihoods(spark, base).collect()}
+    assert found[10]["log_likelihood"] - found[20]["log_likelihood"] == pytest.approx(np.log(4 / 2), abs=1e-4)
+    assert len(found) == 13 and found[None]["n_words"] == 2
+
+
+def test_vocabulary_grows_with_the_corpus(spark):
+    sizes = []
+    for distinct in (5_000, 3_000_000):
+        counts = spark.range(distinct).select(F.col("id").cast("string").alias("word"), F.lit(1).alias("times"))
+        sizes.append(pseudo_likelihood.common_words(counts, pseudo_likelihood.group_count(distinct)).count())
+    assert sizes == [960, 1700]
+
+
 def test_windows_stop_at_the_ends_of_a_text():
     edge = pseudo_likelihood.EDGE
     around = pseudo_likelihood.WindowNetwork.windows(np.array([5, 6, 7]), np.array([2, 1]))
