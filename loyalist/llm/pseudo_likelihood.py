@@ -39,7 +39,6 @@ ENDINGS = 63
 EDGE = -1  # stands beyond the ends of a text
 REACH = 2
 HIDDEN = 24
-TARGET_STEP = 4  # every fourth word is a target in training; all are context
 BATCH = 8192
 RATE = 0.1
 
@@ -123,40 +122,46 @@ class WindowNetwork:
 
     def run(self, ids: np.ndarray, around: np.ndarray, learn: list[np.ndarray] | None = None) -> np.ndarray:
         """Log probability of each word given its neighbours; with ``learn`` (squared slopes), also a training step."""
-        order = np.argsort(ids // self.groups, kind="stable")
+        order = np.argsort((ids // self.groups).astype(np.min_scalar_type(self.groups)), kind="stable")
         target, near = ids[order], around[:, order]
         group, member = target // self.groups, target % self.groups
         enter, to_group, to_member = self.weights
-        hidden = np.tanh(sum(enter[k][near[k]] for k in range(2 * REACH)))
+        hidden = enter[0].take(near[0], 0)
+        for k in range(1, 2 * REACH):
+            hidden += enter[k].take(near[k], 0)
+        np.tanh(hidden, out=hidden)
         every = np.arange(len(target))
 
-        def surprise(scores: np.ndarray, truth: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            scores -= scores.max(1, keepdims=True)
-            chosen = scores[rows, truth].copy()
+        def surprise(scores: np.ndarray, truth: np.ndarray) -> np.ndarray:
+            """Log probability of the true row of each column; ``scores`` become the slopes if there is learning."""
+            scores -= scores.max(0)
+            chosen = scores[truth, every[:len(truth)]]
             np.exp(scores, out=scores)
-            total = scores.sum(1, keepdims=True)
-            return chosen - np.log(total[:, 0]), np.divide(scores, total, out=scores)
-
-        log_p, wrong = surprise(hidden @ to_group, group, every)
+            total = scores.sum(0)
+            if learn is not None:
+                scores /= total
+                scores[truth, every[:len(truth)]] -= 1
+            return chosen - np.log(total)
+
+        scores = to_group.T @ hidden.T
+        log_p = surprise(scores, group)
         bounds = np.searchsorted(group, np.arange(self.groups + 1))
         slopes = back = None
         if learn is not None:
-            wrong[every, group] -= 1
-            slopes = [np.zeros_like(enter), hidden.T @ wrong, np.zeros_like(to_member)]
-            back = wrong @ to_group.T
+            slopes = [np.zeros_like(enter), (scores @ hidden).T, np.zeros_like(to_member)]
+            back = scores.T @ to_group.T
         for g in range(self.groups):
             a, b = bounds[g], bounds[g + 1]
             if b > a:
-                inner, off = surprise(hidden[a:b] @ to_member[g], member[a:b], every[:b - a])
-                log_p[a:b] += inner
+                scores = to_member[g].T @ hidden[a:b].T
+                log_p[a:b] += surprise(scores, member[a:b])
                 if learn is not None:
-                    off[every[:b - a], member[a:b]] -= 1
-                    slopes[2][g] = hidden[a:b].T @ off
-                    back[a:b] += off @ to_member[g].T
+                    slopes[2][g] = (scores @ hidden[a:b]).T
+                    back[a:b] += scores.T @ to_member[g].T
         if learn is not None:
             back *= 1 - hidden**2
             for k in range(2 * REACH):
-                by_id = np.argsort(near[k], kind="stable")
+                by_id = np.argsort(near[k].astype(np.min_scalar_type(-len(enter[k]))), kind="stable")
                 seen, first = np.unique(near[k][by_id], return_index=True)
                 slopes[0][k][seen] = np.add.reduceat(back[by_id], first)
             for weight, square, slope in zip(self.weights, learn, slopes):
@@ -168,14 +173,14 @@ class WindowNetwork:
         return result
 
     def train(self, texts: Iterator[pa.Array]) -> int:
-        """Train on every ``TARGET_STEP``-th word of the texts; the number of words trained on."""
+        """Train on every word of the texts; the number of words trained on."""
         squares, seen = [np.full_like(w, 1e-8) for w in self.weights], 0
         rng = np.random.default_rng(0)
         for part in texts:
             words, counts = plain_words(part)
             ids = self.ids(words.dictionary)[words.indices.to_numpy()]
             around = self.windows(ids, counts)
-            targets = rng.permutation(np.arange(0, len(ids), TARGET_STEP))
+            targets = rng.permutation(len(ids))
             for start in range(0, len(targets), BATCH):
                 chosen = targets[start:start + BATCH]
                 self.run(ids[chosen], around[:, chosen], squares)
@@ -235,36 +240,40 @@ def likelihoods(spark: SparkSession, network: WindowNetwork, shares: DataFrame,
     and adds up what comes back.
     """
     shared = spark.sparkContext.broadcast(network)
-    row = f"struct<doc_id: {documents.schema['doc_id'].dataType.simpleString()}, n_words: bigint, log_likelihood: double>"
+    row = f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, n_words bigint, log_likelihood double"
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
         for batch in batches:
             start = 0
             for part in text_slices(batch.column("text")):
-                totals, counts, words, places = shared.value.score(part)
-                columns = [batch.column("doc_id").slice(start, len(part)), pa.array(counts, pa.int64()), pa.array(totals, pa.float64())]
-                rows = pa.StructArray.from_arrays(columns, ["doc_id", "n_words", "log_likelihood"])
-                whole = pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows)
-                # no word holds a blank: the documents' own row meets no share, and blocks don't meet in one task
-                for word, held, scored in (([f" {block}"], pa.nulls(1, pa.binary()), whole), (words, places, pa.nulls(len(words), whole.type))):
-                    columns = [pa.array(np.full(len(held), block)), pa.array(word, pa.string()), held, scored]
-                    yield pa.RecordBatch.from_arrays(columns, ["block", "word", "places", "documents"])
-                start += len(part)
+                ids, n = batch.column("doc_id").slice(start, len(part)), len(part)
+                totals, counts, words, held = shared.value.score(part)
+                own = pa.array(np.arange(n, dtype=np.int32)).view(pa.binary(4)).cast(pa.binary())
+                # no word holds a blank: a document's own row meets no share, and these rows are spread over the tasks
+                keys = pa.array([f"{block} {k}" for k in range(n)], pa.string())
+                none = pa.nulls(len(words), pa.int64())
+                for columns in (
+                    [keys, own, ids, pa.array(counts, pa.int64()), pa.array(totals, pa.float64())],
+                    [words, held, none.cast(ids.type), none, none.cast(pa.float64())],
+                ):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(len(columns[0]), block)), *columns], ["block", "word", "places", "doc_id", "n_words", "log_likelihood"])
+                start += n
                 block += 1
 
     def add(block: pa.Table) -> pa.Table:
-        own = pc.is_valid(block["documents"])
-        rows = pa.Table.from_struct_array(pc.list_flatten(block["documents"].filter(own)))
-        rare = block.filter(pc.invert(own))
-        places = np.frombuffer(b"".join(rare["places"].to_pylist()), np.int32)
-        shares = np.repeat(rare["share"].to_numpy(), pc.binary_length(rare["places"]).to_numpy() // 4)
-        total = rows["log_likelihood"].to_numpy() + np.bincount(places, shares, len(rows))
-        return rows.set_column(2, "log_likelihood", pa.array(total, pa.float64()))
-
-    blocks = documents.select("doc_id", "text").mapInArrow(score, f"block bigint, word string, places binary, documents array<{row}>")
-    found = blocks.join(shares, "word", "left").select("block", "places", "documents", "share")
-    return found.groupBy("block").applyInArrow(add, row.removeprefix("struct<").removesuffix(">"))
+        places = np.frombuffer(b"".join(block["places"].to_pylist()), np.int32)
+        times = pc.binary_length(block["places"]).to_numpy() // 4
+        total = np.bincount(places, np.repeat(block["log_likelihood"].to_numpy(), times))
+        own = pc.is_valid(block["n_words"])
+        place = places[(np.cumsum(times) - times)[own.to_numpy()]]
+        return block.filter(own).select(["doc_id", "n_words"]).append_column("log_likelihood", pa.array(total[place]))
+
+    blocks = documents.select("doc_id", "text").mapInArrow(score, f"block bigint, word string, places binary, {row}")
+    found = blocks.join(shares, "word", "left").select(
+        "block", "places", "doc_id", "n_words", F.coalesce("share", "log_likelihood").alias("log_likelihood"))
+    return found.groupBy("block").applyInArrow(add, row)
 
 
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:

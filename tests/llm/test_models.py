@@ -1,6 +1,7 @@
 """Held-out accuracy and odd rows of the trained operators."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -83,6 +84,11 @@ def test_vocabulary_grows_with_the_corpus(spark):
     assert sizes == [960, 1700]
 
 
+def test_network_learns_from_every_word():
+    network = pseudo_likelihood.WindowNetwork(["a", "b"])
+    assert network.train(iter([pa.array(["a b a b a", "", "b"])])) == 6
+
+
 def test_windows_stop_at_the_ends_of_a_text():
     edge = pseudo_likelihood.EDGE
     around = pseudo_likelihood.WindowNetwork.windows(np.array([5, 6, 7]), np.array([2, 1]))
