@@ -34,10 +34,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near duplicates."""
-    groups = shingle_join.near_duplicates(spark, docs)
-    spare = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(spare, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group of near duplicates, also where ids are null or repeated."""
+    return shingle_join.one_of_similar(spark, docs)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

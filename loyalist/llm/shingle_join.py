@@ -202,9 +202,9 @@ def similar_links(spark: SparkSession, ranked: DataFrame, percent: int) -> DataF
     return first.unionByName(_similar(ranked, met, percent))
 
 
-def near_duplicates(spark: SparkSession, documents: DataFrame, id_: str = "doc_id", text: str = "text",
-                    size: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
-    """``(id, n_shingles, component_id)`` for each row: the least id that links lead to."""
+def similar_groups(spark: SparkSession, documents: DataFrame, id_: str = "doc_id", text: str = "text",
+                   size: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
+    """``(id, row_key, n, root)`` for each row; linked rows share a root, and ``n`` counts the shingles."""
     base = workspace(spark)
     keep = lambda df, name: spark.read.parquet(write_version(df, base, name))
     rows = documents.select(F.col(id_).alias("id"), F.col(text).alias("text"), _row_key(id_, text).alias("row_key"))
@@ -217,13 +217,40 @@ def near_duplicates(spark: SparkSession, documents: DataFrame, id_: str = "doc_i
     sets = keep(chosen.select("set_key", whole_sets(F.col("text"), size).alias("tokens")), "sets").withColumn("n", F.size("tokens").cast("long"))
     ranked = keep(_ranked(sets, percent), "ranked_sets")
     roots = components(spark, similar_links(spark, ranked, percent)).withColumnRenamed("node", "set_key")
-    members = offers.select("id", "n", "set_key").join(roots, "set_key", "left").withColumn("root", F.coalesce("root", "set_key"))
+    members = offers.select("id", "row_key", "n", "set_key").join(roots, "set_key", "left")
+    return members.select("id", "row_key", "n", F.coalesce("root", "set_key").alias("root"))
+
+
+def near_duplicates(spark: SparkSession, documents: DataFrame, id_: str = "doc_id", text: str = "text",
+                    size: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
+    """``(id, n_shingles, component_id)`` for each row: the least id that links lead to."""
+    members = similar_groups(spark, documents, id_, text, size, percent)
     least = members.where("n > 0").groupBy("root").agg(F.min("id").alias("component_id"))
     return members.join(least, "root", "left").select(
         F.col("id").alias(id_), F.col("n").alias("n_shingles"),
         F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id"))
 
 
+def one_of_similar(spark: SparkSession, documents: DataFrame, id_: str = "doc_id", text: str = "text") -> DataFrame:
+    """The documents with one row for each group of near duplicates: one with the least id, or without id if none has one.
+
+    Rows are told apart by id and text together, so ids may be null or shared by
+    different texts.  Of rows that agree in both, one stays.
+    """
+    base = workspace(spark)
+    keep = lambda df, name: spark.read.parquet(write_version(df, base, name))
+    rows = keep(similar_groups(spark, documents, id_, text), "similar_groups")
+    filled = rows.where("n > 0")
+    first = filled.groupBy("root").agg(F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "row_key")).alias("first"))
+    spare = filled.join(first, "root").where(F.col("row_key") != F.col("first.row_key")).select(F.col("row_key").alias("_row"))
+    repeated = keep(rows.groupBy(F.col("row_key").alias("_row")).count().where("count > 1").select("_row"), "repeated_rows")
+    left = documents.withColumn("_row", _row_key(id_, text)).join(spare, "_row", "left_anti")
+    if not repeated.isEmpty():
+        copies = left.join(repeated, "_row", "left_semi").dropDuplicates(["_row"])
+        left = left.join(repeated, "_row", "left_anti").unionByName(copies)
+    return left.select(documents.columns)
+
+
 def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate components of all documents, by four-word shingles and a similarity of 0.85."""
     return near_duplicates(spark, read_table(spark, data_dir, "documents"), size=4, percent=85)

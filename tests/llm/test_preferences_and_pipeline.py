@@ -29,6 +29,14 @@ def test_pipeline_drops_what_each_stage_rejects(spark, medium_dir):
     assert done.where(F.size("token_ids") == 0).count() == 0
 
 
+def test_one_of_similar_with_null_and_repeated_ids(spark):
+    a, b, c = (words(k, 60) for k in (1, 2, 3))
+    rows = [(1, a), (1, a), (1, b), (None, a), (None, c), (None, c), (0, b), (2, c + " end")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in corpus_pipeline.keep_one_of_similar(spark, docs, "").collect()]
+    assert sorted(kept) == [(0, b), (1, a), (2, c + " end")]
+
+
 def test_pipeline_of_few_rows_and_of_none(spark):
     text = words(1, 60)
     rows = [(1, text, "en"), (2, text, "en"), (3, None, None), (4, words(2, 50), "en"), (5, words(3, 50), "en")]
