@@ -37,7 +37,8 @@ PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 # looked up by these longer chunks.  U+001C to U+001F count as signs here, not as white space.
 CHUNKS = r"""[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|\s+"""
 VOCABULARY_FILE = "byte_bpe_50k.json"
-CACHED_CHUNKS = 600_000
+CACHE_BYTES = 48 << 20  # of a worker's memory, for the ids of chunks met before
+ENTRY_BYTES = 220  # of one remembered chunk: its string, its ids and their place in the table
 GONE = NO_MERGE = -1
 
 
@@ -53,23 +54,34 @@ def byte_symbols() -> list[str]:
 
 
 class KnownIds(dict):
-    """Encoded ids by chunk of text, computed on first use; emptied when it holds too many chunks."""
+    """Encoded ids by chunk of text, computed on first use, in limited memory.
 
-    def __init__(self, encode, limit: int):
+    Chunks are kept in two halves.  When the newer half is full it becomes the
+    older one, whose chunks are forgotten unless they are met again.
+    """
+
+    def __init__(self, encode, most_bytes: int):
         super().__init__()
-        self.encode, self.limit = encode, limit
+        self.encode, self.half, self.used, self.older = encode, most_bytes // 2, 0, {}
 
     def __missing__(self, chunk: str) -> bytes:
-        if len(self) >= self.limit:
+        ids = self.older.get(chunk)
+        if ids is None:
+            ids = self.encode(chunk)
+        size = ENTRY_BYTES + len(chunk) + len(ids)
+        if self.used + size > self.half:
+            self.older, self.used = dict(self), 0
             self.clear()
-        ids = self[chunk] = self.encode(chunk)
+        if size <= self.half:
+            self.used += size
+            self[chunk] = ids
         return ids
 
 
 class BytePairCodec:
     """Encoder and decoder for one vocabulary, given as the JSON text of its file."""
 
-    def __init__(self, vocabulary: str, cached_chunks: int = CACHED_CHUNKS):
+    def __init__(self, vocabulary: str, cache_bytes: int = CACHE_BYTES):
         spec = json.loads(vocabulary)
         ids = spec["model"]["vocab"]
         symbols = byte_symbols()
@@ -89,14 +101,10 @@ class BytePairCodec:
         self.special_split = regex.compile("(" + "|".join(map(regex.escape, longest_first)) + ")") if self.special else None
         self.pieces = regex.compile(PIECES).findall
         self.chunks = re.compile(CHUNKS).findall
-        self.known = KnownIds(self._encode_chunk, cached_chunks)
-        self.known_pieces = KnownIds(self._encode_piece, cached_chunks)
+        self.known = KnownIds(self._encode_chunk, cache_bytes)
 
     def _encode_chunk(self, chunk: str) -> bytes:
-        return b"".join(map(self.known_pieces.__getitem__, self.pieces(chunk)))
-
-    def _encode_piece(self, piece: str) -> bytes:
-        return array("i", self.merge(piece.encode())).tobytes()
+        return b"".join(array("i", self.merge(piece.encode())).tobytes() for piece in self.pieces(chunk))
 
     def merge(self, piece: bytes) -> list[int]:
         """Ids of one piece after all merges."""
@@ -203,6 +211,22 @@ def decode(spark: SparkSession, ids: Column, vocabulary: str) -> Column:
     return decoded.asNondeterministic()(ids)
 
 
+def round_trip(spark: SparkSession, text: Column, vocabulary: str) -> Column:
+    """``struct<ids, decoded>``: a text column's token ids and the text they decode to, in one pass through Python."""
+    shared = spark.sparkContext.broadcast(vocabulary)
+
+    @F.arrow_udf("struct<ids array<int>, decoded string>")
+    def both(texts: pa.Array) -> pa.Array:
+        codec, ids, decoded = _codec(shared.value), [], []
+        for part in text_slices(texts):
+            ids.append(codec.encode_all(part))
+            decoded.append(codec.decode_all(ids[-1]))
+        columns = [pa.concat_arrays(ids or [pa.array([], pa.list_(pa.int32()))]), pa.concat_arrays(decoded or [pa.array([], pa.string())])]
+        return pa.StructArray.from_arrays(columns, ["ids", "decoded"])
+
+    return both.asNondeterministic()(text)
+
+
 def token_digests(spark: SparkSession, data_dir: str, vocabulary_dir: str | None = None) -> DataFrame:
     """Encode and decode every document; digests of its ids and of the decoded text.
 
@@ -212,9 +236,8 @@ def token_digests(spark: SparkSession, data_dir: str, vocabulary_dir: str | None
     """
     vocabulary = read_vocabulary(os.path.join(vocabulary_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    encoded = documents.select("doc_id", encode(spark, F.col("text"), vocabulary).alias("ids"))
-    both = encoded.select("doc_id", "ids", decode(spark, F.col("ids"), vocabulary).alias("decoded"))
-    return both.select(
+    both = documents.select("doc_id", round_trip(spark, F.col("text"), vocabulary).alias("both"))
+    return both.select("doc_id", "both.ids", "both.decoded").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),

@@ -13,7 +13,7 @@ from tests.llm.rows import ODD_TEXTS, folder, words
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], bpe_codec.VOCABULARY_FILE)
 EXPECTED = Tokenizer.from_file(PATH)
-CODEC = bpe_codec.BytePairCodec(bpe_codec.read_vocabulary(PATH), cached_chunks=50)
+CODEC = bpe_codec.BytePairCodec(bpe_codec.read_vocabulary(PATH), cache_bytes=20_000)
 
 
 @settings(max_examples=300, deadline=None)
@@ -23,6 +23,14 @@ def test_ids_equal_the_published_tokenizer(text):
     assert ids == EXPECTED.encode(text, add_special_tokens=False).ids
 
 
+def test_remembered_chunks_stay_within_their_memory():
+    known = bpe_codec.KnownIds(lambda chunk: chunk.encode() * 4, 10_000)
+    for k in [*range(300), 299, *range(300)]:
+        assert known[str(k)] == str(k).encode() * 4
+        assert len(known) + len(known.older) <= 10_000 // bpe_codec.ENTRY_BYTES
+    assert known["x" * 20_000] == b"x" * 80_000 and "x" * 20_000 not in known
+
+
 def test_digests_of_odd_and_repeated_rows(spark):
     texts = [*ODD_TEXTS, words(1, 200), words(1, 200)]
     base = folder(spark, documents=list(enumerate(texts)))
