@@ -37,7 +37,7 @@ PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 # looked up by these longer chunks.  U+001C to U+001F count as signs here, not as white space.
 CHUNKS = r"""[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|\s+"""
 VOCABULARY_FILE = "byte_bpe_50k.json"
-CACHE_BYTES = 48 << 20  # of a worker's memory, for the ids of chunks met before
+CACHE_BYTES = 128 << 20  # of a worker's memory, for the ids of chunks met before
 ENTRY_BYTES = 220  # of one remembered chunk: its string, its ids and their place in the table
 GONE = NO_MERGE = -1
 
