@@ -1,7 +1,8 @@
 """WARC archives of crawled pages: a deterministic sharded writer and its reader.
 
-Pages are sorted by id over ranges; every range is written to files that roll
-at a compressed size.  Record headers and digests are made anew from the
+Pages are sorted by id over ranges of equal size, whose borders follow from ids
+and sizes alone; every range is written to files that roll at a compressed
+size.  Record headers and digests are made anew from the
 payload, dates are fixed, and gzip members carry no time, so the same pages
 give the same bytes.  A file gets its name only when complete, and only files
 listed in the committed manifest belong to an archive: a task that is lost and
@@ -25,19 +26,23 @@ import uuid
 import zlib
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loyalist.sources.tables import new_version, read_table, workspace, write_version
 
 REVISIT_BYTES = 1000
-FILE_BYTES = 32 << 20
+FILE_BYTES = 32 << 20  # compressed
+RANGE_BYTES = 64 << 20  # of payloads that one task writes
+RECORD_BYTES = 500  # of a record beside its payload
 DATE = "2026-01-01T00:00:00Z"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 MANIFEST = "file string, bytes bigint, records bigint, sha1 string"
+MANIFEST_SCHEMA = pa.schema([("file", pa.string()), ("bytes", pa.int64()), ("records", pa.int64()), ("sha1", pa.string())])
 RECORDS = "page_id bigint, payload_bytes bigint, payload_digest string, record_type string, refers_to bigint, target_uri string"
 
 
@@ -100,27 +105,71 @@ class RollingFiles:
             self.done.append((name, self.size, self.records, self.sha1.hexdigest()))
             self.out = None
 
+    def finished(self) -> list[tuple]:
+        """Close the last file; a manifest row for each file."""
+        self.close()
+        return self.done
 
-def write_archive(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES) -> DataFrame:
-    """Write ``(page_id, url, payload, refers_to)`` as WARC files into ``folder``; the plan of their manifest."""
+
+def range_borders(spark: SparkSession, sizes: DataFrame, range_bytes: int) -> np.ndarray:
+    """The least id of each range of about ``range_bytes``, from exact sums over ``(page_id, bytes)``.
+
+    Borders depend on ids and sizes alone.  Sums run within parts of the ids and
+    are moved on by the parts before, however the ids were dealt.
+    """
+    by_id = sizes.where("page_id is not null").groupBy("page_id").agg(F.sum(F.col("bytes") + RECORD_BYTES).alias("bytes"))
+    parts = by_id.repartitionByRange("page_id").withColumn("part", F.spark_partition_id())
+    parts = spark.read.parquet(write_version(parts, workspace(spark), "page_sizes"))
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # over one row for each part
+    starts = parts.groupBy("part").agg(F.sum("bytes").alias("all")).select("part", F.coalesce(F.sum("all").over(earlier), F.lit(0)).alias("start"))
+    before = F.sum("bytes").over(Window.partitionBy("part").orderBy("page_id")) - F.col("bytes")
+    placed = parts.withColumn("before", before).join(starts, "part")
+    least = placed.groupBy(F.floor((F.col("start") + F.col("before")) / range_bytes).alias("range")).agg(F.min("page_id").alias("page_id"))
+    return np.array(sorted(r["page_id"] for r in least.collect()), np.int64)
+
+
+def write_archive(spark: SparkSession, pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """Write ``(page_id, url, payload)`` as WARC files into ``folder``; the plan of their manifest.
+
+    Payloads move once, to the task of their range.  Which pages refer to
+    another is found from digests, and arrives there as rows of its own, ahead
+    of the page it is for.
+    """
+    body = F.coalesce("payload", F.lit(""))
+    digests = pages.select("page_id", F.octet_length(body).alias("bytes"), F.when(F.octet_length(body) >= REVISIT_BYTES, F.sha1(body)).alias("digest"))
+    digests = spark.read.parquet(write_version(digests, workspace(spark), "page_digests"))
+    borders = range_borders(spark, digests, range_bytes)
+
+    @F.arrow_udf("int")
+    def range_of(ids: pa.Array) -> pa.Array:
+        return pa.array(np.maximum(np.searchsorted(borders, pc.fill_null(ids, -(1 << 63)).to_numpy(), side="right") - 1, 0), pa.int32())
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files = RollingFiles(folder, f"pages-{TaskContext.get().partitionId():06d}", file_bytes)
-        last, repeat = object(), 0
+        files, here, last, done = None, None, object(), []
         for batch in batches:
-            for page_id, url, payload, refers_to in zip(*(column for column in batch.columns)):
-                page_id = page_id.as_py()
-                repeat = repeat + 1 if page_id == last else 0
-                last = page_id
-                files.write(page_record(page_id, repeat, url.as_py(), payload.as_py().encode(), refers_to.as_py()))
-        files.close()
-        names = ["file", "bytes", "records", "sha1"]
-        yield pa.RecordBatch.from_pylist([dict(zip(names, (row[0], row[1], row[2], row[3]))) for row in files.done], pa.schema(
-            [("file", pa.string()), ("bytes", pa.int64()), ("records", pa.int64()), ("sha1", pa.string())]))
-
-    ordered = pages.select("page_id", "url", F.coalesce("payload", F.lit("")).alias("payload"), "refers_to")
-    ranged = ordered.repartitionByRange("page_id", "url").sortWithinPartitions("page_id", "url", "payload", "refers_to")
-    return ranged.mapInArrow(write, MANIFEST)
+            for number, page_id, url, payload, digest, keeper in zip(*(column for column in batch.columns)):
+                number, page_id, digest = number.as_py(), page_id.as_py(), digest.as_py()
+                if number != here:
+                    done += files.finished() if files else []
+                    files, here = RollingFiles(folder, f"pages-{number:06d}", file_bytes), number
+                if page_id != last:
+                    last, repeat, keepers = page_id, 0, {}
+                if digest is not None:
+                    keepers[digest] = keeper.as_py()
+                    continue
+                data = payload.as_py().encode()
+                refers_to = keepers.get(hashlib.sha1(data).hexdigest()) if keepers else None
+                files.write(page_record(page_id, repeat, url.as_py(), data, refers_to))
+                repeat += 1
+        done += files.finished() if files else []
+        yield pa.RecordBatch.from_pylist([dict(zip(MANIFEST_SCHEMA.names, row)) for row in done], MANIFEST_SCHEMA)
+
+    none = F.lit(None)
+    rows = pages.select("page_id", "url", body.alias("payload"), none.cast("string").alias("digest"), none.cast("long").alias("keeper"))
+    notes = references(digests).select("page_id", none.cast("string").alias("url"), none.cast("string").alias("payload"), "digest", "keeper")
+    ranged = rows.unionByName(notes).select(range_of("page_id").alias("range"), "*")
+    order = ["range", "page_id", F.col("digest").isNull(), "url", "payload"]
+    return ranged.repartitionByRange(max(1, len(borders)), "range").sortWithinPartitions(*order).mapInArrow(write, MANIFEST)
 
 
 def records_in(stream) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -179,17 +228,14 @@ def read_archive(manifest: DataFrame, folder: str) -> DataFrame:
                         rows = []
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return manifest.select("file").repartition("file").mapInArrow(read, RECORDS)
+    return manifest.select("file").repartition(max(1, manifest.count()), "file").mapInArrow(read, RECORDS)
 
 
-def with_references(pages: DataFrame) -> DataFrame:
-    """Add ``refers_to``: the page that keeps the payload, for pages whose equal payload is left out."""
-    body = F.coalesce("payload", F.lit(""))
-    keyed = pages.withColumn("_digest", F.when(F.octet_length(body) >= REVISIT_BYTES, F.sha1(body)))
-    keeper = keyed.where("_digest is not null").groupBy("_digest").agg(
-        F.max("page_id").alias("_keeper"), F.count("*").alias("n")).where("n > 1").drop("n")
-    return keyed.join(keeper, "_digest", "left").withColumn(
-        "refers_to", F.when(F.col("page_id").isNull() | (F.col("_keeper") != F.col("page_id")), F.col("_keeper"))).drop("_digest", "_keeper")
+def references(digests: DataFrame) -> DataFrame:
+    """``(page_id, digest, keeper)`` for pages whose equal payload is left out; ``keeper`` is the page that has it."""
+    large = digests.where("digest is not null")
+    keepers = large.groupBy("digest").agg(F.max("page_id").alias("keeper"), F.count("*").alias("n")).where("n > 1").drop("n")
+    return large.join(keepers, "digest").where("keeper is not null and not (page_id <=> keeper)").select("page_id", "digest", "keeper").distinct()
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,5 +243,5 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     base = workspace(spark)
     folder = new_version(base, "warc")
     pages = read_table(spark, data_dir, "pages").select("page_id", "url", F.col("html").alias("payload"))
-    manifest = write_version(write_archive(with_references(pages), folder), base, "warc_manifest")
+    manifest = write_version(write_archive(spark, pages, folder), base, "warc_manifest")
     return read_archive(spark.read.parquet(manifest), folder)

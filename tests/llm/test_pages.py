@@ -17,15 +17,33 @@ def test_archive_round_trip_with_revisits(spark):
 
 
 def test_archives_are_equal_and_roll_by_size(spark, tmp_path):
-    rows = [(k, f"http://h/{k}", words(k, 300), None) for k in range(40)] + [(None, None, None, None)]
-    pages = spark.createDataFrame(rows, "page_id long, url string, payload string, refers_to long")
-    first, second = ([tuple(r) for r in warc_archive.write_archive(pages, f"file://{tmp_path}/{k}", 4000).orderBy("file").collect()] for k in "ab")
+    rows = [(k * k, f"http://h/{k}", words(k, 300)) for k in range(40)] + [(None, None, None)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, payload string")
+    first, second = ([tuple(r) for r in warc_archive.write_archive(spark, dealt, f"file://{tmp_path}/{k}", 4000, 20_000).orderBy("file").collect()]
+                     for k, dealt in {"a": pages, "b": pages.orderBy("url").repartition(5)}.items())
     assert first == second and len(first) > 10 and sum(r[2] for r in first) == 41
     for name, size, _, sha1 in first:
         data = (tmp_path / "a" / name).read_bytes()
         assert (len(data), hashlib.sha1(data).hexdigest()) == (size, sha1) and data == (tmp_path / "b" / name).read_bytes()
 
 
+def test_whole_archives_are_equal_and_read_by_many_tasks(spark, medium_dir, tmp_path):
+    pages = spark.read.parquet(f"{medium_dir}/pages.parquet").withColumnRenamed("html", "payload")
+    write = lambda rows, name: warc_archive.write_archive(spark, rows, f"file://{tmp_path}/{name}", 60_000, 400_000)
+    first = write(pages, "a").collect()
+    assert sorted(first) == sorted(write(pages.repartition(13), "b").collect()) and len(first) > 5
+    manifest = spark.createDataFrame(first)
+    read = warc_archive.read_archive(manifest, f"file://{tmp_path}/a")
+    assert read.count() == pages.count() and read.rdd.getNumPartitions() == len(first)
+
+
+def test_revisits_of_repeated_ids(spark):
+    a, b = words(1, 400), words(2, 400)
+    found = warc_archive.archived_pages(spark, folder(spark, pages=[(1, "u", a), (1, "v", b), (2, "w", a), (2, "x", a), (None, "y", b)])).collect()
+    assert sorted((str(r["page_id"]), r["record_type"], r["refers_to"]) for r in found) == [
+        ("1", "response", None), ("1", "revisit", 2), ("2", "response", None), ("2", "response", None), ("None", "revisit", 1)]
+
+
 def test_hosts_paths_and_rules(spark):
     cases = [
         ("HTTP://News.Example.NET/en/1?q#f", "news.example.net", "/en/1", "example.net/en/", "allow"),
