@@ -7,9 +7,10 @@ transition weights make neighbours agree.  Forward-backward gives the
 probability of each language for each word, and a text gets the language with
 the highest mean probability over its words.
 
-The model is fitted on the caller from at most ``SAMPLE_TEXTS`` labelled texts,
-chosen by a hash of their id.  Their words are rearranged into sequences that
-switch language, so transitions are learned as well.  Tasks label whole texts.
+The model is fitted on the caller from at most ``LANGUAGE_TEXTS`` labelled texts
+of each language, chosen by a hash of their id; of a long text a piece is used.
+Their words are rearranged into sequences that switch language, so transitions
+are learned as well.  Tasks label whole texts.
 
 Defined results: a null text, or one without a letter, is ``und`` with score 0;
 so is every text if there is nothing to learn from.  Repeated rows are labelled alike.
@@ -22,14 +23,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loyalist.llm.text_batches import split_words, starts_of, text_slices
 from loyalist.sources.tables import read_table
 
-SAMPLE_TEXTS = 1_000
-SAMPLE_TEXT_CHARS = 20_000  # longer texts aren't used for learning
+LANGUAGE_TEXTS = 250
+PIECE_CHARS = 8_000  # longest piece of a text that is learned from
 TABLE = 1 << 16  # weights of hashed n-grams
 NGRAMS = (2, 3, 4)
 LEXICON_COUNT = 5
@@ -199,12 +200,21 @@ def fit(texts: list[str], labels: list[str], seed: int = 7) -> LanguageCrf | Non
 
 
 def learn(documents: DataFrame, id_: str = "doc_id", text: str = "text", lang: str = "lang",
-          sample: int = SAMPLE_TEXTS) -> LanguageCrf | None:
-    """Fit on at most ``sample`` of the labelled documents; None if none has a label and letters."""
-    rows = (documents.where(F.col(lang).isNotNull() & (F.length(text).between(1, SAMPLE_TEXT_CHARS)))
-            .select(F.col(text).alias("text"), F.col(lang).alias("lang"), F.xxhash64(id_).alias("place"))
-            .orderBy("place", "lang", "text").limit(sample).collect())
-    return fit([r["text"] for r in rows], [r["lang"] for r in rows]) if rows else None
+          sample: int = LANGUAGE_TEXTS) -> LanguageCrf | None:
+    """Fit on at most ``sample`` labelled documents of each language; None if none has a label and letters."""
+    labelled = documents.where(F.col(lang).isNotNull() & (F.length(text) > 0))
+    known = {r["lang"]: r["count"] for r in labelled.groupBy(F.col(lang).alias("lang")).count().collect()}
+    if not known:
+        return None
+    # rows whose hash lies below their language's bound: about twice the sample, so few rows leave each task
+    bound = F.create_map(*[F.lit(x) for name, n in known.items() for x in (name, min(1.0, 2 * sample / n))])[F.col(lang)]
+    place = F.xxhash64(id_)
+    chosen = labelled.where(F.pmod(place, F.lit(1 << 32)) < bound * float(1 << 32))
+    start = F.pmod(place, F.greatest(F.length(text) - PIECE_CHARS, F.lit(0)) + 1).cast("int") + 1
+    pieces = chosen.select(F.substr(F.col(text), start, F.lit(PIECE_CHARS)).alias("text"), F.col(lang).alias("lang"), place.alias("place"))
+    first = Window.partitionBy("lang").orderBy("place", "text")
+    rows = pieces.withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= sample).orderBy("place", "lang", "text").collect()
+    return fit([r["text"] for r in rows], [r["lang"] for r in rows])
 
 
 def identify(spark: SparkSession, model: LanguageCrf | None, text: Column) -> Column:

@@ -214,8 +214,12 @@ def fit(measures: np.ndarray, labels: np.ndarray) -> AdditiveModel:
 
 def learn(measured_docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_ROWS) -> AdditiveModel:
     """Fit on at most ``sample`` documents of ``(doc_id, measures)`` that have a quality label."""
-    marks = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    rows = (measured_docs.join(marks, "doc_id").select("measures", "quality", F.xxhash64("doc_id").alias("place"))
+    marked = labels.where(F.col("quality").isin(0, 1))
+    # rows whose hash lies below a bound: about twice the sample, so few rows leave each task
+    bound = min(1.0, 2 * sample / max(1, measured_docs.join(marked, "doc_id", "left_semi").count()))
+    chosen = lambda rows: rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 32)) < bound * float(1 << 32))
+    marks = chosen(marked).groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    rows = (chosen(measured_docs).join(marks, "doc_id").select("measures", "quality", F.xxhash64("doc_id").alias("place"))
             .orderBy("place", "measures").limit(sample).collect())
     measures = np.array([r["measures"] for r in rows], np.float32).reshape(-1, len(MEASURES))
     return fit(measures, np.array([r["quality"] for r in rows], float))
