@@ -14,11 +14,11 @@ replacement character.
 
 from __future__ import annotations
 
-import functools
 import json
 import os
 import re
 from array import array
+from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -174,11 +174,6 @@ class BytePairCodec:
             return pa.array([row.decode("utf-8", "replace") for row in joined.to_pylist()], pa.string())
 
 
-@functools.lru_cache(maxsize=2)
-def _codec(vocabulary: str) -> BytePairCodec:
-    return BytePairCodec(vocabulary)
-
-
 def read_vocabulary(path: str) -> str:
     """The vocabulary file's text; tasks receive it as a broadcast, so only the caller needs the file."""
     with open(path, encoding="utf-8") as file:
@@ -190,9 +185,10 @@ def encode(spark: SparkSession, text: Column, vocabulary: str) -> Column:
     shared = spark.sparkContext.broadcast(vocabulary)
 
     @F.arrow_udf("array<int>")
-    def token_ids(texts: pa.Array) -> pa.Array:
-        codec = _codec(shared.value)
-        return pa.concat_arrays([codec.encode_all(part) for part in text_slices(texts)] or [pa.array([], pa.list_(pa.int32()))])
+    def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = BytePairCodec(shared.value)  # lives as long as the task, so an idle worker holds no chunks
+        for texts in batches:
+            yield pa.concat_arrays([codec.encode_all(part) for part in text_slices(texts)] or [pa.array([], pa.list_(pa.int32()))])
 
     return token_ids.asNondeterministic()(text)
 
@@ -202,11 +198,11 @@ def decode(spark: SparkSession, ids: Column, vocabulary: str) -> Column:
     shared = spark.sparkContext.broadcast(vocabulary)
 
     @F.arrow_udf("string")
-    def decoded(rows: pa.Array) -> pa.Array:
-        codec = _codec(shared.value)
-        step = 2_000
-        parts = [codec.decode_all(rows.slice(k, step)) for k in range(0, len(rows), step)]
-        return pa.concat_arrays(parts or [pa.array([], pa.string())])
+    def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec, step = BytePairCodec(shared.value), 2_000
+        for rows in batches:
+            parts = [codec.decode_all(rows.slice(k, step)) for k in range(0, len(rows), step)]
+            yield pa.concat_arrays(parts or [pa.array([], pa.string())])
 
     return decoded.asNondeterministic()(ids)
 
@@ -216,13 +212,14 @@ def round_trip(spark: SparkSession, text: Column, vocabulary: str) -> Column:
     shared = spark.sparkContext.broadcast(vocabulary)
 
     @F.arrow_udf("struct<ids array<int>, decoded string>")
-    def both(texts: pa.Array) -> pa.Array:
-        codec, ids, decoded = _codec(shared.value), [], []
-        for part in text_slices(texts):
-            ids.append(codec.encode_all(part))
-            decoded.append(codec.decode_all(ids[-1]))
-        columns = [pa.concat_arrays(ids or [pa.array([], pa.list_(pa.int32()))]), pa.concat_arrays(decoded or [pa.array([], pa.string())])]
-        return pa.StructArray.from_arrays(columns, ["ids", "decoded"])
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = BytePairCodec(shared.value)
+        for texts in batches:
+            ids, decoded = [pa.array([], pa.list_(pa.int32()))], [pa.array([], pa.string())]
+            for part in text_slices(texts):
+                ids.append(codec.encode_all(part))
+                decoded.append(codec.decode_all(ids[-1]))
+            yield pa.StructArray.from_arrays([pa.concat_arrays(ids), pa.concat_arrays(decoded)], ["ids", "decoded"])
 
     return both.asNondeterministic()(text)
 

@@ -36,6 +36,7 @@ NGRAMS = (2, 3, 4)
 LEXICON_COUNT = 5
 SEQUENCE = 64
 STEPS = 30
+LABELLED_BYTES = 2 << 20  # of text that a task labels at once; its numbers take about fifteen times that
 UNKNOWN = "und"
 
 
@@ -224,7 +225,7 @@ def identify(spark: SparkSession, model: LanguageCrf | None, text: Column) -> Co
     @F.arrow_udf("struct<lang string, score double>")
     def labelled(texts: pa.Array) -> pa.Array:
         names, scores = [], []
-        for part in text_slices(texts):
+        for part in text_slices(texts, LABELLED_BYTES):
             field = shared.value
             if field is None:
                 names += [UNKNOWN] * len(part)
