@@ -107,9 +107,15 @@ def check_distinct_edges(edges: list, what: str) -> None:
 
 
 def minmax_scale(c: str | Column, lo, hi) -> Column:
-    """Scale to [0, 1] as ``x * s - lo * s`` with ``s = 1 / (hi - lo)``, or 1 when hi == lo; NaN is missing."""
+    """Scale to [0, 1] as ``x * s - lo * s`` with ``s = 1 / (hi - lo)``, or 1 when hi == lo; NaN is missing.
+
+    The bounds are numbers, or double columns.
+    """
     if lo is None or hi is None:
         return F.lit(None).cast("double")
-    s = 1.0 if hi == lo else 1.0 / (float(hi) - float(lo))
     value = F.nanvl(_col(c).cast("double"), F.lit(None).cast("double"))
+    if isinstance(lo, Column):
+        scale = F.when(hi == lo, 1.0).otherwise(F.try_divide(F.lit(1.0), hi - lo))
+        return value * scale - lo * scale
+    s = 1.0 if hi == lo else 1.0 / (float(hi) - float(lo))
     return value * F.lit(s) - F.lit(float(lo) * s)

@@ -21,12 +21,19 @@ from loyalist.plans import quality
 from loyalist.plans import sql_reports as q
 from loyalist.plans import statistics as st
 from loyalist.plans import snapshot as snap
+from loyalist.plans import delivered
+from loyalist.plans import history as hist
 from loyalist.plans.pipeline import (
+    base_statistics,
+    customer_clusters,
+    customer_events,
+    feature_editions,
     register_features,
     feature_tables,
     features,
     refreshed_features,
     refreshed_state,
+    scored_leavers,
     snapshot,
 )
 from loyalist.sources import snapshot_files
@@ -250,9 +257,50 @@ def change_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How customers move between segments once the change feed is applied."""
-    return r.segment_migration(features(spark, data_dir), refresh_customer_features(spark, data_dir))
+    return r.segment_migration(features(spark, data_dir), spark.read.parquet(refreshed_features(spark, data_dir).features_path))
 
 
 def tier_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How customers move between value tiers once the change feed is applied and features refitted."""
-    return r.tier_migration(features(spark, data_dir), refresh_customer_features(spark, data_dir))
+    return r.tier_migration(features(spark, data_dir), spark.read.parquet(refreshed_features(spark, data_dir).features_path))
+
+# ---------------------------------------------------------------- history
+
+
+def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every customer with the time it was valid."""
+    return hist.versions(customer_events(spark, data_dir))
+
+
+def customer_feature_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table as of every month end, kept under its own name."""
+    return feature_editions(spark, data_dir)
+
+
+def promo_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly retention of customers by joining month and promo use."""
+    return hist.promo_retention(customer_events(spark, data_dir))
+
+
+# ---------------------------------------------------------------- scoring and clustering
+
+
+def churn_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every present customer's chance of leaving within the next month."""
+    return scored_leavers(spark, data_dir, "churn_risk")
+
+
+def promo_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every present customer's chance of leaving with and without promo codes."""
+    return scored_leavers(spark, data_dir, "promo_sensitivity")
+
+
+def score_delivered_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features of every accepted line of the delivered files, under the customer base's statistics."""
+    accepted = ingest_snapshot_files(spark, data_dir)
+    return delivered.score_delivered(accepted, *base_statistics(spark, data_dir))
+
+
+def cluster_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers in five groups by history, cadence, spend and rating."""
+    return customer_clusters(spark, data_dir)

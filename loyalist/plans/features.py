@@ -12,6 +12,8 @@ customer is a narrow projection with no further shuffle or join.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,33 +48,36 @@ QUARTILES = [0.25, 0.5, 0.75]
 # ---------------------------------------------------------------- cleaning
 
 
-def impute_group_median(df: DataFrame, col: str, by: str) -> DataFrame:
+def impute_group_median(df: DataFrame, col: str, by: str | list[str]) -> DataFrame:
     """Fill a missing value with the median of its group's non-null values.
 
     A null group key, or a group with no values, leaves the value missing.
     Only the rows that miss a value are joined to the medians, so a table that
     is nearly complete is never shuffled by its groups.
     """
-    medians = (
-        df.where(F.col(by).isNotNull())
-        .groupBy(by)
-        .agg(F.median(col).alias("_group_median"))
-    )
-    fillable = F.col(col).isNull() & F.col(by).isNotNull()
+    by = [by] if isinstance(by, str) else by
+    grouped = reduce(and_, [F.col(c).isNotNull() for c in by])
+    medians = df.where(grouped).groupBy(*by).agg(F.median(col).alias("_group_median"))
+    fillable = F.col(col).isNull() & grouped
     filled = df.where(fillable).join(medians, by, "left").withColumn(col, F.col("_group_median"))
     return df.where(~fillable).unionByName(filled.select(*df.columns))
 
 
-def clean_snapshot(snapshot: DataFrame) -> DataFrame:
+def clean_snapshot(snapshot: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
     """Impute ratings, standardise labels, merge cadence synonyms, encode flags.
 
     The rating median is taken per raw (uncleaned) category, before labels are
-    standardised, so differently typed categories keep separate medians.
+    standardised, so differently typed categories keep separate medians.  It is
+    taken anew for each value of the columns ``within``, which are kept.
     """
-    base = snapshot.select(*S.SNAPSHOT_COLUMNS).withColumn(
+    base = snapshot.select(*within, *S.SNAPSHOT_COLUMNS).withColumn(
         "review_rating", nan_to_null("review_rating")
     )
-    imputed = impute_group_median(base, "review_rating", "category")
+    return clean_labels(impute_group_median(base, "review_rating", [*within, "category"]))
+
+
+def clean_labels(imputed: DataFrame) -> DataFrame:
+    """Standardise labels, merge cadence synonyms and encode the yes/no fields as flags."""
     cleaned = imputed.withColumns({c: standardize_label(c) for c in S.LABEL_COLUMNS})
     cleaned = cleaned.withColumn(
         "purchase_frequency", merge_synonyms("purchase_frequency", S.FREQUENCY_SYNONYMS)
@@ -163,7 +168,7 @@ def segment_from_score(score: str | Column, q50, q75, promo: str = "promo_flag")
 
 @dataclass(frozen=True)
 class ValueFit:
-    """Round-one statistics over the cleaned snapshot."""
+    """Round-one statistics over the cleaned snapshot, as numbers or as columns that hold them."""
 
     ranges: dict  # column -> (min, max) over non-null values
     history_median: float | None
@@ -172,7 +177,7 @@ class ValueFit:
 
 @dataclass(frozen=True)
 class SegmentFit:
-    """Round-two statistics over the scored rows."""
+    """Round-two statistics over the scored rows, as numbers or as columns that hold them."""
 
     ltv_quartiles: list | None
     loyalty_q50: float | None
@@ -187,25 +192,44 @@ SCALED = {
 }
 
 
-def fit_values(cleaned: DataFrame) -> ValueFit:
-    """One aggregation over all customers: ranges, history median and quartiles."""
-    with_freq = cleaned.select(
-        "previous_purchases", "purchase_amount", "review_rating",
-        frequency_score().alias("freq_score"),
-    )
+def value_statistics() -> list[Column]:
+    """Aggregates of the cleaned snapshot: ranges, history median and quartiles."""
+    sources = {src: frequency_score() if src == "freq_score" else F.col(src) for src in SCALED.values()}
     aggs = []
-    for src in SCALED.values():
-        known = F.nanvl(F.col(src).cast("double"), F.lit(None).cast("double"))
+    for src, value in sources.items():
+        known = F.nanvl(value.cast("double"), F.lit(None).cast("double"))
         aggs += [F.min(known).alias(f"min_{src}"), F.max(known).alias(f"max_{src}")]
-    aggs += [
+    return aggs + [
         F.median("previous_purchases").alias("history_median"),
         F.percentile("previous_purchases", QUARTILES).alias("history_quartiles"),
     ]
-    row = with_freq.agg(*aggs).first()
+
+
+def segment_statistics() -> list[Column]:
+    """Aggregates of the scored rows: value-score quartiles and the loyalty flag's q50/q75."""
+    return [
+        F.percentile("ltv_score", QUARTILES).alias("ltv_q"),
+        F.percentile("is_loyal_behavioral", [0.5, 0.75]).alias("loyal_q"),
+    ]
+
+
+def fit_values(cleaned: DataFrame) -> ValueFit:
+    """One aggregation over all customers: ranges, history median and quartiles."""
+    row = cleaned.agg(*value_statistics()).first()
     ranges = {src: (row[f"min_{src}"], row[f"max_{src}"]) for src in SCALED.values()}
     return ValueFit(ranges, row["history_median"], row["history_quartiles"])
 
 
+def quartile_labels(c: str | Column, edges: list | None, labels: list[str], what: str) -> Column:
+    """Quartile of a value; repeated edges fail, or give null where the edges are columns."""
+    if edges is None:
+        return F.lit(None).cast("string")
+    if isinstance(edges[0], Column):
+        return F.when((edges[0] < edges[1]) & (edges[1] < edges[2]), bin_by_edges(c, edges, labels))
+    check_distinct_edges(edges, what)
+    return bin_by_edges(c, edges, labels)
+
+
 def score_customers(cleaned: DataFrame, fit: ValueFit) -> DataFrame:
     """Add every feature that needs only round-one statistics."""
     m = fit.history_median
@@ -233,33 +257,22 @@ def score_customers(cleaned: DataFrame, fit: ValueFit) -> DataFrame:
         }
     )
     scored = scored.withColumn("commitment_score", commitment_score())
-    if fit.history_quartiles is not None:
-        check_distinct_edges(fit.history_quartiles, "previous_purchases")
-        tenure = bin_by_edges(prev, fit.history_quartiles, S.TENURE_LABELS)
-    else:
-        tenure = F.lit(None).cast("string")
+    tenure = quartile_labels(prev, fit.history_quartiles, S.TENURE_LABELS, "previous_purchases")
     return scored.withColumn("tenure_quartile", tenure)
 
 
 def fit_segments(scored: DataFrame) -> SegmentFit:
     """One aggregation: value-score quartiles and the loyalty flag's q50/q75."""
-    row = scored.agg(
-        F.percentile("ltv_score", QUARTILES).alias("ltv_q"),
-        F.percentile("is_loyal_behavioral", [0.5, 0.75]).alias("loyal_q"),
-    ).first()
+    row = scored.agg(*segment_statistics()).first()
     lq = row["loyal_q"]
     return SegmentFit(
         row["ltv_q"], lq[0] if lq else None, lq[1] if lq else None
     )
 
 
-def assign_tiers(scored: DataFrame, fit: SegmentFit) -> DataFrame:
-    """Add the value tier and the marketing segment."""
-    if fit.ltv_quartiles is not None:
-        check_distinct_edges(fit.ltv_quartiles, "ltv_score")
-        tier = bin_by_edges("ltv_score", fit.ltv_quartiles, S.TIER_LABELS)
-    else:
-        tier = F.lit(None).cast("string")
+def assign_tiers(scored: DataFrame, fit: SegmentFit, within: tuple[str, ...] = ()) -> DataFrame:
+    """Add the value tier and the marketing segment; the columns ``within`` are kept."""
+    tier = quartile_labels("ltv_score", fit.ltv_quartiles, S.TIER_LABELS, "ltv_score")
     out = scored.withColumns(
         {
             "ltv_tier": tier,
@@ -268,7 +281,7 @@ def assign_tiers(scored: DataFrame, fit: SegmentFit) -> DataFrame:
             ),
         }
     )
-    return out.select(*S.FEATURE_COLUMNS)
+    return out.select(*within, *S.FEATURE_COLUMNS)
 
 
 def build_features(cleaned: DataFrame) -> DataFrame:
@@ -277,6 +290,22 @@ def build_features(cleaned: DataFrame) -> DataFrame:
     return assign_tiers(scored, fit_segments(scored))
 
 
+def build_features_within(cleaned: DataFrame, key: str) -> DataFrame:
+    """The feature table of each value of ``key``, every statistic fitted over its rows alone.
+
+    ``key`` has few values (months, say): the fits are one row for each and are
+    sent to all tasks.  Where quartile edges coincide, their label is null.
+    """
+    values = cleaned.groupBy(key).agg(*value_statistics())
+    value_fit = ValueFit(
+        {src: (F.col(f"min_{src}"), F.col(f"max_{src}")) for src in SCALED.values()},
+        F.col("history_median"), [F.col("history_quartiles")[k] for k in range(3)])
+    scored = score_customers(cleaned.join(F.broadcast(values), key), value_fit)
+    segments = scored.groupBy(key).agg(*segment_statistics())
+    segment_fit = SegmentFit([F.col("ltv_q")[k] for k in range(3)], F.col("loyal_q")[0], F.col("loyal_q")[1])
+    return assign_tiers(scored.join(F.broadcast(segments), key), segment_fit, (key,))
+
+
 def ltv_segments(f: DataFrame) -> DataFrame:
     """Five-way segmentation driven by the continuous value score."""
     row = f.agg(F.percentile("ltv_score", [0.5, 0.75]).alias("q")).first()

@@ -1,15 +1,19 @@
-"""The materialised feature job and the per-session table registry.
+"""The materialised jobs, each run once for each state of the delivered tables.
 
-``build_customer_features`` runs the whole job once: the current snapshot is
+``build_customer_features`` runs the whole job: the current snapshot is
 written as a table, the feature table is written as a new version, the export
-(header, two working columns left out) is written beside it, and the export
-is registered as the view ``customer_features``.  Reports read the written
-Parquet table, so each of them scans only the columns it uses and none of them
-repeats the deduplication shuffle or the fits.
+(header, two working columns left out) is written beside it, and the name
+``customer_features`` is switched to the new version for all sessions.  Reports
+read the written Parquet table, so each of them scans only the columns it uses
+and none of them repeats the deduplication shuffle or the fits.
+
+Tables that keep a state (history, statistics, models) lie in a folder of their
+own for each data folder, see :func:`tables_folder`.
 """
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -18,11 +22,15 @@ from pyspark.sql import DataFrame, SparkSession
 from loyalist import schema as S
 from loyalist.plans.features import build_features, clean_snapshot
 from loyalist.plans.snapshot import current_snapshot
+from loyalist.plans import churn, clusters, delivered
+from loyalist.plans import history as h
+from loyalist.sources.named_tables import NamedTable, attach_tables, lasting_folder, name_files
 from loyalist.sources.tables import (
     new_version,
     publish,
     read_table,
     table_path,
+    table_stamp,
     workspace,
     write_version,
 )
@@ -54,13 +62,22 @@ def write_feature_tables(spark: SparkSession, snapshot: DataFrame, base: str) ->
     cleaned.unpersist()
     exported = spark.read.parquet(features_path).drop(*S.EXPORT_EXCLUDED)
     export_path = write_version(exported, base, "customer_features_export", "csv", header="true")
-    register_features(spark, features_path)
     return features_path, export_path
 
 
 def register_features(spark: SparkSession, features_path: str) -> None:
-    """Point the view ``customer_features`` at a written feature table, without its working columns."""
-    spark.read.parquet(features_path).drop(*S.EXPORT_EXCLUDED).createOrReplaceTempView(FEATURE_VIEW)
+    """Switch the name ``customer_features`` to a written feature table, without its working columns."""
+    name_files(spark, FEATURE_VIEW, features_path, [c for c in S.FEATURE_COLUMNS if c not in S.EXPORT_EXCLUDED])
+
+
+def tables_folder(spark: SparkSession, data_dir: str) -> str:
+    """The folder of the tables kept for one data folder."""
+    return f"{lasting_folder(spark)}/customers-{hashlib.md5(table_path(data_dir, '').encode()).hexdigest()[:12]}"
+
+
+def attach_customer_tables(spark: SparkSession, data_dir: str) -> list[str]:
+    """Make the tables kept for a data folder known by name to a new session; the names."""
+    return attach_tables(spark, tables_folder(spark, data_dir))
 
 
 def run_feature_job(spark: SparkSession, rows: DataFrame, base: str | None = None) -> FeatureTables:
@@ -69,15 +86,16 @@ def run_feature_job(spark: SparkSession, rows: DataFrame, base: str | None = Non
     snapshot_path = write_version(current_snapshot(rows), base, "current_snapshot")
     snapshot = publish(spark, snapshot_path, SNAPSHOT_VIEW)
     features_path, export_path = write_feature_tables(spark, snapshot, base)
+    register_features(spark, features_path)
     return FeatureTables(snapshot_path, features_path, export_path)
 
 
-_RUNS: dict[tuple[str, str], FeatureTables] = {}
+_RUNS: dict[tuple, FeatureTables] = {}
 
 
 def feature_tables(spark: SparkSession, data_dir: str) -> FeatureTables:
-    """The feature tables for a data folder, built once per Spark application."""
-    key = (spark.sparkContext.applicationId, table_path(data_dir, "shopper_rows"))
+    """The feature tables for a data folder, built anew when its rows have changed."""
+    key = table_stamp(spark, data_dir, "shopper_rows")
     if key not in _RUNS:
         _RUNS[key] = run_feature_job(spark, read_table(spark, data_dir, "shopper_rows"))
     return _RUNS[key]
@@ -96,46 +114,117 @@ def snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- change feed
 
 
-_STATES: dict[tuple[str, str], str] = {}
-_REFRESHED: dict[tuple[str, str], FeatureTables] = {}
+_STATES: dict[tuple, str] = {}
+_REFRESHED: dict[tuple, FeatureTables] = {}
+
+
+def _change_stamp(spark: SparkSession, data_dir: str) -> tuple:
+    return table_stamp(spark, data_dir, "shopper_rows") + table_stamp(spark, data_dir, "shopper_changes")
 
 
 def run_refresh_job(spark: SparkSession, snapshot_df: DataFrame, changes: DataFrame, state_dir: str) -> str:
     """Merge the change feed into the state kept in ``state_dir``; returns the new version's path.
 
-    The state holds one winning event per customer, deletes included.  The first
-    run starts it from the snapshot; later runs merge their feed on top of what
-    is stored, and a feed that was merged before changes nothing.
+    The state holds one winning event per customer, deletes included.  Every run
+    merges its snapshot and its feed on top of what is stored, so rows delivered
+    since count too, and whatever was merged before changes nothing.
     """
     from loyalist.plans.snapshot import change_events, merge_into_state, snapshot_events
     from loyalist.sources.versioned import VersionedTable
 
     state = VersionedTable(spark, state_dir)
-    events, stored = change_events(changes), state.current_sequence()
-    if stored is None:
-        events = snapshot_events(snapshot_df).unionByName(events)
-    return merge_into_state(spark, state, events, (stored or 0) + 1)
+    events = snapshot_events(snapshot_df).unionByName(change_events(changes))
+    return merge_into_state(spark, state, events, (state.current_sequence() or 0) + 1)
 
 
 def refreshed_state(spark: SparkSession, data_dir: str) -> str:
-    """Path of the merged snapshot state for a data folder, built once per application."""
-    key = (spark.sparkContext.applicationId, table_path(data_dir, "shopper_changes"))
+    """Path of the merged snapshot state kept for a data folder; merged again when its tables have changed."""
+    key = _change_stamp(spark, data_dir)
     if key not in _STATES:
         _STATES[key] = run_refresh_job(
             spark, snapshot(spark, data_dir), read_table(spark, data_dir, "shopper_changes"),
-            new_version(workspace(spark), "snapshot_state"),
+            f"{tables_folder(spark, data_dir)}/snapshot_state",
         )
     return _STATES[key]
 
 
 def refreshed_features(spark: SparkSession, data_dir: str) -> FeatureTables:
-    """Feature tables refitted over the refreshed snapshot, built once per application."""
+    """Feature tables refitted over the refreshed snapshot."""
     from loyalist.plans.snapshot import live_rows
 
-    key = (spark.sparkContext.applicationId, table_path(data_dir, "shopper_changes"))
+    key = _change_stamp(spark, data_dir)
     if key not in _REFRESHED:
         state_path = refreshed_state(spark, data_dir)
         live = live_rows(spark.read.parquet(state_path))
         features_path, export_path = write_feature_tables(spark, live, workspace(spark))
         _REFRESHED[key] = FeatureTables(state_path, features_path, export_path)
     return _REFRESHED[key]
+
+
+# ---------------------------------------------------------------- history
+
+
+_HISTORIES: dict[tuple, None] = {}
+_EDITIONS: dict[tuple, None] = {}
+
+
+def customer_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored history table, with the rows and changes of a data folder merged in."""
+    table, key = NamedTable(spark, tables_folder(spark, data_dir), "customer_history_events"), _change_stamp(spark, data_dir)
+    if key not in _HISTORIES:
+        h.merge_history(table, read_table(spark, data_dir, "shopper_rows"), read_table(spark, data_dir, "shopper_changes"))
+        _HISTORIES[key] = None
+    return table.read()
+
+
+def feature_editions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored monthly feature table, rebuilt when rows or changes have arrived."""
+    table, key = NamedTable(spark, tables_folder(spark, data_dir), "customer_feature_history"), _change_stamp(spark, data_dir)
+    if key not in _EDITIONS:
+        h.write_feature_history(table, customer_events(spark, data_dir))
+        _EDITIONS[key] = None
+    return table.read().select("month", *S.FEATURE_COLUMNS)
+
+
+# ---------------------------------------------------------------- fitted models
+
+
+def store_models(spark: SparkSession, base: str, name: str, models: dict[str, churn.LeavingModel]) -> DataFrame:
+    """Save fitted models, and switch ``<name>_quality`` to their tests on a later month, with the folder of each."""
+    rows = []
+    for key, model in models.items():
+        path = new_version(base, f"{key}_model")
+        if model.pipeline is not None:
+            model.pipeline.save(path)
+        tested = [model.quality.get(c) for c in ("month", "rows", "base_rate", "mean_probability", "log_loss", "area_under_roc")]
+        rows.append((key, *tested, model.share, path if model.pipeline is not None else None))
+    table = spark.createDataFrame(rows, churn.QUALITY_COLUMNS + ", share double, path string")
+    return NamedTable(spark, base, f"{name}_quality").replace(table)
+
+
+def scored_leavers(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Fit the leaving models named ``churn_risk`` or ``promo_sensitivity``, store them, and score the last month."""
+    scores, models = getattr(churn, name)(feature_editions(spark, data_dir))
+    base = tables_folder(spark, data_dir)
+    store_models(spark, base, name, models)
+    return NamedTable(spark, base, f"{name}_scores").replace(scores)
+
+
+def base_statistics(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
+    """Category medians and fitted statistics of the customer base; fitted only when its rows have changed."""
+    base, stamp = tables_folder(spark, data_dir), str(table_stamp(spark, data_dir, "shopper_rows")[1:])
+    medians, fits = NamedTable(spark, base, "category_medians"), NamedTable(spark, base, "customer_statistics")
+    stored = fits.read()
+    row = stored.first() if stored is not None else None
+    if row is None or row["stamp"] != stamp:
+        medians.replace(delivered.category_medians(snapshot(spark, data_dir)))
+        fits.replace(spark.createDataFrame([(stamp, delivered.fitted_statistics(features(spark, data_dir)))], "stamp string, statistics string"))
+        row = fits.read().first()
+    return medians.read(), row["statistics"]
+
+
+def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit groups of customers, store their centres and assign every customer by the stored ones."""
+    f, table = features(spark, data_dir), NamedTable(spark, tables_folder(spark, data_dir), "cluster_centres")
+    table.replace(clusters.centre_table(spark, clusters.fit_centres(spark, f)))
+    return clusters.assign_clusters(f, clusters.read_centres(table.read()))

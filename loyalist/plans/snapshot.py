@@ -16,7 +16,7 @@ from loyalist.schema import ATTRIBUTES
 SNAPSHOT_ORDER_KEYS = ["loaded_at", "source_file"]
 
 
-def latest_per_key(df: DataFrame, key: str, order: list[str]) -> DataFrame:
+def latest_per_key(df: DataFrame, key: str | list[str], order: list[str]) -> DataFrame:
     """One row per ``key``: the greatest by ``order``, compared column by column.
 
     Each column compares null lowest and NaN highest; rows equal in every

@@ -27,6 +27,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def table_stamp(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str, int, int]:
+    """What tells one state of a delivered table from another: application, path, bytes and time of the newest file."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    newest = max([files.getFileStatus(path).getModificationTime(), *(f.getModificationTime() for f in files.listStatus(path))])
+    return spark.sparkContext.applicationId, str(path), files.getContentSummary(path).getLength(), newest
+
+
 def workspace(spark: SparkSession) -> str:
     """The shared folder this session writes its tables to.
 

@@ -25,6 +25,11 @@ class VersionedTable:
         hpath = jvm.org.apache.hadoop.fs.Path(self.path)
         return hpath, hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
+    def folders(self) -> list[str]:
+        """Names of the folders under ``path``."""
+        hpath, fs = self._fs()
+        return sorted(f.getPath().getName() for f in fs.listStatus(hpath) if f.isDirectory()) if fs.exists(hpath) else []
+
     def versions(self) -> list[tuple[int, str]]:
         """Complete versions as ``(sequence, path)``, oldest first."""
         hpath, fs = self._fs()
@@ -53,10 +58,10 @@ class VersionedTable:
         path = self.current()
         return self.spark.read.parquet(path) if path else None
 
-    def write(self, df: DataFrame, sequence: int) -> str:
+    def write(self, df: DataFrame, sequence: int, *partition_by: str) -> str:
         """Write ``df`` as a new complete version with the given sequence number."""
         path = f"{self.path}/v{sequence:012d}-{uuid.uuid4().hex[:12]}"
-        df.write.mode("errorifexists").parquet(path)
+        df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
         return path
 
 
