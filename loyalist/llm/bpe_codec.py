@@ -87,11 +87,14 @@ class BytePairCodec:
         symbols = byte_symbols()
         byte_of = {s: b for b, s in enumerate(symbols)}
         self.byte_ids = [ids[s] for s in symbols]
-        self.ranks: dict[int, int] = {}
+        none: dict[int, int] = {}
+        self.ranks = [none] * (max(ids.values()) + 1)  # by left symbol: merge ranks by right symbol
         self.merged: list[int] = []
         for rank, merge in enumerate(spec["model"]["merges"]):
             left, right = merge.split(" ") if isinstance(merge, str) else merge
-            self.ranks.setdefault(ids[left] << 32 | ids[right], rank)
+            if self.ranks[ids[left]] is none:
+                self.ranks[ids[left]] = {}
+            self.ranks[ids[left]].setdefault(ids[right], rank)
             self.merged.append(ids[left + right])
         strings = {i: bytes(byte_of[c] for c in s) for s, i in ids.items()}
         self.special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
@@ -104,41 +107,48 @@ class BytePairCodec:
         self.known = KnownIds(self._encode_chunk, cache_bytes)
 
     def _encode_chunk(self, chunk: str) -> bytes:
-        return b"".join(array("i", self.merge(piece.encode())).tobytes() for piece in self.pieces(chunk))
+        ids = array("i")
+        for piece in self.pieces(chunk):
+            ids.extend(self.merge(piece.encode()))
+        return ids.tobytes()
 
     def merge(self, piece: bytes) -> list[int]:
         """Ids of one piece after all merges."""
         symbol = [self.byte_ids[b] for b in piece]
         n = len(symbol)
-        rank_of, merged = self.ranks.get, self.merged
+        ranks, merged = self.ranks, self.merged
         # rank of the pair that starts at each symbol; NO_MERGE where there is none
-        pair = [rank_of(left << 32 | right, NO_MERGE) for left, right in zip(symbol, symbol[1:])]
+        pair = [ranks[left].get(right, NO_MERGE) for left, right in zip(symbol, symbol[1:])]
         pair.append(NO_MERGE)
-        queue = [rank << 32 | i for i, rank in enumerate(pair) if rank != NO_MERGE]
+        shift = n.bit_length()  # an entry holds the rank above the place, in as small a number as possible
+        place = (1 << shift) - 1
+        queue = [rank << shift | i for i, rank in enumerate(pair) if rank != NO_MERGE]
         if not queue:
             return symbol
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
         heapify(queue)
         while queue:
             entry = heappop(queue)
-            rank, i = entry >> 32, entry & 0xFFFFFFFF
+            rank, i = entry >> shift, entry & place
             if pair[i] != rank:
                 continue  # stale: one of the two symbols was merged since
             j = after[i]
             left = symbol[i] = merged[rank]
-            symbol[j], pair[j] = GONE, NO_MERGE
+            symbol[j] = GONE
+            pair[j] = NO_MERGE
             k = after[i] = after[j]
-            pair[i] = NO_MERGE
             if k < n:
                 before[k] = i
-                rank = pair[i] = rank_of(left << 32 | symbol[k], NO_MERGE)
+                rank = pair[i] = ranks[left].get(symbol[k], NO_MERGE)
                 if rank != NO_MERGE:
-                    heappush(queue, rank << 32 | i)
+                    heappush(queue, rank << shift | i)
+            else:
+                pair[i] = NO_MERGE
             h = before[i]
             if h >= 0:
-                rank = pair[h] = rank_of(symbol[h] << 32 | left, NO_MERGE)
+                rank = pair[h] = ranks[symbol[h]].get(left, NO_MERGE)
                 if rank != NO_MERGE:
-                    heappush(queue, rank << 32 | h)
+                    heappush(queue, rank << shift | h)
         return [s for s in symbol if s != GONE]
 
     def encode(self, text: str) -> bytes:
