@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 BITS_PER_KEY = 12
 MOST_BITS = 1 << 28  # 32 MB
 PROBES = 4
+TESTED_KEYS = 1 << 16  # at once; a batch of documents can hold millions
 
 
 def _places(keys: np.ndarray, bits: int) -> np.ndarray:
@@ -70,6 +71,8 @@ class KeyFilter:
 
 def _test(keys: np.ndarray, bits: int, table: bytes) -> np.ndarray:
     filled, held = np.frombuffer(table, np.uint8), np.ones(len(keys), bool)
-    for places in _places(keys, bits):
-        held &= (filled[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+    for start in range(0, len(keys), TESTED_KEYS):
+        part = slice(start, start + TESTED_KEYS)
+        for places in _places(keys[part], bits):
+            held[part] &= (filled[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
     return held

@@ -25,6 +25,7 @@ def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Ar
         stop = max(start + 1, int(np.searchsorted(ends, before + max_bytes, side="right")))
         yield texts.slice(start, stop - start)
         start = stop
+    pa.default_memory_pool().release_unused()  # workers stay, and would keep it from others on the machine
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
