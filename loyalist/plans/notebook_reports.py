@@ -149,7 +149,8 @@ def geo_profile(f: DataFrame) -> DataFrame:
         f.where(F.col("location").isNotNull())
         .groupBy("location")
         .agg(
-            F.avg("purchase_amount").alias("avg_spend"),
+            # exact, so that equal locations tie whatever the order of their rows
+            exact_mean("purchase_amount").cast("double").alias("avg_spend"),
             F.avg("promo_flag").alias("promo_rate"),
             F.avg("previous_purchases").alias("avg_prev_purchases"),
             _n().alias("customer_count"),
@@ -425,16 +426,16 @@ def promo_diagnostic(f: DataFrame) -> DataFrame:
 def geo_quadrants(f: DataFrame) -> DataFrame:
     """Every location in a spend-versus-promo quadrant against the average location."""
     geo = f.where(F.col("location").isNotNull()).groupBy("location").agg(
-        F.avg("purchase_amount").alias("avg_spend"),
+        exact_mean("purchase_amount").alias("_spend"),
         F.avg("promo_flag").alias("promo_rate"),
         F.avg("previous_purchases").alias("avg_prev"),
         _n().alias("n_customers"),
     )
     everywhere = Window.partitionBy()
-    ms = F.avg("avg_spend").over(everywhere)
+    ms = F.avg("_spend").over(everywhere)
     mp = F.avg("promo_rate").over(everywhere)
-    geo = geo.withColumns({"_ms": ms, "_mp": mp})
-    s, p = F.col("avg_spend"), F.col("promo_rate")
+    geo = geo.withColumns({"_ms": ms, "_mp": mp, "avg_spend": F.col("_spend").cast("double")})
+    s, p = F.col("_spend"), F.col("promo_rate")
     quadrant = (
         F.when((s > F.col("_ms")) & (p < F.col("_mp")), "Organic High-Value")
         .when((s > F.col("_ms")) & (p >= F.col("_mp")), "High Spend, Promo-Conditioned")

@@ -9,6 +9,7 @@ from loyalist.plans import dashboard
 from loyalist.plans.features import CUSTOMER_FEATURES_CTES
 from loyalist.plans.notebook_reports import NOTEBOOK_REPORTS_SQL
 from loyalist.plans.sql_text import with_ctes
+from loyalist.plans import notebook_reports
 from tests.compare import assert_same
 
 DASHBOARD = {
@@ -40,3 +41,13 @@ def test_fixed_label_lists_are_complete(spark, medium_dir):
     assert jobs.shipping_distribution(spark, medium_dir).count() == 6
     assert jobs.frequency_distribution(spark, medium_dir).count() == 5
     assert jobs.promo_by_tenure(spark, medium_dir).count() == 4
+
+
+def test_equal_locations_tie_in_any_order_of_rows(spark):
+    # made-up amounts whose double sums depend on their order
+    amounts = {"a": [0.1, 0.2, 0.3], "b": [0.3, 0.2, 0.1], "c": [0.2, 0.3, 0.1]}
+    rows = [(place, x, 0, 1) for place, xs in amounts.items() for x in xs]
+    f = spark.createDataFrame(rows, "location string, purchase_amount double, promo_flag int, previous_purchases int").coalesce(1)
+    ranked = notebook_reports.geo_spend_extremes(f).where("side = 'top'").orderBy("rank").collect()
+    assert [r["location"] for r in ranked] == ["a", "b", "c"]
+    assert {r["quadrant"] for r in notebook_reports.geo_quadrants(f).collect()} == {"Low Spend, Promo-Dependent"}
