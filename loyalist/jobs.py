@@ -21,7 +21,7 @@ from loyalist.plans import quality
 from loyalist.plans import sql_reports as q
 from loyalist.plans import statistics as st
 from loyalist.plans import snapshot as snap
-from loyalist.plans import delivered
+from loyalist.plans import delivered, drift, growth, promo_profiles
 from loyalist.plans import history as hist
 from loyalist.plans.pipeline import (
     base_statistics,
@@ -31,6 +31,7 @@ from loyalist.plans.pipeline import (
     register_features,
     feature_tables,
     features,
+    publish_features,
     refreshed_features,
     refreshed_state,
     scored_leavers,
@@ -282,6 +283,16 @@ def promo_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return hist.promo_retention(customer_events(spark, data_dir))
 
 
+def growth_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue won and lost through joining, returning, leaving and changed spending."""
+    return growth.growth_sources(feature_editions(spark, data_dir))
+
+
+def promo_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether promo users stay and what they spend next, beside similar customers without a code."""
+    return growth.promo_effect(feature_editions(spark, data_dir))
+
+
 # ---------------------------------------------------------------- scoring and clustering
 
 
@@ -304,3 +315,19 @@ def score_delivered_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers in five groups by history, cadence, spend and rating."""
     return customer_clusters(spark, data_dir)
+
+
+promo_dependent_profiles = on_features(promo_profiles.promo_dependent_profiles)
+
+
+def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each attribute of each delivered file differs from the customer base."""
+    lines = read_table(spark, data_dir, "snapshot_lines")
+    tables = snapshot_files.write_ingest(spark, lines)
+    accepted, rejected = spark.read.parquet(tables.snapshot_path), spark.read.parquet(tables.quarantine_path)
+    return drift.delivery_drift(snapshot(spark, data_dir), accepted, drift.line_counts(lines, accepted, rejected))
+
+
+def publish_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table after all rows, changes and delivered files, known as ``published_customer_features``."""
+    return publish_features(spark, data_dir)

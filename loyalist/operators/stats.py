@@ -11,9 +11,10 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loyalist.operators.running import running_totals
 from loyalist.operators.transforms import unpivot_fixed
 
 SQRT_2PI = math.sqrt(2.0 * math.pi)
@@ -399,13 +400,9 @@ def correlation_pairs(df: DataFrame, cols: list[str]) -> DataFrame:
 def ecdf(df: DataFrame, col: str) -> DataFrame:
     """Customers per distinct value and the cumulative share up to it.
 
-    The running sum is a window over the value counts (one row per distinct
-    value), never over customer rows.
+    The running sum goes over the value counts, never over customer rows, and
+    is spread over many tasks.
     """
     counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("customers"))
-    running = Window.orderBy(col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    everything = Window.partitionBy()
-    return counts.select(
-        col, "customers",
-        (F.sum("customers").over(running) / F.sum("customers").over(everything)).alias("cumulative_share"),
-    )
+    return running_totals(counts, [], col, "customers").select(
+        col, "customers", (F.col("upto") / F.col("whole")).alias("cumulative_share"))

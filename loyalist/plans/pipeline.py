@@ -22,9 +22,10 @@ from pyspark.sql import DataFrame, SparkSession
 from loyalist import schema as S
 from loyalist.plans.features import build_features, clean_snapshot
 from loyalist.plans.snapshot import current_snapshot
-from loyalist.plans import churn, clusters, delivered
+from loyalist.plans import churn, clusters, delivered, deliveries
 from loyalist.plans import history as h
 from loyalist.sources.named_tables import NamedTable, attach_tables, lasting_folder, name_files
+from loyalist.sources.snapshot_files import write_ingest
 from loyalist.sources.tables import (
     new_version,
     publish,
@@ -161,6 +162,36 @@ def refreshed_features(spark: SparkSession, data_dir: str) -> FeatureTables:
     return _REFRESHED[key]
 
 
+# ---------------------------------------------------------------- the regular run
+
+
+def publish_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take in all new rows, changes and files, and publish the feature table of the customers they leave.
+
+    The events behind each customer are kept, so it doesn't matter what arrives
+    when.  Lines that can't be used are listed with a reason in
+    ``set_aside_lines``.  Without new input, nothing is written.
+    """
+    base = tables_folder(spark, data_dir)
+    published, runs = NamedTable(spark, base, "published_customer_features"), NamedTable(spark, base, "published_inputs")
+    stamp = str([table_stamp(spark, data_dir, t)[1:] for t in ("shopper_rows", "shopper_changes", "snapshot_lines")])
+    last = runs.read()
+    if last is None or last.first()["stamp"] != stamp:
+        rows, changes, lines = (read_table(spark, data_dir, t) for t in ("shopper_rows", "shopper_changes", "snapshot_lines"))
+        dated = deliveries.file_instant("file_name").isNotNull()
+        ingested = write_ingest(spark, lines.where(dated))
+        NamedTable(spark, base, "set_aside_lines").replace(
+            spark.read.parquet(ingested.quarantine_path).unionByName(deliveries.undated_lines(lines.where(~dated))))
+        events = deliveries.base_events(rows, changes, spark.read.parquet(ingested.snapshot_path))
+        live = deliveries.merge_base(NamedTable(spark, base, "customer_base_events"), events)
+        cleaned = clean_snapshot(live).persist(StorageLevel.MEMORY_AND_DISK)
+        features = published.replace(build_features(cleaned))
+        cleaned.unpersist()
+        exported = write_version(features.drop(*S.EXPORT_EXCLUDED), base, "published_export", "csv", header="true")
+        runs.replace(spark.createDataFrame([(stamp, exported)], "stamp string, export_path string"))
+    return published.read()
+
+
 # ---------------------------------------------------------------- history
 
 

@@ -48,11 +48,12 @@ def _event_key(time: str, is_change: int | str, is_delete, delivered: str) -> li
     ]
 
 
-def snapshot_events(snapshot: DataFrame) -> DataFrame:
-    """The current snapshot as merge events: each row an upsert at ``loaded_at``."""
+def snapshot_events(snapshot: DataFrame, *also: str) -> DataFrame:
+    """The current snapshot as merge events: each row an upsert at ``loaded_at``; columns in ``also`` are kept."""
     return snapshot.select(
         "customer_id",
         *_event_key("loaded_at", 0, F.lit(0), "loaded_at"),
+        *also,
         *ATTRIBUTES,
     )
 
