@@ -90,15 +90,15 @@ def offered(text: Column, size: int, percent: int) -> Column:
 
     @F.arrow_udf("struct<n bigint, set_key binary, head array<bigint>>")
     def offer(texts: pa.Array) -> pa.Array:
-        sizes, keys, heads = [], [], []
+        sizes, keys, heads = [], [], [_lists([])]
         for part in text_slices(texts):
-            for row in shingle_sets(part, size):
-                n = len(row)
-                sizes.append(n)
-                keys.append(xxhash.xxh3_128_digest(row.tobytes()))
-                heads.append(row[:_misses(n, percent) + _screen_matches(n)].copy())
+            rows = shingle_sets(part, size)
+            sizes += map(len, rows)
+            keys += [xxhash.xxh3_128_digest(row.tobytes()) for row in rows]
+            heads.append(_lists([row[:_misses(len(row), percent) + _screen_matches(len(row))] for row in rows]))
+            del rows  # before the slices end and memory is given back
         return pa.StructArray.from_arrays(
-            [pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), _lists(heads)], ["n", "set_key", "head"])
+            [pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.concat_arrays(heads)], ["n", "set_key", "head"])
 
     return offer.asNondeterministic()(text)
 
@@ -108,7 +108,7 @@ def whole_sets(text: Column, size: int) -> Column:
 
     @F.arrow_udf("array<bigint>")
     def shingles(texts: pa.Array) -> pa.Array:
-        return _lists([row for part in text_slices(texts) for row in shingle_sets(part, size)])
+        return pa.concat_arrays([_lists([]), *(_lists(shingle_sets(part, size)) for part in text_slices(texts))])
 
     return shingles.asNondeterministic()(text)
 

@@ -2,15 +2,31 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
+BATCH_BYTES = 8 << 20  # of rows handed to Python at once
 SLICE_BYTES = 2 << 20  # the numbers made from a text can take ten to twenty times its size
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Let this session hand rows to Python by size too; by number alone, a batch of long texts has no bound."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
+def release_memory() -> None:
+    """Give freed memory back; workers stay, and would keep it from others on the machine."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # not every C library has it
+    if trim:
+        trim(0)
+
+
 def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Consecutive slices of ``texts`` with at most ``max_bytes`` of text each.
 
@@ -25,7 +41,7 @@ def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Ar
         stop = max(start + 1, int(np.searchsorted(ends, before + max_bytes, side="right")))
         yield texts.slice(start, stop - start)
         start = stop
-    pa.default_memory_pool().release_unused()  # workers stay, and would keep it from others on the machine
+    release_memory()
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
