@@ -14,6 +14,8 @@ _ASCII = r"^[\x00-\x7F]*$"
 # In ASCII text, a letter in the wrong case for title case: lower case at the
 # start of a run of letters, or upper case inside one.
 _MISCASED = r"(?:^|[^A-Za-z])[a-z]|[A-Za-z][A-Z]"
+# An ASCII label in title case without white space or control characters at its ends.
+_STANDARD = r"\A(?![\x00-\x20])(?:[A-Z][a-z]*+(?![A-Z])|[\x20-@\[-`{-~](?![a-z]))*+(?<!\x20)\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -35,16 +37,22 @@ def title_case(c: str | Column) -> Column:
     """
     x = _col(c)
     runs = F.regexp_extract_all(x, F.lit(_RUNS), 0)
-    titled = F.transform(
-        runs, lambda r: F.when(r.rlike(r"^\p{L}"), F.initcap(r)).otherwise(r)
-    )
+    # initcap looks for word breaks, which takes many times as long as changing the case of ASCII letters
+    titled = F.transform(runs, lambda r: (
+        F.when(r.rlike(r"^[A-Za-z]+$"), F.concat(F.upper(F.substring(r, 1, 1)), F.lower(F.substring(r, 2, 1 << 30))))
+        .when(r.rlike(r"^\p{L}"), F.initcap(r)).otherwise(r)))
     already = x.rlike(_ASCII) & ~x.rlike(_MISCASED)
     return F.when(x.isNull(), F.lit(None)).when(already, x).otherwise(F.array_join(titled, ""))
 
 
 def standardize_label(c: str | Column) -> Column:
-    """Strip white space and title-case; null stays null."""
-    return title_case(strip_space(c))
+    """Strip white space and title-case; null stays null.
+
+    Most labels of a large table are in standard form already: one match tells
+    that, and only the others are stripped and split.
+    """
+    x = _col(c)
+    return F.when(x.rlike(_STANDARD), x).otherwise(title_case(strip_space(x)))
 
 
 def yes_no_flag(c: str | Column) -> Column:
