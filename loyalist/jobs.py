@@ -66,7 +66,9 @@ def _columns(*cols: str) -> Callable[[DataFrame], DataFrame]:
 
 def build_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table: written, exported with a header and registered as a view on every call."""
-    register_features(spark, feature_tables(spark, data_dir).features_path)
+    tables = feature_tables(spark, data_dir)
+    tables.export_path  # written with the first call
+    register_features(spark, tables.features_path)
     return features(spark, data_dir)
 
 
@@ -246,9 +248,10 @@ def refresh_snapshot_from_changes(spark: SparkSession, data_dir: str) -> DataFra
 
 def refresh_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table rebuilt and refitted over the refreshed snapshot."""
-    path = refreshed_features(spark, data_dir).features_path
-    register_features(spark, path)
-    return spark.read.parquet(path)
+    tables = refreshed_features(spark, data_dir)
+    tables.export_path  # written with the first call
+    register_features(spark, tables.features_path)
+    return spark.read.parquet(tables.features_path)
 
 
 def change_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from loyalist import jobs
 from loyalist import schema as S
-from loyalist.plans.pipeline import feature_tables
+from loyalist.plans.pipeline import feature_tables, run_feature_job
 from loyalist.sources.csv_snapshot import read_snapshot
 
 
@@ -41,3 +41,11 @@ def test_feature_export_round_trip(spark, small_dir):
     view = spark.table("customer_features")
     assert view.columns == exported.columns
     assert jobs.build_customer_features(spark, small_dir).where(F.col("customer_id").isNull()).count() == 0
+
+
+def test_only_the_feature_job_writes_the_export(spark, small_dir):
+    tables = run_feature_job(spark, spark.read.parquet(f"{small_dir}/shopper_rows.parquet").limit(200))
+    assert "export_path" not in vars(tables)  # reports read the feature table alone
+    assert spark.read.option("header", "true").csv(tables.export_path).count() == spark.read.parquet(tables.features_path).count()
+    jobs.build_customer_features(spark, small_dir)
+    assert "export_path" in vars(feature_tables(spark, small_dir))
