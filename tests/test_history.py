@@ -128,3 +128,9 @@ def test_presence_adds_up_to_the_editions(spark, medium_dir):
     retained = jobs.promo_retention(spark, medium_dir).groupBy("month").agg(F.sum("retained").alias("n"))
     editions = jobs.customer_feature_history(spark, medium_dir).groupBy("month").agg(F.count("*").alias("n"))
     assert sorted(retained.collect()) == sorted(editions.collect())
+
+
+def test_events_are_dealt_out_by_customer_once(spark):
+    rows = loaded(spark, [(1, day(1, 2), {"age": 30})])
+    plan = h.counted_events(h.history_events(rows, changed(spark, [(1, day(2, 5), None)])))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
