@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from loyalist import jobs
 from loyalist.plans import history as h
+from loyalist.plans.churn import with_outcomes
 from loyalist.plans.features import build_features, clean_snapshot
 from loyalist.schema import ATTRIBUTES, ATTRIBUTE_TYPES, FEATURE_COLUMNS
 from loyalist.sources.named_tables import NamedTable, attach_tables
@@ -134,3 +135,19 @@ def test_events_are_dealt_out_by_customer_once(spark):
     rows = loaded(spark, [(1, day(1, 2), {"age": 30})])
     plan = h.counted_events(h.history_events(rows, changed(spark, [(1, day(2, 5), None)])))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_stored_outcomes_equal_those_from_the_editions(spark, tmp_path):
+    # made-up customers: 1 leaves for March and returns, 2 changes what they spend, 3 stays a few days; nobody is present in May
+    rows = loaded(spark, [(1, day(1, 2), {"purchase_amount": 5.0}), (2, day(1, 3), {"purchase_amount": 7.0}), (3, day(2, 4), {})])
+    changes = changed(spark, [
+        (1, day(3, 5), None), (1, day(4, 5), {"purchase_amount": 6.0}), (2, day(2, 7), {"purchase_amount": 8.0}), (3, day(2, 9), None),
+        (1, day(5, 5), None), (2, day(5, 6), None), (2, day(6, 6), {"purchase_amount": 9.0})])
+    table = NamedTable(spark, f"file://{tmp_path}", "editions_with_outcomes")
+    shown = h.write_feature_history(table, h.counted_events(h.history_events(rows, changes)))
+    assert shown.columns == spark.table("editions_with_outcomes").columns and "_left_next" not in shown.columns
+    columns = ["month", "customer_id", "left_next", "next_purchase_amount"]
+    expected = with_outcomes(shown, ("purchase_amount",)).select(columns).collect()
+    stored = with_outcomes(table.read(), ("purchase_amount",))
+    assert sorted(map(str, stored.select(columns).collect())) == sorted(map(str, expected)) and len(expected) == 8
+    assert "Window" not in stored._jdf.queryExecution().executedPlan().toString()
