@@ -109,3 +109,27 @@ def test_few_distinct_points_are_groups_of_their_own(spark):
     assert [tuple(r) for r in sorted(found)] == [(1, 2, 0.0), (2, 2, 0.0), (3, 1, 0.0), (4, None, None)]
     none = f.limit(0)
     assert clusters.assign_clusters(none, clusters.fit_centres(spark, none)).count() == 0
+
+
+def test_examples_are_read_a_set_number_of_times(spark):
+    table = editions(spark, lambda rng, category: rng.random() < (0.4 if category == "Footwear" else 0.02))
+    context = spark.sparkContext
+    context.setJobGroup("leaving-fit", "leaving model")
+    try:
+        churn.fit_leaving(churn.with_outcomes(table).where("left_next is not null"), churn.TRAITS)
+        jobs_run = len(context.statusTracker().getJobIdsForGroup("leaving-fit"))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < jobs_run <= 24
+    assert not context._jsc.getPersistentRDDs()
+
+
+def test_blocks_of_examples_agree_with_one_fit():
+    rng = np.random.default_rng(3)
+    numbers, slot = rng.normal(50, 10, (40_000, 1)), rng.integers(0, 3, 40_000)
+    odds = -3 + 0.05 * (numbers[:, 0] - 50) + np.array([0.0, 0.8, -0.5])[slot]
+    left = (rng.random(40_000) < 1 / (1 + np.exp(-odds))).astype(float)
+    whole, _ = churn.fit_block(numbers, [slot], left)
+    parts = [churn.fit_block(numbers[k::4], [slot[k::4]], left[k::4]) for k in range(4)]
+    joined = sum(w * told for w, told in parts)[:4] / sum(told for _, told in parts)[:4]
+    assert np.abs(joined - whole[:4]).max() < 0.05 and 0.03 < whole[0] < 0.06 and 1.0 < whole[2] - whole[3] < 1.5
