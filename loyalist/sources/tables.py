@@ -13,10 +13,15 @@ import re
 import tempfile
 import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+SCAN_BYTES = "16m"
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Path of a delivered table inside a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -58,6 +63,22 @@ def workspace(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+@contextmanager
+def small_scans(spark: SparkSession) -> Iterator[None]:
+    """Let tasks read pieces of ``SCAN_BYTES`` of a table whose whole rows they sort.
+
+    Rows take ten to twenty times as much memory as in a file, so the sort of a
+    piece of the usual size goes to disk.
+    """
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, SCAN_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def new_version(base: str, name: str) -> str:
     """A fresh, never-used version directory for table ``name`` under ``base``."""
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())

@@ -7,8 +7,9 @@ import re
 import pytest
 
 from loyalist import jobs
+from loyalist.plans import pipeline
 from loyalist.plans.snapshot import current_snapshot, latest_events, snapshot_events
-from loyalist.sources.tables import read_table
+from loyalist.sources.tables import SCAN_BYTES, read_table
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas")
 
@@ -70,3 +71,16 @@ def test_statistics_read_the_feature_table_once_per_pass(spark, small_dir):
     assert 1 <= kde.count("FileScan parquet") <= 3
     # no group's values are gathered into one row
     assert "collect_list" not in kde
+
+
+def test_whole_rows_are_sorted_in_small_pieces(spark, small_dir, scratch_dir, monkeypatch):
+    setting, seen, write = "spark.sql.files.maxPartitionBytes", {}, pipeline.write_version
+    before = spark.conf.get(setting)
+
+    def noted(df, base, name, *args, **options):
+        seen[name] = spark.conf.get(setting)
+        return write(df, base, name, *args, **options)
+
+    monkeypatch.setattr(pipeline, "write_version", noted)
+    pipeline.run_feature_job(spark, read_table(spark, small_dir, "shopper_rows"), scratch_dir)
+    assert seen["current_snapshot"] == SCAN_BYTES and spark.conf.get(setting) == before
