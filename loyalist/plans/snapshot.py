@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loyalist.schema import ATTRIBUTES
+from loyalist.sources.tables import small_scans
 
 SNAPSHOT_ORDER_KEYS = ["loaded_at", "source_file"]
 
@@ -146,7 +147,8 @@ def merge_into_state(spark, table, events: DataFrame, sequence: int) -> str:
     """
     current = table.read()
     merged = events if current is None else current.unionByName(events)
-    return table.write(latest_events(merged), sequence)
+    with small_scans(spark):
+        return table.write(latest_events(merged), sequence)
 
 
 def _statements() -> dict[str, str]:
