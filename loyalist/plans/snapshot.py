@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loyalist.schema import ATTRIBUTES
-from loyalist.sources.tables import small_scans
+from loyalist.sources.tables import small_scans, workspace, write_version
 
 SNAPSHOT_ORDER_KEYS = ["loaded_at", "source_file"]
+# So many repeated customers are sent to all tasks (some 200 MB in each executor); with more, all rows are dealt out.
+MOST_SENT = 4_000_000
 
 
 def latest_per_key(df: DataFrame, key: str | list[str], order: list[str]) -> DataFrame:
@@ -38,6 +40,22 @@ def current_snapshot(rows: DataFrame) -> DataFrame:
     return latest_per_key(rows, "customer_id", [*SNAPSHOT_ORDER_KEYS, *rest]).select(*rows.columns)
 
 
+def merge_repeated(rows: DataFrame, most_sent: int = MOST_SENT) -> DataFrame:
+    """The rows of :func:`current_snapshot`, for tables in which most customers have one row.
+
+    Only customers with several rows have anything to compare.  They are found
+    from their identifiers alone; everyone else's row stays with the task that
+    reads it, so most whole rows are neither sorted nor moved.
+    """
+    several = rows.groupBy("customer_id").agg(F.count("*").alias("n")).where("n > 1").select(F.col("customer_id").alias("_repeated"))
+    repeated = rows.sparkSession.read.parquet(write_version(several, workspace(rows.sparkSession), "repeated_customers"))
+    if repeated.count() > most_sent:
+        return current_snapshot(rows)
+    same = F.col("customer_id").eqNullSafe(F.col("_repeated"))
+    compared = current_snapshot(rows.join(F.broadcast(repeated), same, "left_semi"))
+    return rows.join(F.broadcast(repeated), same, "left_anti").unionByName(compared)
+
+
 def _event_key(time: str, is_change: int | str, is_delete, delivered: str) -> list:
     return [
         F.col(time).alias("event_time"),

@@ -8,7 +8,7 @@ import pytest
 
 from loyalist import jobs
 from loyalist.plans import pipeline
-from loyalist.plans.snapshot import current_snapshot, latest_events, snapshot_events
+from loyalist.plans.snapshot import current_snapshot, latest_events, merge_repeated, snapshot_events
 from loyalist.sources.tables import SCAN_BYTES, read_table
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas")
@@ -84,3 +84,25 @@ def test_whole_rows_are_sorted_in_small_pieces(spark, small_dir, scratch_dir, mo
     monkeypatch.setattr(pipeline, "write_version", noted)
     pipeline.run_feature_job(spark, read_table(spark, small_dir, "shopper_rows"), scratch_dir)
     assert seen["current_snapshot"] == SCAN_BYTES and spark.conf.get(setting) == before
+
+
+def test_only_rows_of_repeated_customers_are_moved(spark, small_dir, scratch_dir, monkeypatch):
+    plans, write = {}, pipeline.write_version
+
+    def noted(df, base, name, *args, **options):
+        plans[name] = _plan(df)
+        return write(df, base, name, *args, **options)
+
+    monkeypatch.setattr(pipeline, "write_version", noted)
+    pipeline.run_feature_job(spark, read_table(spark, small_dir, "shopper_rows"), scratch_dir)
+    moved = plans["current_snapshot"].split("Exchange hashpartitioning(customer_id")[1:]
+    assert len(moved) == 1 and "LeftSemi" in moved[0]
+
+
+@pytest.mark.parametrize("most_sent", [0, 10])
+def test_merging_repeated_customers_keeps_one_row_of_each(spark, small_dir, most_sent):
+    kept = read_table(spark, small_dir, "shopper_rows").limit(40).localCheckpoint()
+    unknown = kept.limit(3).selectExpr("cast(null AS bigint) AS customer_id", *[f"`{c}`" for c in kept.columns[1:]])
+    rows = kept.unionByName(kept.limit(5).localCheckpoint()).unionByName(unknown.localCheckpoint())
+    found, expected = merge_repeated(rows, most_sent), current_snapshot(rows)
+    assert found.exceptAll(expected).isEmpty() and expected.exceptAll(found).isEmpty()
