@@ -30,6 +30,23 @@ def editions(spark, leaves, months=4, n=300):
         F.col("category") if c == "category" else F.lit(None).cast(kinds[c]).alias(c) for c in FEATURE_COLUMNS if c != "customer_id"])
 
 
+def test_leaving_model_is_tested_in_one_reading(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    rows = [(1, 0.9), (0, 0.5), (1, 0.5), (0, 0.1)]
+    scored = spark.createDataFrame(rows, "left_next int, chance double").mapInPandas(counted, "left_next int, chance double")
+    found = churn.tested_on(scored)
+    assert read.value == len(rows)
+    assert found["base_rate"] == 0.5 and abs(found["mean_probability"] - 0.5) < 1e-12
+    assert abs(found["log_loss"] + (2 * np.log(0.9) + 2 * np.log(0.5)) / 4) < 1e-12
+    assert found["area_under_roc"] == 3.5 / 4  # of four pairs, one is tied
+
+
 def test_leaving_model_finds_who_leaves(spark):
     table = editions(spark, lambda rng, category: rng.random() < (0.4 if category == "Footwear" else 0.02))
     scores, models = churn.churn_risk(table)
