@@ -15,7 +15,7 @@ from loyalist.schema import ATTRIBUTES
 from loyalist.sources.tables import small_scans, workspace, write_version
 
 SNAPSHOT_ORDER_KEYS = ["loaded_at", "source_file"]
-# So many repeated customers are sent to all tasks (some 200 MB in each executor); with more, all rows are dealt out.
+# Marks that are sent to all tasks (some 200 MB in each executor); with more repeated customers than that, several share one.
 MOST_SENT = 4_000_000
 
 
@@ -40,20 +40,33 @@ def current_snapshot(rows: DataFrame) -> DataFrame:
     return latest_per_key(rows, "customer_id", [*SNAPSHOT_ORDER_KEYS, *rest]).select(*rows.columns)
 
 
+def apart_by_repetition(rows: DataFrame, most_sent: int = MOST_SENT) -> tuple[DataFrame, DataFrame]:
+    """Rows of customers who have one row each, and the rows of all others.
+
+    Repeated customers are found from their identifiers alone.  Each sets three
+    of the 64 bits of a mark chosen by its hash, and every task tests its rows
+    against these marks.  So no whole row is moved to tell them apart, however many
+    customers are repeated.  A few customers with one row find their bits set by
+    others; they are among the second rows, which are therefore to be compared as usual.
+    """
+    place = F.pmod(F.xxhash64("customer_id"), F.lit(max(1, most_sent)).cast("long"))
+    own = F.expr(" | ".join(f"shiftleft(1L, cast(shiftrightunsigned(xxhash64(customer_id), {k}) & 63 AS int))" for k in (40, 46, 52)))
+    several = rows.groupBy("customer_id").agg(F.count("*").alias("n")).where("n > 1")
+    marks = several.groupBy(place.alias("_place")).agg(F.bit_or(own).alias("_mark"))
+    sent = F.broadcast(rows.sparkSession.read.parquet(write_version(marks, workspace(rows.sparkSession), "repeated_customers")))
+    marked = (place == F.col("_place")) & (F.col("_mark").bitwiseAND(own) == own)
+    return rows.join(sent, marked, "left_anti"), rows.join(sent, marked, "left_semi")
+
+
 def merge_repeated(rows: DataFrame, most_sent: int = MOST_SENT) -> DataFrame:
     """The rows of :func:`current_snapshot`, for tables in which most customers have one row.
 
-    Only customers with several rows have anything to compare.  They are found
-    from their identifiers alone; everyone else's row stays with the task that
-    reads it, so most whole rows are neither sorted nor moved.
+    Only customers with several rows have anything to compare; everyone else's
+    row stays with the task that reads it, so most whole rows are neither sorted
+    nor moved.
     """
-    several = rows.groupBy("customer_id").agg(F.count("*").alias("n")).where("n > 1").select(F.col("customer_id").alias("_repeated"))
-    repeated = rows.sparkSession.read.parquet(write_version(several, workspace(rows.sparkSession), "repeated_customers"))
-    if repeated.count() > most_sent:
-        return current_snapshot(rows)
-    same = F.col("customer_id").eqNullSafe(F.col("_repeated"))
-    compared = current_snapshot(rows.join(F.broadcast(repeated), same, "left_semi"))
-    return rows.join(F.broadcast(repeated), same, "left_anti").unionByName(compared)
+    single, several = apart_by_repetition(rows, most_sent)
+    return single.unionByName(current_snapshot(several))
 
 
 def _event_key(time: str, is_change: int | str, is_delete, delivered: str) -> list:
@@ -103,6 +116,13 @@ def latest_events(events: DataFrame) -> DataFrame:
     return latest_per_key(events, "customer_id", key).select("customer_id", *key)
 
 
+def merge_events(events: DataFrame) -> DataFrame:
+    """The rows of :func:`latest_events`; the event of a customer who has no other stays where it is read."""
+    single, several = apart_by_repetition(events)
+    latest = latest_events(several)
+    return single.select(*latest.columns).unionByName(latest)
+
+
 def live_rows(state: DataFrame) -> DataFrame:
     """Snapshot rows of the customers whose winning event is an upsert."""
     return state.where(F.col("is_delete") == 0).select(
@@ -166,7 +186,7 @@ def merge_into_state(spark, table, events: DataFrame, sequence: int) -> str:
     current = table.read()
     merged = events if current is None else current.unionByName(events)
     with small_scans(spark):
-        return table.write(latest_events(merged), sequence)
+        return table.write(merge_events(merged), sequence)
 
 
 def _statements() -> dict[str, str]:

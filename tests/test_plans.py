@@ -8,7 +8,7 @@ import pytest
 
 from loyalist import jobs
 from loyalist.plans import pipeline
-from loyalist.plans.snapshot import current_snapshot, latest_events, merge_repeated, snapshot_events
+from loyalist.plans.snapshot import change_events, current_snapshot, latest_events, merge_events, merge_repeated, snapshot_events
 from loyalist.sources.tables import SCAN_BYTES, read_table
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas")
@@ -106,3 +106,12 @@ def test_merging_repeated_customers_keeps_one_row_of_each(spark, small_dir, most
     rows = kept.unionByName(kept.limit(5).localCheckpoint()).unionByName(unknown.localCheckpoint())
     found, expected = merge_repeated(rows, most_sent), current_snapshot(rows)
     assert found.exceptAll(expected).isEmpty() and expected.exceptAll(found).isEmpty()
+
+
+def test_merging_events_moves_only_those_of_changed_customers(spark, small_dir):
+    rows, changes = (read_table(spark, small_dir, t) for t in ("shopper_rows", "shopper_changes"))
+    events = snapshot_events(current_snapshot(rows).localCheckpoint()).unionByName(change_events(changes))
+    found, expected = merge_events(events), latest_events(events)
+    assert found.exceptAll(expected).isEmpty() and expected.exceptAll(found).isEmpty()
+    moved = _plan(found).split("Exchange hashpartitioning(customer_id")[1:]
+    assert len(moved) == 1 and "LeftSemi" in moved[0]
