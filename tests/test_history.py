@@ -151,3 +151,11 @@ def test_stored_outcomes_equal_those_from_the_editions(spark, tmp_path):
     stored = with_outcomes(table.read(), ("purchase_amount",))
     assert sorted(map(str, stored.select(columns).collect())) == sorted(map(str, expected)) and len(expected) == 8
     assert "Window" not in stored._jdf.queryExecution().executedPlan().toString()
+
+
+def test_only_events_of_repeated_customers_are_moved(spark):
+    events = h.history_events(loaded(spark, ROWS + [(9, day(1, 7), {"age": 20})]), changed(spark, CHANGES)).localCheckpoint()
+    found, expected = h.all_counted_events(events), h.counted_events(events)
+    moved = found._jdf.queryExecution().executedPlan().toString().split("Exchange hashpartitioning(customer_id")[1:]
+    assert len(moved) == 1 and "LeftSemi" in moved[0]
+    assert sorted(map(str, found.collect())) == sorted(map(str, expected.select(found.columns).collect())) and expected.count() == 9
