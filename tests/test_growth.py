@@ -44,6 +44,13 @@ def test_growth_matches_sql_and_adds_up(spark, medium_dir):
     assert found.agg(F.sum("revenue_change")).first()[0] == pytest.approx(revenue)
 
 
+def test_growth_needs_no_order_of_stored_editions(spark, medium_dir):
+    stored, shown = jobs.growth_sources(spark, medium_dir), growth.growth_sources(jobs.customer_feature_history(spark, medium_dir))
+    rounded = lambda found: sorted(str((*r[:4], round(r[4], 4) + 0.0)) for r in found.collect())
+    assert rounded(stored) == rounded(shown) and {"joined", "returned", "left"} <= {r["movement"] for r in stored.collect()}
+    assert "Window" not in stored._jdf.queryExecution().executedPlan().toString()
+
+
 def test_promo_effect_by_hand(spark):
     table = editions(spark, [
         (1, 1, 1, 1.0, "a"), (1, 2, 0, 1.0, "a"), (1, 3, 0, 1.0, "a"), (1, 4, 1, 1.0, "b"), (1, 5, 1, 1.0, None), (1, 6, 0, 1.0, None),
