@@ -29,10 +29,10 @@ from loyalist.plans.snapshot import (
     change_events,
     latest_events,
     live_rows,
+    merge_events,
     merge_into_state,
     snapshot_events,
 )
-from loyalist.sources.tables import small_scans
 from loyalist.sources.versioned import EpochTable, VersionedTable
 
 COMPACT_EVERY = 16
@@ -61,15 +61,16 @@ def delta_table(spark: SparkSession, table_dir: str) -> EpochTable:
     return EpochTable(spark, f"{table_dir}/snapshot_deltas")
 
 
+def pending_deltas(spark: SparkSession, table_dir: str) -> list[str]:
+    """Paths of the deltas written after the newest state version."""
+    covered = state_table(spark, table_dir).current_sequence()
+    return [path for epoch, path in delta_table(spark, table_dir).epochs() if epoch + 1 > covered]
+
+
 def current_state(spark: SparkSession, table_dir: str) -> DataFrame:
     """Winning event per customer: the newest state version merged with later deltas."""
-    state = state_table(spark, table_dir)
-    covered = state.current_sequence()
-    base = state.read()
-    pending = [path for epoch, path in delta_table(spark, table_dir).epochs() if epoch + 1 > covered]
-    if not pending:
-        return base
-    return latest_events(base.unionByName(spark.read.parquet(*pending)))
+    base, pending = state_table(spark, table_dir).read(), pending_deltas(spark, table_dir)
+    return merge_events(base.unionByName(spark.read.parquet(*pending))) if pending else base
 
 
 def current_snapshot_rows(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -105,9 +106,10 @@ def start(
         events = change_events(batch)
         if publish_kpis or (epoch + 1) % compact_every == 0:
             # Merged straight into the next state version, with any pending deltas.
-            merged = latest_events(current_state(spark, table_dir).unionByName(events))
-            with small_scans(spark):
-                state.write(merged, epoch + 1)
+            pending = pending_deltas(spark, table_dir)
+            if pending:
+                events = events.unionByName(spark.read.parquet(*pending))
+            merge_into_state(spark, state, events, epoch + 1)
         else:
             deltas.write(latest_events(events), epoch)
         if publish_kpis:

@@ -7,6 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from loyalist.plans import snapshot as merging
 from loyalist.plans.pipeline import snapshot
 from loyalist.plans.snapshot import refresh_snapshot_from_changes
 from loyalist.sources.tables import read_table
@@ -28,3 +29,15 @@ def test_deltas_with_periodic_compaction(spark, small_dir):
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     assert snapshot_changes.delta_table(spark, tables).epochs()
+
+
+def test_reading_the_state_moves_only_changed_customers(spark, small_dir, scratch_dir):
+    table = f"{scratch_dir}/state-with-delta"
+    base = merging.snapshot_events(merging.current_snapshot(read_table(spark, small_dir, "shopper_rows")))
+    changes = merging.change_events(read_table(spark, small_dir, "shopper_changes"))
+    merging.merge_into_state(spark, snapshot_changes.state_table(spark, table), base, 0)
+    snapshot_changes.delta_table(spark, table).write(merging.latest_events(changes), 0)
+    found, expected = snapshot_changes.current_state(spark, table), merging.latest_events(base.unionByName(changes))
+    assert found.exceptAll(expected).isEmpty() and expected.exceptAll(found).isEmpty()
+    moved = found._jdf.queryExecution().executedPlan().toString().split("Exchange hashpartitioning(customer_id")[1:]
+    assert len(moved) == 1 and "LeftSemi" in moved[0]
