@@ -15,18 +15,22 @@ from loyalist.sources.tables import workspace, write_version
 
 
 def _value_counts(rows: DataFrame, *by: str) -> DataFrame:
-    """Rows for each attribute and value: ``(*by, attribute, label, number, n)``; both are null for a missing value."""
+    """Rows for each attribute and value: ``(*by, attribute, label, number, n)``; both are null for a missing value.
+
+    Labels are counted as they were delivered, and only the distinct ones are standardised.
+    """
 
     def entry(name: str):
-        label = standardize_label(name) if name in LABEL_COLUMNS else F.lit(None).cast("string")
-        if name == "purchase_frequency":
-            label = merge_synonyms(label, FREQUENCY_SYNONYMS)
+        label = F.col(name) if name in LABEL_COLUMNS else F.lit(None).cast("string")
         number = F.lit(None).cast("double") if name in LABEL_COLUMNS else nan_to_null(F.col(name).cast("double"))
         return F.struct(F.lit(name).alias("attribute"), label.alias("label"), number.alias("number"))
 
-    spark = rows.sparkSession
+    spark, key = rows.sparkSession, [*by, "attribute", "label", "number"]
     entries = rows.select(*by, F.explode(F.array(*map(entry, ATTRIBUTES))).alias("e")).select(*by, "e.*")
-    counted = entries.groupBy(*by, "attribute", "label", "number").agg(F.count("*").alias("n"))
+    delivered = entries.groupBy(*key).agg(F.count("*").alias("n"))
+    label = standardize_label("label")
+    merged = F.when(F.col("attribute") == "purchase_frequency", merge_synonyms(label, FREQUENCY_SYNONYMS)).otherwise(label)
+    counted = delivered.withColumn("label", merged).groupBy(*key).agg(F.sum("n").alias("n"))
     return spark.read.parquet(write_version(counted, workspace(spark), "attribute_counts"))
 
 

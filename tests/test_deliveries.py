@@ -72,3 +72,17 @@ def test_drift_by_hand(spark):
 
 def test_drift_matches_sql(spark, small_dir):
     assert_same(jobs.delivery_drift(spark, small_dir), small_dir, with_ctes(CUSTOMER_FEATURES_CTES, drift.DELIVERY_DRIFT_SQL))
+
+
+def test_drift_standardises_distinct_labels_only(spark, monkeypatch):
+    plans, write = [], drift.write_version
+
+    def noted(df, *args):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(df, *args)
+
+    monkeypatch.setattr(drift, "write_version", noted)
+    base = loaded(spark, [(k, day(1, 1), {"gender": g, "purchase_frequency": f}) for k, (g, f) in enumerate([("Male", "Fortnightly"), (" male", "bi-weekly")])])
+    counts = drift._value_counts(base).where("attribute in ('gender', 'purchase_frequency')").collect()
+    assert sorted((r["attribute"], r["n"]) for r in counts) == [("gender", 2), ("purchase_frequency", 2)]
+    assert "regexp_replace" not in plans[0].rsplit("Exchange hashpartitioning", 1)[1]
